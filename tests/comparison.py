@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from wardhouse.plans.sql import with_views
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -46,3 +48,9 @@ def assert_matches_sql(result: DataFrame, sql: str, lake_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, types))
         assert_same_rows(result.collect(), relation.fetchall())
+
+
+def fetch(select: str, lake_dir: str) -> list[tuple]:
+    """The rows of a query over the typed views of a lake folder."""
+    with connect(lake_dir) as connection:
+        return connection.sql(with_views(select)).fetchall()
