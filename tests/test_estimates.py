@@ -12,7 +12,7 @@ pytestmark = pytest.mark.parametrize("lake", ["medium_lake", "odd_lake", "empty_
 
 def test_cost_quantiles_are_within_a_thousandth_of_their_place(spark, request, lake):
     lake_dir = request.getfixturevalue(lake)
-    select = "SELECT apr_drg_code, list(total_costs ORDER BY total_costs) FROM fact WHERE isfinite(total_costs) GROUP BY 1"
+    select = "SELECT apr_drg_code, list_sort(list(total_costs)) FROM fact WHERE isfinite(total_costs) GROUP BY 1"
     exact = dict(fetch(select, lake_dir))
     estimates = queries.approx_cost_quantiles(spark, lake_dir).collect()
     assert {row[0]: row.cost_count for row in estimates} == {code: len(costs) for code, costs in exact.items()}
@@ -26,7 +26,10 @@ def test_cost_quantiles_are_within_a_thousandth_of_their_place(spark, request, l
 def test_distinct_profiles_are_within_five_percent(spark, request, lake):
     lake_dir = request.getfixturevalue(lake)
     counts = "count(*), count(DISTINCT (facility_id, age_group, gender, race, apr_drg_code, days_of_stay))"
-    select = f"SELECT 'year', discharge_year, {counts} FROM fact GROUP BY 2 UNION ALL SELECT 'all', NULL, {counts} FROM fact"
+    select = f"""
+        SELECT 'year', discharge_year, {counts} FROM fact GROUP BY discharge_year
+        UNION ALL SELECT 'all', NULL, {counts} FROM fact
+    """
     exact = {row[:3]: row[3] for row in fetch(select, lake_dir)}
     estimates = {row[:3]: row[3] for row in queries.approx_distinct_profiles(spark, lake_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)

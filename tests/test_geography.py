@@ -47,7 +47,8 @@ def test_campuses_of_chains_crowds_and_near_misses(spark):
     spots += [(5.0, 179.9995), (5.0, -179.9995), (89.9995, 0.0), (89.9995, 180.0)]
     # Pairs of crowds whose edges are just within, or just beyond, reach of each other.
     for longitude, gap in enumerate([244, 247, 249, 250.1, 255], start=20):
-        spots += scatter(rng, 90, 0.5, longitude, 20) + scatter(rng, 90, 0.5 + (20 + gap) * DEGREES_PER_METRE, longitude, 20)
+        spots += scatter(rng, 90, 0.5, longitude, 20)
+        spots += scatter(rng, 90, 0.5 + (20 + gap) * DEGREES_PER_METRE, longitude, 20)
     rng.shuffle(spots)
     rows = [(str(number), None, *spot) for number, spot in enumerate(spots)]
     rows += [("bridge", None, 5.0, 179.9995), ("bridge", None, 1.0, 1.0)]

@@ -29,8 +29,8 @@ def unseen_lake(tmp_path_factory):
 def test_predicted_costs(spark, request, lake):
     lake_dir = request.getfixturevalue(lake)
     scored = queries.predict_costs(spark, lake_dir).collect()
-    held_out = fetch(f"SELECT batch_id, line_no, total_costs FROM {LINES} WHERE discharge_year >= 2014 AND costs > 0", lake_dir)
-    assert_same_rows([row[:3] for row in scored], held_out)
+    held_out = f"SELECT batch_id, line_no, total_costs FROM {LINES} WHERE discharge_year >= 2014 AND costs > 0"
+    assert_same_rows([row[:3] for row in scored], fetch(held_out, lake_dir))
     assert all(0 < row.predicted_costs < math.inf for row in scored)
     if lake == "medium_lake":
         [(mean,)] = fetch(f"SELECT avg(ln(costs)) FROM {LINES} WHERE discharge_year < 2014 AND costs > 0", lake_dir)
@@ -104,7 +104,7 @@ def test_peer_groups(spark, request, lake):
 def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):
     # Made-up facilities: 40 honest ones, one that treats only dear cases, and four that cheat.
     rng = random.Random(9)
-    cheats = {"gouger": "high markup", "padder": "high markup_spread", "upcoder": "high severity", "keeper": "high stay"}
+    cheats = {"gouger": "markup", "padder": "markup_spread", "upcoder": "severity", "keeper": "stay"}
     rows = []
     for facility in [*map(str, range(40)), "specialist", *cheats]:
         markup = rng.gauss(0.9, 0.1) + 1.5 * (facility == "gouger")
@@ -126,7 +126,8 @@ def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):
     lake_dir = write_lake(tmp_path, raw_discharges=rows, raw_facilities=register)
     ranked = queries.unusual_billing(spark, lake_dir).orderBy("audit_rank").collect()
     assert [row.audit_rank for row in ranked] == list(range(1, 46))
-    assert {row.facility_id: row.main_reason for row in ranked[:4]} == cheats
+    expected = {facility: f"high {signal}" for facility, signal in cheats.items()}
+    assert {row.facility_id: row.main_reason for row in ranked[:4]} == expected
     assert [row.facility_id for row in ranked if row.facility_name] == ["gouger"]
 
 

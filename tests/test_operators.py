@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from wardhouse.operators import checks, ordered
+from wardhouse.operators import checks, quantiles
 from wardhouse.operators.joins import Dimension, as_of_join, join_dimension
 from wardhouse.operators.ranking import top_k, top_per_group
 from wardhouse.operators.reshape import columnar_json_to_rows, zip_columns_to_rows
@@ -24,10 +24,12 @@ def test_join_dimension_drops_unknown_keys_and_doubles_repeated_ones(spark):
 
 
 def test_rankings_break_ties_by_the_given_order(spark):
-    rows = spark.createDataFrame([("x", "b", 5), ("x", "a", 5), ("x", "c", 1), (None, "d", 2)], "g string, c string, n int")
-    order = [F.desc("n"), "c"]
-    assert [row.c for row in top_k(rows, order, 3).collect()] == ["a", "b", "d"]
-    assert_same_rows(top_per_group(rows, ["g"], order, 2).select("c", "place").collect(), [("a", 1), ("b", 2), ("d", 1)])
+    counts = [("x", "b", 5), ("x", "a", 5), ("x", "c", 1), (None, "d", 2)]
+    rows = spark.createDataFrame(counts, "site string, code string, cases int")
+    order = [F.desc("cases"), "code"]
+    assert [row.code for row in top_k(rows, order, 3).collect()] == ["a", "b", "d"]
+    leaders = top_per_group(rows, ["site"], order, 2)
+    assert_same_rows(leaders.select("code", "place").collect(), [("a", 1), ("b", 2), ("d", 1)])
 
 
 def test_a_gap_shifts_values_only_when_pairing_by_position(spark):
@@ -40,17 +42,18 @@ def test_a_gap_shifts_values_only_when_pairing_by_position(spark):
     assert_same_rows(zip_columns_to_rows(documents, members).collect(), by_position)
 
 
-def skewed_numbers():
+def skewed_numbers(spark, keys):
+    """A DataFrame with a hot group and a hot value, and each group's sorted values."""
     rng = random.Random(1)
-    values = [0.0, -1e300, 1e300, *[100.0] * 400, *[float(round(rng.gauss(0, 3000))) for _ in range(800)]]
-    return [(rng.choice(["hot", "hot", "cold", None]), value) for value in values] + [("single", 5.0)]
+    values = [0.0, -1e300, 1e300, *[100.0] * 400, *[float(round(rng.gauss(500, 300))) for _ in range(2000)]]
+    rows = [(rng.choice(["hot", *keys]), value) for value in values] + [("single", 5.0)]
+    groups = {key: sorted(value for other, value in rows if other == key) for key in [*keys, "single"]}
+    return spark.createDataFrame(rows, "key string, value double"), groups
 
 
-def test_places_and_quantiles_equal_those_of_a_sorted_list(spark, many_partitions):
-    rows = skewed_numbers()
-    groups = {key: sorted(value for other, value in rows if other == key) for key, _ in rows}
-    counts = ordered.histogram(spark.createDataFrame(rows, "key string, value double"), ["key"], "value")
-    placed = ordered.with_places(counts, ["key"], "value")
+def test_places_equal_those_in_a_sorted_list(spark, many_partitions):
+    rows, groups = skewed_numbers(spark, ["hot", "cold", None])
+    placed = quantiles.with_places(quantiles.histogram(rows, ["key"], "value"), ["key"], "value")
     assert_same_rows(
         placed.select("key", "value", "first_place", "last_place", "group_size").collect(),
         [
@@ -59,37 +62,36 @@ def test_places_and_quantiles_equal_those_of_a_sorted_list(spark, many_partition
             for value in set(values)
         ],
     )
+
+
+def test_percentiles_equal_those_of_a_sorted_list(spark, many_partitions):
+    rows, groups = skewed_numbers(spark, ["hot", "cold"])
+    percents = [1, 20, 50, 51, 90, 100]
+    places = [quantiles.percentile_place(percent) for percent in percents]
+    placed = quantiles.around_places(rows, ["key"], "value", places)
     assert_same_rows(
-        placed.groupBy("key").agg(ordered.percentile("value", 90), ordered.median("value")).collect(),
+        placed.groupBy("key").agg(*[quantiles.value_at("value", place) for place in places]).collect(),
         [
-            (key, values[-(-len(values) * 9 // 10) - 1], (values[len(values) // 2] + values[~(len(values) // 2)]) / 2)
+            (key, *[values[math.ceil(len(values) * percent / 100) - 1] for percent in percents])
             for key, values in groups.items()
         ],
     )
 
 
-def test_as_of_join_equals_a_search_through_all_versions(spark, many_partitions):
+def test_as_of_join_equals_a_search_through_all_changes(spark, many_partitions):
     rng = random.Random(2)
 
     def stamped(count):
         keys = rng.choices(["hot", "hot", "hot", "a", None], k=count)
         return [(key, datetime(1969, 9, 1) + timedelta(hours=60 * rng.randrange(90)), n) for n, key in enumerate(keys)]
 
-    events, versions = stamped(400), [(*version, rng.choice(["x", "y", None])) for version in stamped(60)]
-    joined = as_of_join(
-        spark.createDataFrame(events, "key string, time timestamp_ntz, event int"),
-        spark.createDataFrame(versions * 2, "key string, time timestamp_ntz, serial int, label string"),
-        key="key",
-        time="time",
-        tie_break="serial",
-    )
-
     def latest(key, time):
-        earlier = [version[1:] for version in versions if key is not None and version[0] == key and version[1] <= time]
-        return max(earlier, default=(None, None, None))[1:]
+        return max((at for other, at, _ in changes if key is not None and other == key and at <= time), default=None)
 
-    expected = [(event, *latest(key, time)) for key, time, event in events]
-    assert_same_rows(joined.select("event", "version.serial", "version.label").collect(), expected)
+    events, changes = stamped(400), stamped(30) * 2
+    schema = "key string, time timestamp_ntz, number int"
+    joined = as_of_join(spark.createDataFrame(events, schema), spark.createDataFrame(changes, schema), "key", "time")
+    assert_same_rows(joined.collect(), [(key, time, number, latest(key, time)) for key, time, number in events])
 
 
 @pytest.mark.parametrize(

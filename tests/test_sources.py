@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.lakes import data_files
 from wardhouse.sources import landing, scratch
 from wardhouse.sources.csv_files import scan_csv, scan_mixed_csv
 from wardhouse.sources.json_files import report_unsound, scan_json

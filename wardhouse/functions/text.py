@@ -15,9 +15,18 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def _is_plain(text: Column, unwanted: str) -> Column:
+    """A cheap test that spares most values the pattern match, which costs more than the cast itself.
+
+    Text that starts with 1 to 9 and ends with a digit has none of the forms that only Spark accepts.
+    """
+    return text.between("1", ":") & F.substring(text, -1, 1).between("0", "9") & ~text.contains(unwanted)
+
+
 def to_int(text: Column) -> Column:
     """Read a 32-bit integer. A fraction is cut off, so ``8.7`` is 8; ``120 +`` and ``1e3`` are null."""
-    return F.when(text.rlike(DIGITS_WITH_FRACTION), F.substring_index(text, ".", 1).try_cast("int"))
+    whole_part = F.substring_index(text, ".", 1)
+    return F.when(_is_plain(text, "."), text).when(text.rlike(DIGITS_WITH_FRACTION), whole_part).try_cast("int")
 
 
 def to_long(text: Column) -> Column:
@@ -27,7 +36,7 @@ def to_long(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Read decimal or exponent notation, ``NaN`` or ``Infinity``; ``$1,200.50`` is null."""
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(_is_plain(text, ",") | text.rlike(NUMBER), text.try_cast("double"))
 
 
 def zero_pad(text: Column, width: int) -> Column:

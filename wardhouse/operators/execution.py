@@ -1,4 +1,4 @@
-"""Row filters."""
+"""Two steps that change where Spark does work, and never the result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,11 @@ def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
     Select the needed columns first, since they are not pruned through the generator.
     """
     return rows.select(F.expr("inline(array(struct(*)))")).where(condition)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would leave few rows to few tasks whatever work follows.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.ordered import running_totals, week_bucket
+from wardhouse.operators.ordered import running_totals, time_bucket
 
 
 class Dimension(NamedTuple):
@@ -50,23 +50,18 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     return joined.select(*facts.columns, *[name for dimension in dimensions for name in dimension.labels])
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
-    """Give each event the struct ``version``: the latest version of its key at or before its time.
+def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each event ``as_of``, the time of its key's latest change at or before it; null if there is none.
 
-    Both sides have the columns ``key`` and ``time``; among versions of one instant the highest
-    ``tie_break`` wins. The two sides are merged into one timeline that is scanned week by week, so
-    no event is paired with more than one version and a hot key is spread over many tasks.
+    Both sides have the columns ``key`` and ``time``. They are merged into one timeline that is
+    scanned period by period, so no event is paired with several changes and a hot key is spread
+    over many tasks. Aggregate by key and ``as_of`` before looking up what the change said.
     """
-    fields = [name for name in versions.columns if name not in (key, time, tie_break)]
-    instants = (
-        versions.where(F.col(key).isNotNull())
-        .groupBy(key, time)
-        .agg(F.max(F.struct(time, tie_break, *fields)).alias("_version"))
-    )
-    timeline = events.unionByName(instants, allowMissingColumns=True)
-    is_event = F.col("_version").isNull()
+    instants = changes.where(F.col(key).isNotNull()).select(key, time).distinct()
+    timeline = events.unionByName(instants.withColumn("_change", F.col(time)), allowMissingColumns=True)
+    is_event = F.col("_change").isNull()
     return (
-        running_totals(timeline, [key], [time, is_event], week_bucket(F.col(time)), ["_version"], F.max)
+        running_totals(timeline, [key], [time, is_event], time_bucket(F.col(time)), ["_change"], F.max)
         .where(is_event)
-        .select(*events.columns, F.col("_version_before").alias("version"))
+        .select(*events.columns, F.col("_change_before").alias("as_of"))
     )

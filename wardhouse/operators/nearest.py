@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions import geo
+from wardhouse.operators.execution import spread
 from wardhouse.operators.ranking import top_per_group
 from wardhouse.sources.scratch import materialize, materialize_measured
 
@@ -21,6 +22,8 @@ FAN_OUT = 2**LEVEL_BITS
 # Boxes are kept a millimetre beyond the best distance, so that rounding cannot drop a tie.
 SLACK_KM = 1e-6
 
+_SEEKER = ("latitude", "longitude", "id")
+
 
 def _distinct_points(places: DataFrame) -> DataFrame:
     longitude = geo.canonical_longitude("latitude", "longitude").alias("longitude")
@@ -58,7 +61,6 @@ def _open_groups(search: DataFrame) -> DataFrame:
 
 
 def _keep_promising(search: DataFrame, groups: DataFrame) -> DataFrame:
-    seeker = Window.partitionBy("latitude", "longitude", "id")
     return (
         search.join(groups, "slot")
         .withColumn("sample", F.expr("if(lowest.id <> id, lowest, highest)"))
@@ -68,7 +70,7 @@ def _keep_promising(search: DataFrame, groups: DataFrame) -> DataFrame:
             geo.distance_to_box("point", "box").alias("at_least"),
             geo.point_distance("point", "sample.point").alias("at_most"),
         )
-        .withColumn("best", F.min("at_most").over(seeker))
+        .withColumn("best", F.min("at_most").over(Window.partitionBy(*_SEEKER)))
         .where(f"at_least <= best + {SLACK_KM}")
         .select(*search.columns)
     )
@@ -82,7 +84,7 @@ def nearest_other(places: DataFrame, targets: DataFrame) -> DataFrame:
     """
     targets, last_slot = _number_along_curve(targets)
     levels = math.ceil(last_slot.bit_length() / LEVEL_BITS) - 1
-    search = _distinct_points(places).withColumn("slot", F.expr("0L"))
+    search = spread(_distinct_points(places), *_SEEKER).withColumn("slot", F.expr("0L"))
     if levels > 0:
         groups = _nested_groups(targets, levels)
         for level in range(levels, 0, -1):

@@ -1,4 +1,4 @@
-"""Running totals, ranks and exact quantiles over groups of any size.
+"""Running sums, minima and maxima over groups of any size.
 
 A plain window sends a whole group, or without keys the whole table, through one task. Here the
 order is cut into *buckets*. One short window adds up the buckets of a group, and the rows are
@@ -18,9 +18,9 @@ def magnitude_bucket(number: Column) -> Column:
     return F.floor(F.asinh(number) * BUCKETS_PER_E_FOLD)
 
 
-def week_bucket(moment: Column) -> Column:
+def time_bucket(moment: Column, days: int = 28) -> Column:
     """An order-preserving bucket for time stamps."""
-    return F.floor(F.unix_date(moment.cast("date")) / 7)
+    return F.floor(F.unix_date(moment.cast("date")) / days)
 
 
 def running_totals(
@@ -66,37 +66,3 @@ def running_totals(
         .where("_opening IS NULL")
         .drop("_bucket", "_opening")
     )
-
-
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its ``frequency``."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-
-
-def with_places(counts: DataFrame, keys: Sequence[str], value: str, descending: bool = False) -> DataFrame:
-    """Place a histogram of finite numbers in sorted order, counting each group's rows from 1.
-
-    Adds ``first_place`` and ``last_place``, which a value's copies occupy, and ``group_size``.
-    """
-    position = -F.col(value) if descending else F.col(value)
-    return running_totals(counts, keys, [position], magnitude_bucket(position), ["frequency"]).selectExpr(
-        *counts.columns,
-        "nvl(frequency_before, 0) + 1 AS first_place",
-        "nvl(frequency_before, 0) + frequency AS last_place",
-        "frequency_total AS group_size",
-    )
-
-
-def value_at(value: str, place: str) -> Column:
-    """Aggregate over ``with_places``: the value at a place, which is given as a SQL expression."""
-    return F.expr(f"min({value}) FILTER (WHERE first_place <= {place} AND {place} <= last_place)")
-
-
-def percentile(value: str, percent: int) -> Column:
-    """Aggregate over ``with_places``: the exact nearest-rank percentile, never interpolated."""
-    return value_at(value, f"(group_size * {percent} + 99) DIV 100")
-
-
-def median(value: str) -> Column:
-    """Aggregate over ``with_places``: the middle value, or the mean of the middle two."""
-    return (value_at(value, "(group_size + 1) DIV 2") + value_at(value, "group_size DIV 2 + 1")) / 2

@@ -1,7 +1,7 @@
 """First looks at raw data: row counts, column profiles and type inference.
 
-Columns are profiled as *cells*, rows of ``column_name, value``, so that one scan and one
-aggregation serve all columns of a table.
+Tables are profiled as *cells*, one row for each ``value``, so that one scan and one aggregation
+serve all their columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -32,29 +32,25 @@ def dataset_census(row_counts: Mapping[str, tuple[DataFrame, Column]]) -> DataFr
     )
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "string"]
-
-
-def text_cells(rows: DataFrame) -> DataFrame:
-    """The cells of all string columns."""
-    return rows.unpivot([], _text_columns(rows), "column_name", "value")
+def _cells(text: DataFrame) -> DataFrame:
+    return text.selectExpr("posexplode(array(*)) AS (position, value)")
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """``column_name, value, frequency`` for all string columns; empty text counts as null.
+    """``column_name, value, frequency`` for all string columns.
 
-    Every column has a row for null, with frequency 0 if need be, so an empty table loses none.
+    Missing and empty values appear as null, in one or more rows per column. One of those is always
+    there, with frequency 0, so that an empty table loses no column.
     """
-    blank = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(_text_columns(rows))), F.lit(None), F.lit(0)
-    )
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    blank = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     return (
-        text_cells(rows)
-        .selectExpr("column_name", "nullif(value, '') AS value", "1 AS frequency")
+        _cells(rows.select(*names))
+        .groupBy("position", "value")
+        .count()
         .union(blank)
-        .groupBy("column_name", "value")
-        .agg(F.sum("frequency").alias("frequency"))
+        .withColumn("column_name", F.get(F.lit(names), "position"))
+        .selectExpr("column_name", "nullif(value, '') AS value", "count AS frequency")
     )
 
 
@@ -112,7 +108,7 @@ def infer_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cast_to_inferred_types(text: DataFrame) -> DataFrame:
     """Convert each column of an all-text table to the narrowest type that loses none of its values."""
     readers = {"bigint": to_long, "double": to_double}
-    plain = text.toDF(*[f"field_{position}" for position in range(len(text.columns))])
-    types = {name: kind for name, kind, _ in infer_types(text_cells(plain), ["column_name"]).collect()}
-    converted = {name: readers[kind](F.col(name)) for name, kind in types.items() if kind in readers}
-    return plain.withColumns(converted).toDF(*text.columns)
+    fields = [f"field_{position}" for position in range(len(text.columns))]
+    types = infer_types(_cells(text), ["position"]).collect()
+    converted = {fields[place]: readers[kind](F.col(fields[place])) for place, kind, _ in types if kind in readers}
+    return text.toDF(*fields).withColumns(converted).toDF(*text.columns)

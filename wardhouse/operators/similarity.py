@@ -10,6 +10,7 @@ from the front, and the last where they part from the back. So a text needs patt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.execution import spread
 from wardhouse.sources.scratch import materialize
 
 BLOCK = 64
@@ -20,9 +21,9 @@ def _prefixes(texts: DataFrame) -> DataFrame:
 
     What precedes a block is hashed once for the whole block, which keeps long texts cheap.
     """
-    carried = ("text_no", "is_candidate", "backwards")
+    carried = ("text_no", "side", "backwards")
     return (
-        texts.selectExpr("text_no", "is_candidate", "posexplode(array(text, reverse(text))) AS (backwards, text)")
+        texts.selectExpr("text_no", "side", "posexplode(array(text, reverse(text))) AS (backwards, text)")
         .selectExpr("*", f"explode(sequence(0, length(text), {BLOCK})) AS start")
         .selectExpr(
             *carried,
@@ -40,58 +41,59 @@ def _prefixes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _forks(texts: DataFrame) -> DataFrame:
-    """Per text, the lengths of the ``heads`` and ``tails`` after which the other side parts from it."""
-    prefixes = _prefixes(texts)
+def _forked_prefixes(texts: DataFrame) -> DataFrame:
+    """The prefixes after which a query and a candidate part, with the range of what follows on each side."""
     extremes = [
-        F.expr(f"{bound}(if(is_candidate = {side}, next, NULL)) AS {name}_{bound}")
-        for name, side in (("candidate", True), ("query", False))
+        F.expr(f"{bound}(if(side = '{side}', next, NULL)) AS {side}_{bound}")
+        for side in ("candidate", "query")
         for bound in ("min", "max")
     ]
-    forked = materialize(
-        prefixes.groupBy("prefix").agg(*extremes).where("candidate_min <> query_max OR candidate_max <> query_min")
-    )
-    parts_here = "if(is_candidate, next <> query_min OR next <> query_max, next <> candidate_min OR next <> candidate_max)"
-    return (
-        prefixes.join(forked, "prefix")
-        .where(parts_here)
+    ranges = _prefixes(spread(texts, "text_no")).groupBy("prefix").agg(*extremes)
+    return ranges.where("candidate_min <> query_max OR candidate_max <> query_min")
+
+
+def _with_forks(texts: DataFrame, forked_prefixes: DataFrame, other_side: str) -> DataFrame:
+    """Add the lengths of the ``heads`` and ``tails`` after which a text of the other side parts from each."""
+    texts = spread(texts, "text_no")
+    forks = (
+        _prefixes(texts)
+        .join(forked_prefixes, "prefix")
+        .where(f"next <> {other_side}_min OR next <> {other_side}_max")
         .groupBy("text_no")
         .agg(
             F.expr("collect_list(if(backwards = 0, position, NULL)) AS heads"),
             F.expr("collect_list(if(backwards = 1, position, NULL)) AS tails"),
         )
     )
-
-
-def _pattern(*pieces: str) -> tuple[str, ...]:
-    """SQL for the number of edits between the pieces and for a 128-bit hash of them."""
-    edits = len(pieces) - 1
-    return (
-        f"{edits} AS edits",
-        f"xxhash64({edits}, {', '.join(pieces)}) AS hash",
-        f"xxhash64({', '.join(reversed(pieces))}, {edits}) AS second_hash",
-    )
+    return texts.join(forks, "text_no", "left")
 
 
 def _patterns(texts: DataFrame, owner: str) -> DataFrame:
-    """The patterns with no, one and two wildcards that each text fits at its forks."""
+    """The patterns that each text fits at its forks, as their number of ``edits`` and a 128-bit hash.
+
+    A gap is the number of characters that a wildcard takes, or null where there is no wildcard.
+    """
     first_edit = (
-        texts.selectExpr(owner, "text", "tails", "explode(heads) AS head_length")
-        .selectExpr("*", "explode(array(0, 1)) AS skipped")
-        .where("head_length + skipped <= length(text)")
-        .selectExpr(owner, "tails", "left(text, head_length) AS head", "substring(text, head_length + skipped + 1) AS rest")
+        texts.selectExpr("*", "explode(array_append(nvl(heads, array()), NULL)) AS head_length")
+        .selectExpr("*", "explode(nvl2(head_length, array(0, 1), array(NULL))) AS first_gap")
+        .selectExpr("*", "nvl(head_length + first_gap, 0) AS taken")
+        .where("taken <= length(text)")
+        .selectExpr("*", "left(text, head_length) AS head", "substring(text, taken + 1) AS rest")
     )
-    # Two characters inserted side by side need not end at a fork, so that tail is always tried too.
+    # Two characters inserted side by side need not end at a fork, so the longest tail is always tried.
+    tail_lengths = "nvl2(last_gap, array_union(tails, array(room)), array(0))"
     last_edit = (
-        first_edit.selectExpr("*", "length(rest) AS room", "explode(array(0, 1)) AS skipped")
-        .selectExpr("*", "explode(array_union(tails, array(room - skipped))) AS tail_length")
-        .where("tail_length BETWEEN 0 AND room - skipped")
+        first_edit.selectExpr("*", "explode(nvl2(first_gap, array(NULL, 0, 1), array(NULL))) AS last_gap")
+        .selectExpr("*", "length(rest) - nvl(last_gap, 0) AS room")
+        .selectExpr("*", f"explode({tail_lengths}) AS tail_length")
+        .where("tail_length BETWEEN 0 AND room")
+        .selectExpr("*", "left(rest, room - tail_length) AS middle", "right(rest, tail_length) AS tail")
     )
-    middle, tail = "left(rest, room - skipped - tail_length)", "substring(rest, room - tail_length + 1)"
-    return (
-        texts.selectExpr(owner, *_pattern("text"))
-        .union(first_edit.selectExpr(owner, *_pattern("head", "rest")))
-        .union(last_edit.selectExpr(owner, *_pattern("head", middle, tail)))
+    return last_edit.selectExpr(
+        owner,
+        "nvl2(first_gap, 1, 0) + nvl2(last_gap, 1, 0) AS edits",
+        "xxhash64(head, middle, tail) AS hash",
+        "xxhash64(0, tail, middle, head) AS second_hash",
     )
 
 
@@ -102,20 +104,24 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
     go to the lowest id, and texts with no candidate within two edits are left out.
     """
     texts = materialize(
-        queries.selectExpr("text", "false AS is_candidate")
-        .unionByName(candidates.selectExpr("text", "true AS is_candidate", "id"), allowMissingColumns=True)
-        .groupBy("text", "is_candidate")
+        queries.selectExpr("text", "'query' AS side")
+        .unionByName(candidates.selectExpr("text", "'candidate' AS side", "id"), allowMissingColumns=True)
+        .groupBy("text", "side")
         .agg(F.min("id").alias("id"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    forked = materialize(texts.join(_forks(texts), "text_no", "left"))
+    queries, candidates = texts.where("side = 'query'"), texts.where("side = 'candidate'")
+    forked_prefixes = materialize(_forked_prefixes(texts))
+    wanted = materialize(_patterns(_with_forks(queries, forked_prefixes, "candidate"), "text_no"))
+    offered = _patterns(_with_forks(candidates, forked_prefixes, "query"), "id")
     pattern = ["hash", "second_hash", "edits"]
-    offered = _patterns(forked.where("is_candidate"), "id").groupBy(*pattern).agg(F.min("id").alias("id"))
     return (
-        _patterns(forked.where("NOT is_candidate"), "text_no")
-        .join(offered, pattern)
+        offered.join(wanted, pattern, "left_semi")
+        .groupBy(*pattern)
+        .agg(F.min("id").alias("id"))
+        .join(wanted, pattern)
         .groupBy("text_no")
         .agg(F.expr("min(struct(edits, id)) AS best"))
-        .join(texts.where("NOT is_candidate").select("text_no", "text"), "text_no")
+        .join(queries.select("text_no", "text"), "text_no")
         .selectExpr("text", "best.id", "best.edits AS edit_distance")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.money import is_finite, sum_money
 from wardhouse.functions.text import blank_to_null
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.operators.ranking import first_per_group, top_k
 from wardhouse.plans.lake import Lake
 from wardhouse.plans.schemas import LINE_KEY, RAW_DISCHARGES

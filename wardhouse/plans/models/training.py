@@ -12,7 +12,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.plans.schemas import LINE_KEY
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources.scratch import materialize
@@ -64,6 +64,8 @@ def fit_and_save(
         outputCol="features",
         numFeatures=HASHED_FEATURES,
     )
-    model = Pipeline(stages=[hasher, estimator]).fit(materialize(cells.unionByName(prior, allowMissingColumns=True)))
+    # Rebalanced, the table has as few files as its size allows, and so each pass has as few tasks.
+    cells = materialize(cells.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    model = Pipeline(stages=[hasher, estimator]).fit(cells)
     model.save(path)
     return model

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.checks import run_checks
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.plans.schemas import DISCHARGE, LINE_KEY, RAW_DISCHARGES
 from wardhouse.plans.star import rules
 from wardhouse.plans.star.convert import to_discharges

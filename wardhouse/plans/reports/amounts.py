@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import cents
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 
 
 def finite_amounts(facts: DataFrame, amount: str, *keys: str, condition: str = "cents IS NOT NULL") -> DataFrame:

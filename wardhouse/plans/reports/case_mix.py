@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.plans.reports.amounts import count_and_cents, positive_amounts
 from wardhouse.plans.schemas import SEVERITY
 from wardhouse.sources.scratch import materialize
 
+MAX_BROADCAST_CODES = 100_000
+
 
 def case_mix_index(facts: DataFrame) -> DataFrame:
     """How costly each facility's cases usually are, and its mean cost once that is divided out.
@@ -69,20 +71,22 @@ def drg_relative_weights(facts: DataFrame, iterations: int = 10) -> DataFrame:
     Indexes start at 1, and weights and indexes are then derived from each other in turn. Each step
     keeps the mean over all facts at 1, so the weights need no rescaling.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be positive")
     charges = positive_amounts(facts, "total_charges", "facility_id", "apr_drg_code")
-    cells = materialize(charges.groupBy("facility_id", "apr_drg_code").agg(*count_and_cents()))
-
-    # A facility's index divided by its mean charge is its total weight divided by its total charges.
-    weighted = cells.withColumn("relative_weight", F.lit(1.0))
-    for _ in range(iterations):
-        value_per_cent = F.expr("sum(discharge_count * relative_weight) / sum(cents) AS value_per_cent")
-        weights = materialize(
-            cells.join(weighted.groupBy("facility_id").agg(value_per_cent), "facility_id")
-            .groupBy("apr_drg_code")
-            .agg(
-                F.expr("sum(discharge_count) AS discharges"),
-                F.expr("sum(cents * value_per_cent) / sum(discharge_count) AS relative_weight"),
-            )
-        )
-        weighted = cells.join(weights, "apr_drg_code")
-    return weights.withColumnRenamed("discharges", "discharge_count")
+    cells = charges.groupBy("facility_id", "apr_drg_code").agg(*count_and_cents())
+    # Held in order of facility, the cells need no further shuffle or sort while the weights are broadcast.
+    cells = cells.repartition("facility_id").sortWithinPartitions("facility_id").persist()
+    try:
+        few_codes = cells.select("apr_drg_code").distinct().count() <= MAX_BROADCAST_CODES
+        # A facility's index divided by its mean charge is its total weight divided by its total charges.
+        facility = "OVER (PARTITION BY facility_id)"
+        value = f"cents * sum(discharge_count * relative_weight) {facility} / sum(cents) {facility} AS value"
+        totals = ["sum(discharge_count) AS discharges", "sum(value) / sum(discharge_count) AS relative_weight"]
+        weighted = cells.selectExpr("*", "1D AS relative_weight")
+        for _ in range(iterations):
+            weights = weighted.selectExpr("*", value).groupBy("apr_drg_code").agg(*map(F.expr, totals))
+            weighted = cells.join(F.broadcast(weights) if few_codes else materialize(weights), "apr_drg_code")
+        return materialize(weights.withColumnRenamed("discharges", "discharge_count"))
+    finally:
+        cells.unpersist()

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import cents
-from wardhouse.operators.filters import where_computed
-from wardhouse.operators.ordered import histogram, median, percentile, with_places
+from wardhouse.operators.execution import where_computed
+from wardhouse.operators.quantiles import (
+    FIRST_PLACE,
+    LAST_PLACE,
+    MIDDLE_PLACES,
+    around_places,
+    histogram,
+    percentile_place,
+    value_at,
+    with_places,
+)
 from wardhouse.plans.reports.amounts import finite_amounts, positive_amounts
 from wardhouse.plans.schemas import LINE_KEY, SEVERITY
 from wardhouse.sources.scratch import materialize
@@ -36,18 +45,19 @@ def stay_percentiles(facts: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(frequency) AS stay_count"),
             F.expr("sum(discharges - frequency) AS unknown_count"),
-            percentile("days", 50).alias("median_stay"),
-            percentile("days", 90).alias("p90_stay"),
-            percentile("days", 99).alias("p99_stay"),
+            value_at("days", percentile_place(50)).alias("median_stay"),
+            value_at("days", percentile_place(90)).alias("p90_stay"),
+            value_at("days", percentile_place(99)).alias("p99_stay"),
         )
     )
 
 
 def cost_outliers(lines: DataFrame, fence: float = 3) -> DataFrame:
     """The lines costing more than ``fence`` interquartile ranges above the upper quartile of their case."""
-    costs = histogram(finite_amounts(lines, "total_costs", *CASE), CASE, "cents")
-    lower, upper = percentile("cents", 25), percentile("cents", 75)
-    limits = with_places(costs, CASE, "cents").groupBy(*CASE).agg((upper + fence * (upper - lower)).alias("limit"))
+    quartiles = [percentile_place(25), percentile_place(75)]
+    lower, upper = (value_at("cents", place) for place in quartiles)
+    costs = around_places(finite_amounts(lines, "total_costs", *CASE), CASE, "cents", quartiles)
+    limits = costs.groupBy(*CASE).agg((upper + fence * (upper - lower)).alias("limit"))
     shown = (*LINE_KEY, "facility_id", *CASE, "total_costs")
     return (
         where_computed(lines.select(*shown, cents("total_costs").alias("cents")), "cents IS NOT NULL")
@@ -63,14 +73,16 @@ def drg_price_spread(facts: DataFrame) -> DataFrame:
         positive_amounts(facts, "total_charges", *CASE, "facility_id")
         .groupBy(*CASE, "facility_id")
         .agg(F.expr("avg(cents) / 100 AS price"))
+        .drop("facility_id")
     )
+    lower_middle, upper_middle = (value_at("price", place) for place in MIDDLE_PLACES)
     return (
-        with_places(histogram(prices, CASE, "price"), CASE, "price")
+        around_places(materialize(prices), CASE, "price", [FIRST_PLACE, *MIDDLE_PLACES, LAST_PLACE])
         .groupBy(*CASE)
         .agg(
-            F.expr("sum(frequency) AS facility_count"),
+            F.expr("max(group_size) AS facility_count"),
             F.expr("min(price) AS lowest_price"),
-            median("price").alias("median_price"),
+            ((lower_middle + upper_middle) / 2).alias("median_price"),
             F.expr("max(price) AS highest_price"),
             F.expr("max(price) / min(price) AS spread"),
         )
@@ -83,7 +95,7 @@ def cost_concentration(facts: DataFrame) -> DataFrame:
     total = "sum(cents * frequency)"
 
     def top_share(percent: int) -> str:
-        last_included = f"least(last_place, (group_size * {percent} + 99) DIV 100)"
+        last_included = f"least(last_place, {percentile_place(percent)})"
         return f"sum(cents * greatest({last_included} - first_place + 1, 0)) / {total} AS top_{percent}_share"
 
     # Counted from the top, place p has the Gini weight (n + 1 - 2p) / n; equal costs take their mean.

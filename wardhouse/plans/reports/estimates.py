@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import is_finite
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 
 # A quantile's place is off by about 1 / accuracy of its group; a distinct count by about 0.6%.
 QUANTILE_ACCURACY = 5000

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import cents, is_finite
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.operators.ranking import top_per_group
 from wardhouse.plans.schemas import LINE_KEY
 from wardhouse.plans.star.dimensions import facility_dimension

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import as_of_join
 from wardhouse.operators.ordered import magnitude_bucket, running_totals
+from wardhouse.operators.ranking import first_per_group
 from wardhouse.plans.reports.amounts import count_and_cents, positive_amounts
 from wardhouse.plans.star.dimensions import facility_dimension
 
@@ -64,14 +65,18 @@ def zip_costs_as_of(lines: DataFrame, facilities: DataFrame, changes: DataFrame)
 
     The register stands in until a facility's first change; a deleted facility has no ZIP code.
     """
-    exports = lines.groupBy("facility_id", F.col("exported_at").alias("moment")).agg(*count_and_cents("total_costs"))
+    instant = ["facility_id", "moment"]
+    exports = lines.withColumnRenamed("exported_at", "moment").groupBy(*instant).agg(*count_and_cents("total_costs"))
     moves = changes.selectExpr(
-        "id AS facility_id", "changed_at AS moment", "change_id", "if(deleted, NULL, zip_code) AS zip_code"
+        "id AS facility_id", "changed_at AS moment", "change_id", "if(deleted, NULL, zip_code) AS moved_to"
     )
     totals = (F.expr("sum(discharge_count) AS discharge_count"), F.expr("sum(cents) AS cents"))
     periods = (
-        as_of_join(exports, moves, key="facility_id", time="moment", tie_break="change_id")
-        .groupBy("facility_id", F.expr("version IS NOT NULL AS changed"), F.expr("version.zip_code AS moved_to"))
+        as_of_join(exports, moves, key="facility_id", time="moment")
+        .groupBy("facility_id", F.col("as_of").alias("moment"))
+        .agg(*totals)
+        .join(first_per_group(moves, instant, [F.desc("change_id")]), instant, "left")
+        .groupBy("facility_id", F.expr("moment IS NOT NULL AS changed"), "moved_to")
         .agg(*totals)
     )
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import cents
-from wardhouse.operators.filters import where_computed
+from wardhouse.operators.execution import where_computed
 from wardhouse.operators.ranking import top_per_group
 from wardhouse.plans.reports.amounts import count_and_cents
 from wardhouse.plans.schemas import MORTALITY_RISKS, SEVERITY

@@ -75,7 +75,12 @@ def stream_zip_code_costs(spark: SparkSession, feed: Feed, target: str, faciliti
     """
 
     def publish(costs: DataFrame, _: int) -> None:
-        PublishedTable(ZIP_CODE_COSTS, target).publish(zip_code_costs(costs, facilities))
+        # State is committed only once all of it has been read, which a join need not do.
+        costs.persist().count()
+        try:
+            PublishedTable(ZIP_CODE_COSTS, target).publish(zip_code_costs(costs, facilities))
+        finally:
+            costs.unpersist()
 
     return feed.start(facility_costs(_facts(spark, feed)).writeStream.outputMode("complete").foreachBatch(publish))
 
