@@ -132,6 +132,14 @@ def test_replace_drops_stale_partitions_whatever_the_session_prefers(spark, tmp_
     assert ITEMS.replace(items(spark), path).collect() == []
 
 
+@pytest.mark.parametrize("target", ["", "raw", "raw/part-0.csv"])
+def test_replace_refuses_a_path_that_holds_other_files(spark, tmp_path, target):
+    write_files(tmp_path, {"raw/part-0.csv": "A\n1\n"})
+    with pytest.raises(FileExistsError):
+        ITEMS.replace(items(spark), str(tmp_path / target))
+    assert (tmp_path / "raw" / "part-0.csv").exists()
+
+
 def test_append_does_not_publish_the_leftovers_of_a_killed_append(spark, tmp_path):
     path = tmp_path / "items"
     ITEMS.replace(items(spark, ("a", 1)), str(tmp_path / "killed"))

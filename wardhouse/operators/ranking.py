@@ -23,3 +23,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one winning row of each group, whole."""
     return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, where rows with equal keys are copies; cheaper than ``dropDuplicates`` on wide rows."""
+    return first_per_group(rows, keys, keys)
+
+
+def top_distinct_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Like ``top_per_group``, but the copies of a row take one place. Only copies may tie in ``order``.
+
+    Removing copies first would shuffle the whole table. Instead each input split is cut down to
+    its own best rows, which also keeps the copies of one row from meeting in a single task.
+    """
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= n).distinct()
+
+    shortlist = best(rows.withColumn("_split", F.spark_partition_id()), *keys, "_split")
+    return best(shortlist.drop("_split"), *keys)

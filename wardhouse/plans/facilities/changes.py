@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.ordered import running_totals, time_bucket
-from wardhouse.operators.ranking import first_per_group
+from wardhouse.operators.ranking import drop_copies, first_per_group
 from wardhouse.plans.schemas import MEDICAL_FACILITY
 from wardhouse.sources.published import PublishedTable
 from wardhouse.sources.scratch import materialize
@@ -66,7 +66,7 @@ def upsert_facilities(changes: DataFrame, path: str) -> DataFrame:
 
 def facility_history(changes: DataFrame, target: str) -> DataFrame:
     """Write every version of every facility with the period in which it held. A delete only ends a version."""
-    distinct = changes.dropDuplicates(["change_id"])
+    distinct = drop_copies(changes, ["change_id"])
     instants = changes.groupBy("id", "changed_at").agg(F.max("change_id").alias("change_id"))
     # Scanned backwards in time, the earliest instant seen so far is the facility's next change.
     endings = running_totals(

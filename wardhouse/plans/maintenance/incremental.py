@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.ranking import drop_copies
 from wardhouse.plans.schemas import DISCHARGE, LINE_KEY
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources import folders
@@ -15,6 +16,14 @@ APPENDED_DISCHARGE = Table(
 DISCHARGE_BY_YEAR = Table(DISCHARGE.name, DISCHARGE.columns, ("discharge_year",))
 
 
+def _stored_keys(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The keys of the stored lines that belong to one of the batches in ``raw``."""
+    span = F.expr("array(min(batch_id), max(batch_id))")
+    batches, (first, last) = materialize_measured(raw.select("batch_id").distinct(), span)
+    in_span = stored.where(F.col("batch_id").between(first, last))
+    return in_span.join(batches, "batch_id", "left_semi").selectExpr(*LINE_KEY, "true AS is_stored")
+
+
 def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     """Convert and append, once each, the raw lines whose key the table does not hold yet.
 
@@ -24,13 +33,12 @@ def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     """
     spark, key = raw.sparkSession, list(LINE_KEY)
     extra = [name for name in table.columns if name not in DISCHARGE.columns]
-    fresh = raw.dropDuplicates(key)
+    fresh = drop_copies(to_discharges(raw, keep=extra), key)
     if folders.exists(spark, path):
-        span = F.expr("array(min(batch_id), max(batch_id))")
-        batches, (first, last) = materialize_measured(raw.select("batch_id").distinct(), span)
-        stored = table.read(spark, path).where(F.col("batch_id").between(first, last)).select(*key)
-        fresh = fresh.join(stored.join(batches, "batch_id", "left_semi"), key, "left_anti")
-    table.append(to_discharges(fresh, keep=extra), path)
+        # Spark would move an anti join ahead of the removal of copies. A merge join reuses that step's sort.
+        stored = _stored_keys(table.read(spark, path), raw).hint("merge")
+        fresh = fresh.join(stored, key, "left").where("is_stored IS NULL")
+    table.append(fresh, path)
 
 
 def append_new_discharges(raw: DataFrame, path: str, load_run: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.money import cents, is_finite
 from wardhouse.operators.execution import where_computed
-from wardhouse.operators.ranking import top_per_group
+from wardhouse.operators.ranking import top_distinct_per_group
 from wardhouse.plans.schemas import LINE_KEY
 from wardhouse.plans.star.dimensions import facility_dimension
 
@@ -41,8 +41,8 @@ def costliest_discharges_per_facility(lines: DataFrame, n: int = 3) -> DataFrame
     """Each facility's ``n`` costliest lines. A line sent again takes one place; ties go to the earlier line."""
     shown = (*LINE_KEY, "apr_drg_code", "days_of_stay", "total_costs")
     usable = F.col("facility_id").isNotNull() & is_finite(F.col("total_costs"))
-    distinct = where_computed(lines.select("facility_id", *shown), usable).distinct()
-    costliest = top_per_group(distinct, ["facility_id"], [F.desc("total_costs"), *LINE_KEY], n)
+    priced = where_computed(lines.select("facility_id", *shown), usable)
+    costliest = top_distinct_per_group(priced, ["facility_id"], [F.desc("total_costs"), *LINE_KEY], n)
     return costliest.select("facility_id", "place", *shown)
 
 

@@ -22,6 +22,15 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is unused, or is a folder whose entries all have names that match a glob pattern."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.isDirectory(location):
+        return not file_system.exists(location)
+    matching = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return len(matching) == len(file_system.listStatus(location))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. An empty file cannot be left half written."""
     file_system, location = _resolve(spark, path)

@@ -6,6 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from wardhouse.sources import folders
+
+# Data files, partition folders, and the markers and checksums that readers skip.
+_TABLE_ENTRIES = "{part-*.parquet,*=*,_*,.*}"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -34,7 +39,12 @@ class Table:
         return rows.select(*self.columns) if self.partition_by else rows
 
     def replace(self, rows: DataFrame, path: str, **options: object) -> DataFrame:
-        """Replace the whole table, stale partitions included, and return it as stored."""
+        """Replace the whole table, stale partitions included, and return it as stored.
+
+        A path that holds anything but a table is refused, so a mistyped target cannot wipe out raw files.
+        """
+        if not folders.holds_only(rows.sparkSession, path, _TABLE_ENTRIES):
+            raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
         self._writer(rows).options(partitionOverwriteMode="static", **options).parquet(path, mode="overwrite")
         return self.read(rows.sparkSession, path)
 
