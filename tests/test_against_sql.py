@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement beside it returns what that statement returns."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,14 @@ from tests.comparison import assert_matches_sql
 from wardhouse import plans
 from wardhouse.commands import QUERIES
 from wardhouse.plans.sql import statement
+from wardhouse.session import run_together
 
 STATEMENTS = sorted(f"{path.parent.name}/{path.stem}" for path in Path(plans.__file__).parent.glob("*/*.sql"))
 
 
-@pytest.mark.parametrize("lake", ["small_lake", "odd_lake", "empty_lake"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, lake):
-    lake_dir = request.getfixturevalue(lake)
-    query = QUERIES[name.split("/")[1]]
-    assert_matches_sql(query(spark, lake_dir), statement(name), lake_dir)
+def test_query_matches_its_sql(spark, name, small_lake, odd_lake, empty_lake):
+    def compare(lake_dir):
+        assert_matches_sql(QUERIES[name.split("/")[1]](spark, lake_dir), statement(name), lake_dir)
+
+    run_together(spark, [partial(compare, lake_dir) for lake_dir in (small_lake, odd_lake, empty_lake)])

@@ -102,7 +102,7 @@ def test_peer_groups(spark, request, lake):
 
 
 def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):
-    # Made-up facilities: 40 honest ones, one that treats only dear cases, and four that cheat.
+    # Made-up facilities: 40 honest ones, one with only dear cases, one with a single long stay, and four cheats.
     rng = random.Random(9)
     cheats = {"gouger": "markup", "padder": "markup_spread", "upcoder": "severity", "keeper": "stay"}
     rows = []
@@ -121,11 +121,12 @@ def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):
                 "total_charges": f"{cost * math.exp(rng.gauss(markup, 0.1) + padding):.2f}",
             }
             rows.append(discharge(1, len(rows), **fields))
+    rows.append(discharge(2, facility_id="tiny", length_of_stay="60", total_charges="25000", total_costs="10000"))
     register = [{"facility_id": "gouger", "facility_name": "Oak General"}] * 2
 
     lake_dir = write_lake(tmp_path, raw_discharges=rows, raw_facilities=register)
     ranked = queries.unusual_billing(spark, lake_dir).orderBy("audit_rank").collect()
-    assert [row.audit_rank for row in ranked] == list(range(1, 46))
+    assert [row.audit_rank for row in ranked] == list(range(1, 47))
     expected = {facility: f"high {signal}" for facility, signal in cheats.items()}
     assert {row.facility_id: row.main_reason for row in ranked[:4]} == expected
     assert [row.facility_id for row in ranked if row.facility_name] == ["gouger"]

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardhouse.commands import QUERIES
+from wardhouse.operators.joins import Dimension, as_of_join, join_dimension
+from wardhouse.operators.quantiles import histogram, with_places
 from wardhouse.plans.exploration.extracts import severe_discharges
 from wardhouse.plans.lake import Lake
 from wardhouse.plans.schemas import DISCHARGE
@@ -43,7 +46,7 @@ def test_a_top_k_report_does_not_sort_everything(plan, name):
 
 
 def test_a_hot_facility_is_cut_to_its_top_rows_before_the_shuffle(plan):
-    assert re.search(r"row_number\(\), 3, Partial", plan("costliest_discharges_per_facility"))
+    assert re.search(r"dense_rank\(.*\), 3, Partial", plan("costliest_discharges_per_facility"))
 
 
 @pytest.mark.parametrize("name", ["edition_entries", "edition_entries_by_position", "edition_codes"])
@@ -68,3 +71,35 @@ def test_one_severity_is_read_without_opening_the_others(spark, small_lake, tmp_
     for file in others:
         file.write_text("not Parquet")
     assert others and len(severe_discharges(spark, str(tmp_path)).collect()) == expected > 0
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_one_large_group_is_ranked_by_many_tasks(spark, many_partitions):
+    placed = with_places(histogram(spark.range(20_000), [], "id"), [], "id")
+    assert largest_task_share(placed.where("first_place = id + 1")) < 0.25
+
+
+def test_one_hot_key_is_looked_up_in_time_by_many_tasks(spark, many_partitions):
+    moment = "TIMESTAMP_NTZ '2010-01-01' + make_dt_interval(0, int(id)) AS time"
+    events, changes = (spark.range(0, 40_000, step, 2).selectExpr("'hot' AS key", moment) for step in (1, 100))
+    assert largest_task_share(as_of_join(events, changes, "key", "time").where("as_of <= time")) < 0.25
+
+
+def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    facts = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS site", "xxhash64(id) AS amount")
+    joined = join_dimension(facts, Dimension(spark.range(30_000), "id", "site", {}))
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -42,7 +42,7 @@ def test_scan_csv_refuses_a_file_with_another_layout(spark, tmp_path):
         scan_csv(spark, folder).collect()
 
 
-def test_scan_mixed_csv_follows_each_files_own_header(spark, tmp_path):
+def test_landed_files_are_read_by_their_own_headers(spark, tmp_path):
     files = {
         "1-a.csv": "A,B\n1,2\nA,B\n,\n1,2,3",
         "2-b c+%.csv": '\r\n"Other, ""quoted""",B,A\r\n9,2,1\r\n9\r\n',
@@ -51,7 +51,7 @@ def test_scan_mixed_csv_follows_each_files_own_header(spark, tmp_path):
         "5-empty.csv": "",
         "6-foreign.csv": "a,b\nA,B\n",
     }
-    rows = scan_mixed_csv(spark, write_files(tmp_path, files), ["A", "B"]).select(landing.file_id(), "a", "b")
+    rows = landing.scan_landed_csv(spark, write_files(tmp_path, files), ["A", "B"])
     first = [(1, "1", "2"), (1, "A", "B"), (1, None, None), (1, "1", "2")]
     assert_same_rows(rows.collect(), [*first, (2, "1", "2"), (2, None, None), (3, None, "2"), (6, None, None)])
 
@@ -62,7 +62,7 @@ def test_awkward_fields_survive_a_round_trip(spark, tmp_path):
     text = io.StringIO()
     csv.writer(text).writerows([("A", "B"), *records])
     folder = write_files(tmp_path, {"a.csv": text.getvalue()})
-    assert_same_rows(scan_mixed_csv(spark, folder, ["A", "B"]).drop("file_path").collect(), records)
+    assert_same_rows(scan_mixed_csv(spark, folder, ["A", "B"]).collect(), records)
     assert_same_rows(scan_csv(spark, folder, multiLine=True).collect(), records)
 
 

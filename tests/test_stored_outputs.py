@@ -74,9 +74,13 @@ def test_a_reload_rewrites_only_the_years_with_late_rows(spark, tmp_path):
     path, on_time, late = str(tmp_path / "facts"), ["2010", "2011", None], ["2011", "2014", "FY13"]
     incremental.DISCHARGE_BY_YEAR.replace(facts(*on_time), path)
     before = data_files(path)
-    for _ in range(2):
-        stored = incremental.reload_late_years(facts(*on_time, *late), facts(*late), path)
-        assert Counter(row.discharge_year for row in stored.collect()) == {2010: 1, 2011: 2, 2014: 1, None: 2}
+    report = incremental.reload_late_years(facts(*on_time, *late), facts(*late), path).drop("total_charges")
+    expected = [(2010, 1, 1, False), (2011, 1, 2, True), (2014, 0, 1, True), (None, 1, 2, True)]
+    assert_same_rows(report.collect(), expected)
+
+    incremental.reload_late_years(facts(*on_time, *late), facts(*late), path)
+    stored = incremental.DISCHARGE_BY_YEAR.read(spark, path)
+    assert Counter(row.discharge_year for row in stored.collect()) == {2010: 1, 2011: 2, 2014: 1, None: 2}
     assert {Path(file).parent.name for file in before & data_files(path)} == {"discharge_year=2010"}
 
 

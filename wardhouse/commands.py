@@ -114,7 +114,9 @@ def refresh_star(
 ) -> None:
     """Rebuild the star under ROOT and fail if a rule does. Repeat a run's id to resume it."""
     raw = refresh.RawFiles(discharges, facilities, code_book, {"multiLine": multiline})
-    _gate(refresh.refresh_star(spark, raw, root, run_id).report)
+    written, report = refresh.refresh_star(spark, raw, root, run_id)
+    refresh.describe_tables(spark, root, written).show()
+    _gate(report)
 
 
 def check_code_tables(spark: SparkSession, root: str) -> None:
@@ -188,7 +190,7 @@ def reload_late_years(spark: SparkSession, lake: str, target: str, since: str =
     """In a fact table partitioned by year, rebuild the years that have lines exported since an ISO time."""
     lines = Lake(spark, lake).lines
     late = F.col("exported_at") >= F.lit(datetime.fromisoformat(since).isoformat()).cast("timestamp_ntz")
-    incremental.reload_late_years(lines, lines.where(late), target)
+    incremental.reload_late_years(lines, lines.where(late), target).orderBy("discharge_year").show(200)
 
 
 def repartition_discharges(

@@ -1,5 +1,7 @@
 """Conversions of raw text. Malformed input becomes null, whether or not the session is in ANSI mode."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ def _is_plain(text: Column, unwanted: str) -> Column:
 
     Text that starts with 1 to 9 and ends with a digit has none of the forms that only Spark accepts.
     """
-    return text.between("1", ":") & F.substring(text, -1, 1).between("0", "9") & ~text.contains(unwanted)
+    ends_with_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
+    return text.between("1", ":") & ends_with_digit & ~text.contains(unwanted)
 
 
 def to_int(text: Column) -> Column:

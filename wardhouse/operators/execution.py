@@ -1,17 +1,21 @@
-"""Two steps that change where Spark does work, and never the result."""
+"""Steps that change where Spark does work, and never the result."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
-def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
-    """Filter on columns that are costly to compute, such as numbers parsed from text.
+def compute_once(rows: DataFrame) -> DataFrame:
+    """Have later steps reuse columns that are costly to compute, such as numbers parsed from text.
 
-    Spark pushes a plain filter below the projection and so computes a column once more for every
-    mention of it. A one-row generator keeps the filter above, within the same generated code.
+    Spark pushes a filter below the projection and so computes a column once more for every
+    mention of it. A one-row generator keeps filters above, within the same generated code.
     Select the needed columns first, since they are not pruned through the generator.
     """
-    return rows.select(F.expr("inline(array(struct(*)))")).where(condition)
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
+    """Filter on costly columns without computing them again."""
+    return compute_once(rows).where(condition)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

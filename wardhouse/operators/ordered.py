@@ -15,7 +15,7 @@ BUCKETS_PER_E_FOLD = 64
 
 def magnitude_bucket(number: Column) -> Column:
     """An order-preserving bucket for finite numbers, about 1.6% wide. There are fewer than 100,000."""
-    return F.floor(F.asinh(number) * BUCKETS_PER_E_FOLD)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_E_FOLD)
 
 
 def time_bucket(moment: Column, days: int = 28) -> Column:

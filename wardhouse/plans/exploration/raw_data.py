@@ -11,6 +11,7 @@ from wardhouse.operators.reshape import with_document
 from wardhouse.plans import schemas
 from wardhouse.plans.lake import Lake
 
+# The id of the facility that is looked at unless another is named.
 DEFAULT_FACILITY = "1186"
 
 

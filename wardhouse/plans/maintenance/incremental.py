@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.money import sum_money
 from wardhouse.operators.ranking import drop_copies
 from wardhouse.plans.schemas import DISCHARGE, LINE_KEY
 from wardhouse.plans.star.convert import to_discharges
@@ -48,11 +49,24 @@ def append_new_discharges(raw: DataFrame, path: str, load_run: int) -> DataFrame
 
 
 def reload_late_years(facts: DataFrame, late: DataFrame, path: str) -> DataFrame:
-    """In the table at ``path``, rebuild from ``facts`` each year that occurs in ``late``; return the table.
+    """In the table at ``path``, rebuild from ``facts`` each year that occurs in ``late``.
 
     ``facts`` is the complete source, late rows included, which makes a second reload harmless.
-    The files of other years are not touched. A null year is a year of its own.
+    The files of other years are not touched, and a null year is a year of its own. Returns each
+    stored year's rows before and after, its charges, and whether it was rewritten.
     """
+    spark = facts.sparkSession
     years = materialize(late.selectExpr("discharge_year AS late_year").distinct())
+    stored = DISCHARGE_BY_YEAR.read(spark, path) if folders.exists(spark, path) else facts.limit(0)
+    before = materialize(stored.groupBy("discharge_year").agg(F.expr("count(*) AS rows_before")))
+
     affected = facts.join(years, F.expr("discharge_year <=> late_year"), "left_semi")
-    return DISCHARGE_BY_YEAR.replace_partitions(affected, path)
+    return (
+        DISCHARGE_BY_YEAR.replace_partitions(affected, path)
+        .groupBy("discharge_year")
+        .agg(F.expr("count(*) AS rows_after"), sum_money("total_charges"))
+        .join(before.toDF("earlier_year", "rows_before"), F.expr("discharge_year <=> earlier_year"), "left")
+        .join(years.selectExpr("*", "true AS rewritten"), F.expr("discharge_year <=> late_year"), "left")
+        .select("discharge_year", "rows_before", "rows_after", "total_charges", "rewritten")
+        .fillna({"rows_before": 0, "rewritten": False})
+    )

@@ -2,8 +2,8 @@
 
 What is usual is learned twice. First each case is compared with all cases of its DRG and severity,
 and a facility's signals are the means of these differences. Then each signal is compared with its
-median and spread among facilities. A small facility's means are uncertain, which counts as extra
-spread, so that a few odd cases alone do not put it at the top.
+median and spread among facilities. A small facility's means are mostly chance, so they are shrunk
+towards the median, and a few odd cases alone do not put it at the top.
 """
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,6 +27,7 @@ SIGNALS = (*_MEASURES, "markup_spread")
 
 _INTERQUARTILE_RANGE_IN_SIGMAS = 1.349
 _LEAST_SPREAD = 0.01
+_TELLING_CASES = 30
 
 
 def _cases(raw: DataFrame) -> DataFrame:
@@ -60,11 +61,21 @@ def _facility_signals(cases: DataFrame) -> DataFrame:
     )
 
 
+def _usual_signals(signals: DataFrame) -> Row:
+    """The quartiles of each signal and of its noise, among the larger facilities if there are any."""
+    columns = [*SIGNALS, *[f"{name}_noise" for name in SIGNALS]]
+    quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in columns}
+    larger = f"FILTER (WHERE discharge_count >= {_TELLING_CASES})"
+    usual = [f"coalesce({each} {larger}, {each}) AS {name}" for name, each in quartiles.items()]
+    return signals.selectExpr(*usual).first()
+
+
 def _deviation(signal: str, usual: Row) -> Column:
     lower, median, upper = usual[signal] or (0, 0, 0)
+    _, noise, _ = usual[f"{signal}_noise"] or (0, 0, 0)
     spread = max((upper - lower) / _INTERQUARTILE_RANGE_IN_SIGMAS, _LEAST_SPREAD)
-    noise = usual[f"{signal}_noise"] or 0
-    return F.expr(f"nvl(({signal} - {median}D) / sqrt({spread**2}D + {noise**2}D / discharge_count), 0)")
+    credibility = f"discharge_count / (discharge_count + {(noise / spread) ** 2}D)"
+    return F.expr(f"nvl(({signal} - {median}D) / {spread}D * {credibility}, 0)")
 
 
 def unusual_billing(raw: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -74,10 +85,7 @@ def unusual_billing(raw: DataFrame, facilities: DataFrame) -> DataFrame:
     ``main_reason`` names the largest, as in ``high markup``. Unregistered ids have no name.
     """
     signals = materialize(_facility_signals(materialize(_cases(raw))))
-    usual = signals.selectExpr(
-        *[f"percentile_approx({name}, array(0.25, 0.5, 0.75)) AS {name}" for name in SIGNALS],
-        *[f"percentile_approx({name}_noise, 0.5) AS {name}_noise" for name in SIGNALS],
-    ).first()
+    usual = _usual_signals(signals)
     deviations = {f"{name}_deviation": _deviation(name, usual) for name in SIGNALS}
     reasons = [
         f"struct(abs({column}) AS size, if({column} < 0, 'low {name}', 'high {name}') AS reason)"

@@ -14,6 +14,7 @@ from wardhouse.plans.star import rules
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.session import run_together
 from wardhouse.sources.published import PublishedTable
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Table
 
 BATCH_RULES = {
@@ -54,14 +55,15 @@ def quarantine_discharges(raw: DataFrame, root: str) -> Screening:
     corrected and loaded again. A null breaks no rule.
     """
     failures = [F.when(rule.broken(), rule.column) for rule in rules.DISCHARGE_RULES]
-    judged = to_discharges(raw, keep=[*LINE_KEY, F.struct(*RAW_DISCHARGES.columns).alias("raw")])
-    judged = judged.withColumn("failed_columns", F.concat_ws(",", *failures))
-    good = where_computed(judged.select(*DISCHARGE.columns, "failed_columns"), "failed_columns = ''")
+    checked = to_discharges(raw, keep=[*LINE_KEY, F.struct(*RAW_DISCHARGES.columns).alias("raw")])
+    checked = checked.withColumn("failed_columns", F.concat_ws(",", *failures))
+    good = where_computed(checked.select(*DISCHARGE.columns, "failed_columns"), "failed_columns = ''")
+    bad = where_computed(checked.select(*QUARANTINE.columns), "failed_columns <> ''")
     facts, quarantine = run_together(
         raw.sparkSession,
         [
             partial(DISCHARGE.replace, good, DISCHARGE.under(root)),
-            partial(QUARANTINE.replace, judged.where("failed_columns <> ''"), QUARANTINE.under(root)),
+            partial(QUARANTINE.replace, bad, QUARANTINE.under(root)),
         ],
     )
     return Screening(facts, quarantine, run_checks({DISCHARGE.name: facts}, rules.DISCHARGE_SUITE))
@@ -84,7 +86,8 @@ def publish_checked_batches(raw: DataFrame, root: str) -> DataFrame:
         .withColumn("published", reduce(and_, map(F.col, BATCH_RULES)))
     )
     verdicts = BATCH_VERDICTS.replace(verdicts, BATCH_VERDICTS.under(root))
-    passing, failing = verdicts.where("published"), verdicts.where("NOT published")
+    # Both outputs are split off by the failing batches alone, which are usually few enough to broadcast.
+    failing = materialize(verdicts.where("NOT published").select("batch_id"))
     HELD_BATCHES.replace(raw.join(failing, "batch_id", "left_semi"), HELD_BATCHES.under(root))
-    published_discharges(root).publish(to_discharges(raw.join(passing, "batch_id", "left_semi")))
+    published_discharges(root).publish(to_discharges(raw.join(failing, "batch_id", "left_anti")))
     return verdicts

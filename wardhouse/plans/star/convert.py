@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.text import blank_to_null, integer_text, to_double, to_int, zero_pad
+from wardhouse.operators.execution import compute_once
 from wardhouse.operators.reshape import columnar_json_to_rows
 from wardhouse.plans.schemas import CODE_BOOK_MEMBERS, DRG_WIDTH, MDC_WIDTH, MORTALITY_RISKS, SEVERITY
 
@@ -65,12 +66,14 @@ def to_drg_codes(documents: DataFrame, keep: Sequence[Column | str] = ()) -> Dat
 
     Codes are padded to their fixed widths, so a key does not depend on the other codes of its file.
     """
-    return columnar_json_to_rows(documents, CODE_BOOK_MEMBERS).select(
+    entries = columnar_json_to_rows(documents, CODE_BOOK_MEMBERS)
+    numbered = entries.withColumns({code: integer_text(F.col(code)) for code in ("drg", "mdc")})
+    return compute_once(numbered).select(
         *keep,
         *_named(
-            code=zero_pad(integer_text(F.col("drg")), DRG_WIDTH),
+            code=zero_pad(F.col("drg"), DRG_WIDTH),
             description=F.col("long_description"),
-            mdc_code=zero_pad(integer_text(F.col("mdc")), MDC_WIDTH),
+            mdc_code=zero_pad(F.col("mdc"), MDC_WIDTH),
             type=F.col("drg_type"),
         ),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans.schemas import APR_DRG_CODE, APR_MDC_CODE, DISCHARGE, DISCHARGE_HEADERS, MEDICAL_FACILITY
 from wardhouse.plans.star.convert import to_discharges, to_drg_codes, to_facilities, to_mdc_codes
-from wardhouse.sources.csv_files import rename_headers, scan_csv, scan_mixed_csv
+from wardhouse.sources.csv_files import rename_headers, scan_csv
 from wardhouse.sources.json_files import report_unsound, scan_json
-from wardhouse.sources.landing import file_id
+from wardhouse.sources.landing import scan_landed_csv
 from wardhouse.sources.tables import Table
 
 # Parquet readers skip folders that start with an underscore, so the report can lie inside the table.
@@ -50,5 +50,5 @@ def load_discharge_folder(spark: SparkSession, source: str, target: str) -> Data
 
     The rows are rebalanced so that many small inputs do not become even more small outputs.
     """
-    facts = to_discharges(scan_mixed_csv(spark, source, DISCHARGE_HEADERS), keep=[file_id()])
+    facts = to_discharges(scan_landed_csv(spark, source, DISCHARGE_HEADERS), keep=["file_id"])
     return LANDED_DISCHARGE.replace(facts.hint("rebalance", *DISCHARGE.partition_by), target)

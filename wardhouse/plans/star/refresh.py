@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -20,6 +20,8 @@ from wardhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_KEYS = {DISCHARGE: "facility_id", MEDICAL_FACILITY: "id", APR_DRG_CODE: "code", APR_MDC_CODE: "code"}
+
 Load = Callable[[str], object]
 """Replaces one table at the path that it is given."""
 
@@ -89,3 +91,17 @@ def refresh_star(spark: SparkSession, raw: RawFiles, root: str, run_id: str | No
     """
     written = run_loads(spark, star_loads(spark, raw), root, run_id or uuid.uuid4().hex)
     return Refresh(written, check_star(spark, root))
+
+
+def describe_tables(spark: SparkSession, root: str, written: Sequence[str]) -> DataFrame:
+    """The rows and distinct keys of each stored table, and whether a start of a run has ``redone`` it."""
+    descriptions = [
+        table.read(spark, table.under(root)).selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {key}) AS distinct_keys",
+            f"{table.name in written} AS redone",
+        )
+        for table, key in _KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, descriptions)

@@ -7,7 +7,7 @@ trimmed. Empty fields and fields missing from a short record are null; surplus f
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.sources.scratch import materialize_measured
@@ -57,7 +57,8 @@ def _first_lines(spark: SparkSession, path: str, **options: object) -> DataFrame
 def split_csv_files(spark: SparkSession, path: str, **options: object) -> CsvFiles:
     """Read the header and the records of every file, whatever the number of files and layouts.
 
-    Records must be one line each. Large files are split among tasks as usual.
+    Records must be one line each. Large files are split among tasks as usual. Spark's warning
+    that a header does not match the schema is expected here, as fields are read by position.
     """
     width = F.regexp_count(F.regexp_replace("line", '(?<![^,])(?:"[^"]*+")++', ""), F.lit(",")) + 1
     first_lines = _first_lines(spark, path, **options).withColumn("width", width)
@@ -75,19 +76,17 @@ def split_csv_files(spark: SparkSession, path: str, **options: object) -> CsvFil
     return CsvFiles(headers, records.selectExpr("_metadata.file_path", f"{as_array} AS fields"))
 
 
-def scan_mixed_csv(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
-    """Read the given headers from files whose layouts differ, along with each record's ``file_path``.
+def scan_mixed_csv(
+    spark: SparkSession, path: str, headers: Sequence[str], per_file: Sequence[Column] = ()
+) -> DataFrame:
+    """Read the given headers from files whose layouts differ; a field that a file lacks is null.
 
     Spark's reader applies the first file's layout to all. Here each record is joined to the
-    positions of the wanted fields in its own file, and a field that the file lacks is null.
+    positions of the wanted fields in its own file. ``per_file`` adds columns in front that are
+    computed once for each file from its ``file_path``.
     """
     files = split_csv_files(spark, path)
-    wanted = F.lit(list(headers))
-    layouts = files.headers.select(
-        "file_path", F.transform(wanted, lambda header: F.array_position("names", header)).alias("positions")
-    )
-    picked = [
-        f"get(fields, int(positions[{place}]) - 1) AS `{column_name(header)}`"
-        for place, header in enumerate(headers)
-    ]
-    return files.records.join(layouts, "file_path").selectExpr("file_path", *picked)
+    positions = F.transform(F.lit(list(headers)), lambda header: (F.array_position("names", header) - 1).cast("int"))
+    layouts = files.headers.select("file_path", positions.alias("positions"), *per_file)
+    picked = [f"get(fields, get(positions, {place})) AS `{column_name(name)}`" for place, name in enumerate(headers)]
+    return files.records.join(layouts, "file_path").selectExpr("* EXCEPT (file_path, fields, positions)", *picked)

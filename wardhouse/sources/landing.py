@@ -3,12 +3,15 @@
 A file is header CSV if its name contains ``.csv`` and column-oriented JSON otherwise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.functions.text import to_long
 from wardhouse.operators.profiling import cast_to_inferred_types, infer_types
 from wardhouse.operators.reshape import columnar_json_to_rows, with_document
-from wardhouse.sources.csv_files import scan_csv, split_csv_files
+from wardhouse.sources.csv_files import scan_csv, scan_mixed_csv, split_csv_files
 from wardhouse.sources.json_files import scan_json
 
 CSV_MARK = ".csv"
@@ -20,9 +23,13 @@ def _path_part(position: int) -> Column:
     return F.expr(f"url_decode(replace(split_part(file_path, '/', {position}), '+', '%2B'))")
 
 
-def file_id() -> Column:
-    """The number that starts the file name in ``file_path``, or null."""
-    return F.regexp_extract("file_path", r"/(-?[0-9]+)-[^/]*\z", 1).try_cast("bigint").alias("file_id")
+def scan_landed_csv(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
+    """Read the given headers from landed CSV files of any layout, after each record's ``file_id``.
+
+    That is the number with which the file's name starts, or null if there is none.
+    """
+    file_id = F.regexp_extract("file_path", r"/(-?[0-9]+)-[^/]*\z", 1)
+    return scan_mixed_csv(spark, path, headers, per_file=[to_long(file_id).alias("file_id")])
 
 
 def scan_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +10,9 @@ from wardhouse.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that this process has made in each shared folder. Nothing outside it is ever removed.
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,14 +25,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    return folders.create_temporary_folder(spark, shared_folder, "wardhouse")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage. What is written there lasts as long as the application."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = folders.create_temporary_folder(spark, shared, "wardhouse")
+    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
