@@ -2,6 +2,8 @@
 
 import math
 import random
+from bisect import bisect_left
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,6 +14,7 @@ from wardhouse.operators import checks, quantiles
 from wardhouse.operators.joins import Dimension, as_of_join, join_dimension
 from wardhouse.operators.ranking import top_k, top_per_group
 from wardhouse.operators.reshape import columnar_json_to_rows, zip_columns_to_rows
+from wardhouse.operators.sorting import sort_and_rank
 
 
 def test_join_dimension_drops_unknown_keys_and_doubles_repeated_ones(spark):
@@ -78,6 +81,21 @@ def test_percentiles_equal_those_of_a_sorted_list(spark, many_partitions):
     )
 
 
+def test_sort_and_rank_orders_everything_and_splits_frequent_numbers(spark, many_partitions):
+    rng = random.Random(10)
+    numbers = [*[float(rng.randrange(-300, 300)) for _ in range(1500)], *[7.0] * 2500, *[None] * 1500, 0.0, -0.0]
+    numbers += [1e19, 1e300, -1e19, *[2e19] * 300]
+    rng.shuffle(numbers)
+    rows = spark.createDataFrame(list(enumerate(numbers)), "line int, number double")
+    ranked = sort_and_rank(rows, F.col("number"), "rank").withColumn("task", F.spark_partition_id()).collect()
+
+    known = sorted(number for number in numbers if number is not None)
+    expected = [(number, bisect_left(known, number) + 1) for number in known] + [(None, None)] * 1500
+    assert [(row.number, row.rank) for row in ranked] == expected
+    assert sorted(row.line for row in ranked) == list(range(len(numbers)))
+    assert max(Counter(row.task for row in ranked).values()) < len(numbers) / 4
+
+
 def test_as_of_join_equals_a_search_through_all_changes(spark, many_partitions):
     rng = random.Random(2)
 

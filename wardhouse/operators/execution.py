@@ -18,9 +18,14 @@ def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
     return compute_once(rows).where(condition)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, so it would leave few rows to few tasks whatever work follows.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

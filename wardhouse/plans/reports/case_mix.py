@@ -8,8 +8,6 @@ from wardhouse.plans.reports.amounts import count_and_cents, positive_amounts
 from wardhouse.plans.schemas import SEVERITY
 from wardhouse.sources.scratch import materialize
 
-MAX_BROADCAST_CODES = 100_000
-
 
 def case_mix_index(facts: DataFrame) -> DataFrame:
     """How costly each facility's cases usually are, and its mean cost once that is divided out.
@@ -64,6 +62,17 @@ def stay_versus_expected(facts: DataFrame) -> DataFrame:
     )
 
 
+def _next_weights(weighted_cells: DataFrame) -> DataFrame:
+    # A facility's index divided by its mean charge is its total weight divided by its total charges.
+    facility = "OVER (PARTITION BY facility_id)"
+    value = f"cents * sum(discharge_count * relative_weight) {facility} / sum(cents) {facility} AS value"
+    return (
+        weighted_cells.selectExpr("apr_drg_code", "discharge_count AS facts", value)
+        .groupBy("apr_drg_code")
+        .agg(F.expr("sum(facts) AS discharge_count"), F.expr("sum(value) / sum(facts) AS relative_weight"))
+    )
+
+
 def drg_relative_weights(facts: DataFrame, iterations: int = 10) -> DataFrame:
     """DRG weights from charges, free of each facility's price level (hospital-specific relative values).
 
@@ -78,15 +87,10 @@ def drg_relative_weights(facts: DataFrame, iterations: int = 10) -> DataFrame:
     # Held in order of facility, the cells need no further shuffle or sort while the weights are broadcast.
     cells = cells.repartition("facility_id").sortWithinPartitions("facility_id").persist()
     try:
-        few_codes = cells.select("apr_drg_code").distinct().count() <= MAX_BROADCAST_CODES
-        # A facility's index divided by its mean charge is its total weight divided by its total charges.
-        facility = "OVER (PARTITION BY facility_id)"
-        value = f"cents * sum(discharge_count * relative_weight) {facility} / sum(cents) {facility} AS value"
-        totals = ["sum(discharge_count) AS discharges", "sum(value) / sum(discharge_count) AS relative_weight"]
         weighted = cells.selectExpr("*", "1D AS relative_weight")
         for _ in range(iterations):
-            weights = weighted.selectExpr("*", value).groupBy("apr_drg_code").agg(*map(F.expr, totals))
-            weighted = cells.join(F.broadcast(weights) if few_codes else materialize(weights), "apr_drg_code")
-        return materialize(weights.withColumnRenamed("discharges", "discharge_count"))
+            weights = materialize(_next_weights(weighted))
+            weighted = cells.join(weights.drop("discharge_count"), "apr_drg_code")
+        return weights
     finally:
         cells.unpersist()

@@ -15,6 +15,7 @@ from wardhouse.operators.quantiles import (
     value_at,
     with_places,
 )
+from wardhouse.operators.sorting import sort_and_rank
 from wardhouse.plans.reports.amounts import finite_amounts, positive_amounts
 from wardhouse.plans.schemas import LINE_KEY, SEVERITY
 from wardhouse.sources.scratch import materialize
@@ -110,9 +111,5 @@ def rank_discharges_by_charges(lines: DataFrame, target: str) -> DataFrame:
 
     Equal charges share a rank. Lines without finite charges have none and come last.
     """
-    charges = histogram(finite_amounts(lines, "total_charges"), [], "cents")
-    ranks = with_places(charges, [], "cents", descending=True).selectExpr("cents", "first_place AS charge_rank")
-    # Ordering ties by their input split lets a very common charge spread over many output files.
-    keyed = lines.withColumns({"cents": cents("total_charges"), "split": F.spark_partition_id()})
-    ranked = keyed.join(materialize(ranks), "cents", "left")
-    return RANKED_DISCHARGE.replace(ranked.orderBy(F.asc_nulls_last("charge_rank"), "split", *LINE_KEY), target)
+    shown = lines.select(*[name for name in RANKED_DISCHARGE.columns if name != "charge_rank"])
+    return RANKED_DISCHARGE.replace(sort_and_rank(shown, -cents("total_charges"), "charge_rank"), target)
