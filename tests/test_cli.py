@@ -46,7 +46,7 @@ def test_each_load_and_check_runs_on_its_own(clean_files, tmp_path):
     discharges, facilities, book = clean_files
     root = str(tmp_path / "star")
     commands = [
-        ["build-discharge", discharges, schemas.DISCHARGE.under(root), "--multiline"],
+        ["build-discharge", discharges, schemas.DISCHARGE.under(root), "--multiline", "--compact"],
         ["build-facility", facilities, schemas.MEDICAL_FACILITY.under(root)],
         ["build-drg-codes", book, schemas.APR_DRG_CODE.under(root)],
         ["build-mdc-codes", discharges, schemas.APR_MDC_CODE.under(root)],

@@ -67,6 +67,15 @@ def test_appends_add_each_line_once_and_leave_stored_files_alone(spark, tmp_path
     assert_same_rows(stored.select("batch_id", "line_no", "load_run").collect(), expected)
 
 
+def test_appends_tell_apart_line_numbers_of_any_size(spark, tmp_path, many_partitions):
+    path, numbers = str(tmp_path / "facts"), [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**40, 2**63 - 1]
+    lines = [discharge(batch, number) for batch in (-1, 2**62) for number in numbers]
+    incremental.append_new_discharges(raw(spark, *lines[::2]), path, 0)
+    stored = incremental.append_new_discharges(raw(spark, *lines), path, 1)
+    expected = [(line["batch_id"], line["line_no"], place % 2) for place, line in enumerate(lines)]
+    assert_same_rows(stored.select("batch_id", "line_no", "load_run").collect(), expected)
+
+
 def test_a_reload_rewrites_only_the_years_with_late_rows(spark, tmp_path):
     def facts(*years):
         return to_discharges(raw(spark, *[discharge(discharge_year=year) for year in years]))

@@ -78,9 +78,11 @@ def _gate(report: DataFrame) -> None:
     require_passed(log_report(report))
 
 
-def build_discharge(spark: SparkSession, source: str, target: str, multiline: bool = False) -> None:
-    """Load discharge CSV files into the fact table."""
-    loads.build_discharge(spark, source, target, multiLine=multiline)
+def build_discharge(
+    spark: SparkSession, source: str, target: str, compact: bool = False, multiline: bool = False
+) -> None:
+    """Load discharge CSV files into the fact table, optionally shuffling them into fewer files."""
+    loads.build_discharge(spark, source, target, compact, multiLine=multiline)
 
 
 def build_facility(spark: SparkSession, source: str, target: str, multiline: bool = False) -> None:

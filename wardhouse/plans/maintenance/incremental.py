@@ -1,6 +1,6 @@
 """Loads that touch only what is new."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import sum_money
@@ -16,30 +16,40 @@ APPENDED_DISCHARGE = Table(
 )
 DISCHARGE_BY_YEAR = Table(DISCHARGE.name, DISCHARGE.columns, ("discharge_year",))
 
+# Line keys are compared as bitmaps: one long stands for a block of 64 consecutive lines of a batch.
+_BLOCK = ["batch_id", "block"]
+_BLOCK_AND_BIT = ("shiftright(line_no, 6) AS block", "shiftleft(1L, int(line_no & 63)) AS bit")
 
-def _stored_keys(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The keys of the stored lines that belong to one of the batches in ``raw``."""
-    span = F.expr("array(min(batch_id), max(batch_id))")
-    batches, (first, last) = materialize_measured(raw.select("batch_id").distinct(), span)
-    in_span = stored.where(F.col("batch_id").between(first, last))
-    return in_span.join(batches, "batch_id", "left_semi").selectExpr(*LINE_KEY, "true AS is_stored")
+
+def _bitmaps(lines: DataFrame, name: str) -> DataFrame:
+    return lines.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(F.bit_or("bit").alias(name))
+
+
+def _with_span(bitmaps: DataFrame) -> tuple[DataFrame, Column]:
+    """The bitmaps as written, and a filter on their range of batches that lets a scan skip row groups."""
+    bitmaps, span = materialize_measured(bitmaps, F.expr("array(min(batch_id), max(batch_id))"))
+    return bitmaps, F.col("batch_id").between(*span)
+
+
+def _not_yet_stored(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    sent, in_span = _with_span(_bitmaps(raw, "sent"))
+    held = _bitmaps(stored.where(in_span), "held").join(sent, _BLOCK, "left_semi")
+    lacking = sent.join(held, _BLOCK, "left").selectExpr(*_BLOCK, "sent & ~nvl(held, 0) AS lacking")
+    lacking, in_span = _with_span(lacking.where("lacking <> 0"))
+    return raw.where(in_span).selectExpr("*", *_BLOCK_AND_BIT).join(lacking, _BLOCK).where("bit & lacking <> 0")
 
 
 def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     """Convert and append, once each, the raw lines whose key the table does not hold yet.
 
     The table itself is the record of what has been loaded, so an append that was stopped, even
-    halfway through its commit, is completed by running it again. Only the stored keys of the
-    batches at hand are compared, so the shuffle grows with the input and not with the table.
+    halfway through its commit, is completed by running it again. New lines are found from the
+    keys alone, so offering lines that are already stored costs little.
     """
-    spark, key = raw.sparkSession, list(LINE_KEY)
-    extra = [name for name in table.columns if name not in DISCHARGE.columns]
-    fresh = drop_copies(to_discharges(raw, keep=extra), key)
-    if folders.exists(spark, path):
-        # Spark would move an anti join ahead of the removal of copies. A merge join reuses that step's sort.
-        stored = _stored_keys(table.read(spark, path), raw).hint("merge")
-        fresh = fresh.join(stored, key, "left").where("is_stored IS NULL")
-    table.append(fresh, path)
+    if folders.exists(raw.sparkSession, path):
+        raw = _not_yet_stored(raw, table.read(raw.sparkSession, path))
+    lines = to_discharges(raw, keep=[name for name in table.columns if name not in DISCHARGE.columns])
+    table.append(drop_copies(lines, list(LINE_KEY)), path)
 
 
 def append_new_discharges(raw: DataFrame, path: str, load_run: int) -> DataFrame:

@@ -30,8 +30,8 @@ _NUMBERS = ("trend",)
 
 def _examples(raw: DataFrame, years: str) -> DataFrame:
     columns = ["facility_id", "apr_drg_code", SEVERITY, "days", "discharge_year", "total_costs"]
-    usable = f"{years} AND total_costs > 0 AND total_costs < double('Infinity')"
-    return distinct_lines(model_lines(raw), columns, usable).selectExpr(
+    usable = "total_costs > 0 AND total_costs < double('Infinity')"
+    return distinct_lines(model_lines(raw).where(years), columns, usable).selectExpr(
         "*",
         "nvl(int(4 * log1p(days)), -1) AS stay_band",
         f"greatest(-{TREND_YEARS}, least(discharge_year - {FIRST_SCORED_YEAR}D, {TREND_YEARS})) AS trend",

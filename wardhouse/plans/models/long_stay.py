@@ -15,8 +15,8 @@ _CATEGORIES = ("apr_drg_code", SEVERITY, "age_group", "type_of_admission")
 
 
 def _examples(raw: DataFrame, years: str) -> DataFrame:
-    lines = model_lines(raw).withColumn("long_stay", F.col("days") > LONG_STAY_DAYS)
-    return distinct_lines(lines, [*_CATEGORIES, "discharge_year", "long_stay"], f"{years} AND long_stay IS NOT NULL")
+    lines = model_lines(raw).where(years).withColumn("long_stay", F.col("days") > LONG_STAY_DAYS)
+    return distinct_lines(lines, [*_CATEGORIES, "long_stay"], "long_stay IS NOT NULL")
 
 
 def train_long_stay_model(raw: DataFrame, path: str, before_year: int = FIRST_SCORED_YEAR) -> None:

@@ -19,10 +19,21 @@ REJECTED_FOLDER = "_rejected"
 LANDED_DISCHARGE = Table(DISCHARGE.name, {"file_id": "bigint", **DISCHARGE.columns}, DISCHARGE.partition_by)
 
 
-def build_discharge(spark: SparkSession, source: str, target: str, **csv_options: object) -> DataFrame:
-    """Load the discharge export into the fact table, partitioned by severity. Nothing is shuffled."""
-    raw = rename_headers(scan_csv(spark, source, **csv_options))
-    return DISCHARGE.replace(to_discharges(raw), target)
+def _compacted(facts: DataFrame) -> DataFrame:
+    """Gather the rows into few, evenly sized files. Unlike a repartition, this splits a large severity."""
+    return facts.hint("rebalance", *DISCHARGE.partition_by)
+
+
+def build_discharge(
+    spark: SparkSession, source: str, target: str, compact: bool = False, **csv_options: object
+) -> DataFrame:
+    """Load the discharge export into the fact table, partitioned by severity.
+
+    Nothing is shuffled, and each input split writes one file per severity. ``compact`` trades a
+    shuffle for fewer and larger files.
+    """
+    facts = to_discharges(rename_headers(scan_csv(spark, source, **csv_options)))
+    return DISCHARGE.replace(_compacted(facts) if compact else facts, target)
 
 
 def build_facility(spark: SparkSession, source: str, target: str, **csv_options: object) -> DataFrame:
@@ -48,7 +59,7 @@ def build_mdc_codes(spark: SparkSession, source: str, target: str, **csv_options
 def load_discharge_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the fact table from many landed files with differing layouts, noting each row's ``file_id``.
 
-    The rows are rebalanced so that many small inputs do not become even more small outputs.
+    The rows are compacted so that many small inputs do not become even more small outputs.
     """
     facts = to_discharges(scan_landed_csv(spark, source, DISCHARGE_HEADERS), keep=["file_id"])
-    return LANDED_DISCHARGE.replace(facts.hint("rebalance", *DISCHARGE.partition_by), target)
+    return LANDED_DISCHARGE.replace(_compacted(facts), target)
