@@ -52,49 +52,54 @@ def _forked_prefixes(texts: DataFrame) -> DataFrame:
     return ranges.where("candidate_min <> query_max OR candidate_max <> query_min")
 
 
-def _with_forks(texts: DataFrame, forked_prefixes: DataFrame, other_side: str) -> DataFrame:
-    """Add the lengths of the ``heads`` and ``tails`` after which a text of the other side parts from each."""
-    texts = spread(texts, "text_no")
-    forks = (
+def _cuts(texts: DataFrame, forked_prefixes: DataFrame, other_side: str) -> DataFrame:
+    """Where a text's two edits may lie: after a ``head`` and before a ``tail`` that both end at a fork.
+
+    ``ends`` is a hash of the two. Each head also comes without a tail, for edits at that one spot.
+    """
+    fork = "struct(position AS length, prefix)"
+    return (
         _prefixes(texts)
         .join(forked_prefixes, "prefix")
         .where(f"next <> {other_side}_min OR next <> {other_side}_max")
         .groupBy("text_no")
         .agg(
-            F.expr("collect_list(if(backwards = 0, position, NULL)) AS heads"),
-            F.expr("collect_list(if(backwards = 1, position, NULL)) AS tails"),
+            F.expr(f"collect_list({fork}) FILTER (WHERE backwards = 0) AS heads"),
+            F.expr(f"collect_list({fork}) FILTER (WHERE backwards = 1) AS tails"),
+        )
+        .selectExpr("*", "explode(heads) AS head")
+        .selectExpr("*", "explode(array_append(tails, NULL)) AS tail")
+        .selectExpr(
+            "text_no",
+            "head.length AS head_length",
+            "tail.length AS tail_length",
+            "xxhash64(head.prefix, tail.prefix) AS ends",
         )
     )
-    return texts.join(forks, "text_no", "left")
 
 
-def _patterns(texts: DataFrame, owner: str) -> DataFrame:
-    """The patterns that each text fits at its forks, as their number of ``edits`` and a 128-bit hash.
+def _pattern(edits: str, *pieces: str) -> list[str]:
+    forwards, backwards = ", ".join(pieces), ", ".join(reversed(pieces))
+    return [f"{edits} AS edits", f"xxhash64({forwards}) AS hash", f"xxhash64(0, {backwards}) AS second_hash"]
+
+
+def _patterns(texts: DataFrame, cuts: DataFrame, owner: str) -> DataFrame:
+    """The patterns that each text fits, whole and at its cuts, as their ``edits`` and a 128-bit hash.
 
     A gap is the number of characters that a wildcard takes, or null where there is no wildcard.
     """
-    first_edit = (
-        texts.selectExpr("*", "explode(array_append(nvl(heads, array()), NULL)) AS head_length")
-        .selectExpr("*", "explode(nvl2(head_length, array(0, 1), array(NULL))) AS first_gap")
-        .selectExpr("*", "nvl(head_length + first_gap, 0) AS taken")
-        .where("taken <= length(text)")
-        .selectExpr("*", "left(text, head_length) AS head", "substring(text, taken + 1) AS rest")
-    )
-    # Two characters inserted side by side need not end at a fork, so the longest tail is always tried.
-    tail_lengths = "nvl2(last_gap, array_union(tails, array(room)), array(0))"
-    last_edit = (
-        first_edit.selectExpr("*", "explode(nvl2(first_gap, array(NULL, 0, 1), array(NULL))) AS last_gap")
-        .selectExpr("*", "length(rest) - nvl(last_gap, 0) AS room")
-        .selectExpr("*", f"explode({tail_lengths}) AS tail_length")
-        .where("tail_length BETWEEN 0 AND room")
-        .selectExpr("*", "left(rest, room - tail_length) AS middle", "right(rest, tail_length) AS tail")
-    )
-    return last_edit.selectExpr(
-        owner,
-        "nvl2(first_gap, 1, 0) + nvl2(last_gap, 1, 0) AS edits",
-        "xxhash64(head, middle, tail) AS hash",
-        "xxhash64(0, tail, middle, head) AS second_hash",
+    with_wildcards = (
+        cuts.join(texts, "text_no")
+        .selectExpr("*", "explode(array(0, 1)) AS first_gap")
+        .selectExpr("*", "explode(nvl2(tail_length, array(0, 1), array(0, 1, NULL))) AS last_gap")
+        .selectExpr("*", "length(text) - head_length - first_gap - nvl(last_gap, 0) AS room")
+        .selectExpr("*", "nvl(tail_length, room) AS kept")
+        .where("kept BETWEEN 0 AND room")
     )
+    head, tail = "left(text, head_length)", "right(text, kept)"
+    middle = "substring(text, head_length + first_gap + 1, room - kept)"
+    edited = with_wildcards.selectExpr(owner, "ends", *_pattern("nvl2(last_gap, 2, 1)", head, middle, tail))
+    return edited.union(texts.selectExpr(owner, "NULL", *_pattern("0", "text")))
 
 
 def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -110,10 +115,12 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
         .agg(F.min("id").alias("id"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    queries, candidates = texts.where("side = 'query'"), texts.where("side = 'candidate'")
+    queries, candidates = (spread(texts.where(f"side = '{side}'"), "text_no") for side in ("query", "candidate"))
     forked_prefixes = materialize(_forked_prefixes(texts))
-    wanted = materialize(_patterns(_with_forks(queries, forked_prefixes, "candidate"), "text_no"))
-    offered = _patterns(_with_forks(candidates, forked_prefixes, "query"), "id")
+    wanted = materialize(_patterns(queries, _cuts(queries, forked_prefixes, "candidate"), "text_no"))
+    # Hashing a pattern reads the whole text, so a candidate skips the cuts that no query shares.
+    shared_cuts = _cuts(candidates, forked_prefixes, "query").join(wanted, "ends", "left_semi")
+    offered = _patterns(candidates, spread(shared_cuts, "text_no"), "id")
     pattern = ["hash", "second_hash", "edits"]
     return (
         offered.join(wanted, pattern, "left_semi")

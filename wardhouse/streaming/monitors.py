@@ -1,6 +1,8 @@
 """Streams that keep a small report current. Each publishes a new version after every increment.
 
 Their state grows with the number of days, facilities and codes, never with the number of discharges.
+It is split into ``spark.sql.shuffle.partitions`` parts at a job's first start, and every increment
+visits all of them, so set that to about the number of cores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
