@@ -46,7 +46,7 @@ class Lake:
         if self._holds(table):
             return table.under(self.root)
         path = scratch_path(self.spark, table.name)
-        table.replace(self.read(table), path)
+        table.write(self.read(table), path)
         return path
 
     def stored(self, *tables: Table) -> list[DataFrame]:

@@ -49,7 +49,7 @@ def train_cost_model(raw: DataFrame, path: str, before_year: int = FIRST_SCORED_
     model = fit_and_save(cells, regression, f"{path}/regression", _CATEGORIES, _NUMBERS, priors)
 
     level = F.expr(f"sum(label - prediction) / (count(*) + {SHRINKAGE_CASES}) AS level")
-    FACILITY_LEVELS.replace(model.transform(examples).groupBy("facility_id").agg(level), FACILITY_LEVELS.under(path))
+    FACILITY_LEVELS.write(model.transform(examples).groupBy("facility_id").agg(level), FACILITY_LEVELS.under(path))
 
 
 def predict_costs(raw: DataFrame, path: str, from_year: int = FIRST_SCORED_YEAR) -> DataFrame:

@@ -88,6 +88,6 @@ def publish_checked_batches(raw: DataFrame, root: str) -> DataFrame:
     verdicts = BATCH_VERDICTS.replace(verdicts, BATCH_VERDICTS.under(root))
     # Both outputs are split off by the failing batches alone, which are usually few enough to broadcast.
     failing = materialize(verdicts.where("NOT published").select("batch_id"))
-    HELD_BATCHES.replace(raw.join(failing, "batch_id", "left_semi"), HELD_BATCHES.under(root))
+    HELD_BATCHES.write(raw.join(failing, "batch_id", "left_semi"), HELD_BATCHES.under(root))
     published_discharges(root).publish(to_discharges(raw.join(failing, "batch_id", "left_anti")))
     return verdicts

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key over several tasks even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The fact table has a handful of partitions, so a task can write to all of them without sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streaming state grows with the register and is never expired, so it belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -25,7 +25,7 @@ def report_unsound(documents: DataFrame, path: str) -> int:
     """Write the rows whose ``body`` is not sound to ``path``, warn if there are any, and count them."""
     observation = Observation()
     rejected = documents.where(~is_sound(F.col("body"))).observe(observation, F.count("*").alias("rows"))
-    Table("rejected", dict(documents.dtypes)).replace(rejected, path)
+    Table("rejected", dict(documents.dtypes)).write(rejected, path)
     count = observation.get["rows"]
     if count:
         log.warning("Skipped %d JSON document(s) that are not sound; they are listed in %s", count, path)

@@ -38,14 +38,18 @@ class Table:
         rows = spark.read.schema(self.schema).parquet(path)
         return rows.select(*self.columns) if self.partition_by else rows
 
-    def replace(self, rows: DataFrame, path: str, **options: object) -> DataFrame:
-        """Replace the whole table, stale partitions included, and return it as stored.
+    def write(self, rows: DataFrame, path: str, **options: object) -> None:
+        """Write the table, replacing any earlier one whole, stale partitions included.
 
         A path that holds anything but a table is refused, so a mistyped target cannot wipe out raw files.
         """
         if not folders.holds_only(rows.sparkSession, path, _TABLE_ENTRIES):
             raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
         self._writer(rows).options(partitionOverwriteMode="static", **options).parquet(path, mode="overwrite")
+
+    def replace(self, rows: DataFrame, path: str, **options: object) -> DataFrame:
+        """``write`` the table and return it as stored."""
+        self.write(rows, path, **options)
         return self.read(rows.sparkSession, path)
 
     def replace_partitions(self, rows: DataFrame, path: str) -> DataFrame:
