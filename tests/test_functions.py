@@ -1,5 +1,6 @@
 """Column expressions, on literal cases and against plain Python."""
 
+import itertools
 import json
 import math
 import re
@@ -48,6 +49,13 @@ def test_to_double(spark, either_mode):
     assert math.isnan(evaluate(spark, to_double, [" NaN"])[0])
 
 
+def test_numbers_are_read_by_their_grammar_whatever_the_text(spark, either_mode):
+    texts = ["".join(letters) for size in range(5) for letters in itertools.product("019.,+-edx: \t", repeat=size)]
+    integer, number = r" *([+-]?\d+)(\.\d*)? *", r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *"
+    assert_cases(spark, to_int, {text: (found := re.fullmatch(integer, text)) and int(found[1]) for text in texts})
+    assert_cases(spark, to_double, {text: re.fullmatch(number, text) and float(text) for text in texts})
+
+
 def test_zero_pad_never_shortens(spark):
     cases = {"7": "007", "0": "000", "1234": "1234", "-5": "0-5", " ": "00 ", "😀": "00😀", "": None, None: None}
     assert_cases(spark, lambda text: zero_pad(text, 3), cases)

@@ -83,8 +83,9 @@ def test_one_large_group_is_ranked_by_many_tasks(spark, many_partitions):
     assert largest_task_share(placed.where("first_place = id + 1")) < 0.25
 
 
-def test_one_hot_key_is_looked_up_in_time_by_many_tasks(spark, many_partitions):
-    moment = "TIMESTAMP_NTZ '2010-01-01' + make_dt_interval(0, int(id)) AS time"
+@pytest.mark.parametrize("spacing", ["1 HOUR", "10 MILLISECONDS"])
+def test_one_hot_key_is_looked_up_in_time_by_many_tasks(spark, many_partitions, spacing):
+    moment = f"TIMESTAMP_NTZ '2010-01-01' + id * INTERVAL {spacing} AS time"
     events, changes = (spark.range(0, 40_000, step, 2).selectExpr("'hot' AS key", moment) for step in (1, 100))
     assert largest_task_share(as_of_join(events, changes, "key", "time").where("as_of <= time")) < 0.25
 

@@ -5,8 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept "1d", "0x1p3", "inf" and tabs, and they pay for an exception on every
-# malformed value. These patterns decide what counts as a number before any cast is tried.
+# What counts as a number. Spark's casts alone would also accept "1d", "0x1p3", "inf" and tabs, and
+# they pay for an exception on every malformed value.
 DIGITS = r"\A *[+-]?[0-9]++ *\z"
 DIGITS_WITH_FRACTION = r"\A *[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
 NUMBER = r"\A *(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|[+-]?Infinity|NaN) *\z"
@@ -20,10 +20,12 @@ def blank_to_null(text: Column) -> Column:
 def _is_plain(text: Column, unwanted: str) -> Column:
     """A cheap test that spares most values the pattern match, which costs more than the cast itself.
 
-    Text that starts with 1 to 9 and ends with a digit has none of the forms that only Spark accepts.
+    Text that starts with 1 to 9 and ends with a digit has none of the forms that only Spark accepts,
+    so the cast can decide alone. ``unwanted`` is a common character on which that cast would fail.
     """
+    starts_with_digit = text.between("1", chr(ord("9") + 1))
     ends_with_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
-    return text.between("1", ":") & ends_with_digit & ~text.contains(unwanted)
+    return starts_with_digit & ends_with_digit & ~text.contains(unwanted)
 
 
 def to_int(text: Column) -> Column:

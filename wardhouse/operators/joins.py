@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.ordered import running_totals, time_bucket
+from wardhouse.operators.ordered import running_totals, with_periods
 
 
 class Dimension(NamedTuple):
@@ -61,7 +61,7 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str) -> Da
     timeline = events.unionByName(instants.withColumn("_change", F.col(time)), allowMissingColumns=True)
     is_event = F.col("_change").isNull()
     return (
-        running_totals(timeline, [key], [time, is_event], time_bucket(F.col(time)), ["_change"], F.max)
+        running_totals(with_periods(timeline, time), [key], [time, is_event], F.col("period"), ["_change"], F.max)
         .where(is_event)
         .select(*events.columns, F.col("_change_before").alias("as_of"))
     )

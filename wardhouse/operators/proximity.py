@@ -16,6 +16,7 @@ from wardhouse.functions import geo
 from wardhouse.sources.scratch import materialize, materialize_measured
 
 MAX_DIRECT_COMPARISONS = 1024
+# A power of two, so that rounding cannot put a point in a part of another cube than its own.
 SUBDIVISIONS = 4
 
 

@@ -7,7 +7,7 @@ late and repeated deliveries do no harm.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.operators.ordered import running_totals, time_bucket
+from wardhouse.operators.ordered import running_totals, with_periods
 from wardhouse.operators.ranking import drop_copies, first_per_group
 from wardhouse.plans.schemas import MEDICAL_FACILITY
 from wardhouse.sources.published import PublishedTable
@@ -70,7 +70,7 @@ def facility_history(changes: DataFrame, target: str) -> DataFrame:
     instants = changes.groupBy("id", "changed_at").agg(F.max("change_id").alias("change_id"))
     # Scanned backwards in time, the earliest instant seen so far is the facility's next change.
     endings = running_totals(
-        instants, ["id"], [F.desc("changed_at")], -time_bucket(F.col("changed_at")), ["changed_at"], F.min
+        with_periods(instants, "changed_at"), ["id"], [F.desc("changed_at")], -F.col("period"), ["changed_at"], F.min
     ).selectExpr("change_id", "true AS last_of_instant", "changed_at_before AS next_instant")
     versions = (
         distinct.where("NOT deleted")
