@@ -87,7 +87,8 @@ def test_sort_and_rank_orders_everything_and_splits_frequent_numbers(spark, many
     numbers += [1e19, 1e300, -1e19, *[2e19] * 300]
     rng.shuffle(numbers)
     rows = spark.createDataFrame(list(enumerate(numbers)), "line int, number double")
-    ranked = sort_and_rank(rows, F.col("number"), "rank").withColumn("task", F.spark_partition_id()).collect()
+    ranked = sort_and_rank(rows, F.col("number"), "rank", rows_per_task=1)
+    ranked = ranked.withColumn("task", F.spark_partition_id()).collect()
 
     known = sorted(number for number in numbers if number is not None)
     expected = [(number, bisect_left(known, number) + 1) for number in known] + [(None, None)] * 1500

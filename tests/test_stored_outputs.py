@@ -107,7 +107,7 @@ def test_repartitioned_files_are_neither_too_large_nor_too_many(spark, tmp_path,
 
 
 def test_ranked_files_are_in_rank_order_by_name(spark, tmp_path, odd_lake, many_partitions):
-    stored = rank_discharges_by_charges(Lake(spark, odd_lake).lines, str(tmp_path / "ranked"))
+    stored = rank_discharges_by_charges(Lake(spark, odd_lake).lines, str(tmp_path / "ranked"), rows_per_task=1)
     files = sorted((tmp_path / "ranked").glob("*.parquet"))
     ranks = [rank or math.inf for file in files for rank in pq.read_table(file)["charge_rank"].to_pylist()]
     assert len(files) > 1 and ranks == sorted(ranks)

@@ -29,9 +29,8 @@ SECOND = [
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, configure):
+def deliver(spark, tmp_path):
     """Land a file and run a job until it has caught up; returns the job's target."""
-    configure({"spark.sql.shuffle.partitions": "2"})
     landing, checkpoint, target = tmp_path / "landing", tmp_path / "checkpoint", str(tmp_path / "table")
 
     def run(job, rows, table=schemas.RAW_DISCHARGES):
@@ -39,7 +38,8 @@ def deliver(spark, tmp_path, configure):
         for record in checkpoint.glob("commits/*0*"):
             record.unlink()
         write_rows(table, rows, landing / f"{len(list(landing.glob('*')))}.parquet")
-        job(spark, Feed(str(landing), str(checkpoint), files_per_increment=1), target).awaitTermination()
+        feed = Feed(str(landing), str(checkpoint), files_per_increment=1, state_partitions=2)
+        job(spark, feed, target).awaitTermination()
         return target
 
     return run
@@ -94,3 +94,24 @@ def test_the_prevalent_drg_changes_hands_on_a_tie(spark, deliver):
     assert_same_rows(leaders.read(spark).collect(), [("1", "009", 2, 2, RECENT), ("2", "007", 1, 1, RECENT)])
     deliver(monitors.stream_prevalent_drg, SECOND)
     assert_same_rows(leaders.read(spark).collect(), [("1", "007", 3, 6, RECENT), ("2", "007", 1, 1, RECENT)])
+
+
+def test_a_polling_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "table")
+    write_rows(schemas.RAW_DISCHARGES, FIRST, landing / "0.parquet")
+    feed = Feed(str(landing), str(tmp_path / "checkpoint"), interval="100 milliseconds", state_partitions=3)
+    query = monitors.stream_daily_checks(spark, feed, target)
+    try:
+        query.processAllAvailable()
+        write_rows(schemas.RAW_DISCHARGES, SECOND, tmp_path / "1.parquet")
+        (tmp_path / "1.parquet").rename(landing / "1.parquet")
+        # A poll that began before the file landed can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    days = PublishedTable(monitors.DAILY_CHECKS, target).read(spark).collect()
+    assert sum(day.row_count for day in days) == len(FIRST + SECOND)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -1,7 +1,11 @@
 """Steps that change where Spark does work, and never the result."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def compute_once(rows: DataFrame) -> DataFrame:
     """Have later steps reuse columns that are costly to compute, such as numbers parsed from text.
@@ -20,12 +24,17 @@ def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of these rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_for(rows: DataFrame, tasks: float) -> int:
+    """As many partitions as there is work for, but at least one and at most those of a shuffle."""
+    return max(1, math.ceil(min(tasks, shuffle_partitions(rows))))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: str, tasks: float = math.inf) -> DataFrame:
+    """Deal rows out by key ahead of much work on each; ``tasks`` is how many that work can keep busy.
 
     Spark sizes tasks by their input, so it would leave few rows to few tasks whatever work follows.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(partitions_for(rows, tasks), *keys)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.execution import spread
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK = 64
+CHARACTERS_PER_TASK = 10_000
 
 
 def _prefixes(texts: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _forked_prefixes(texts: DataFrame) -> DataFrame:
         for side in ("candidate", "query")
         for bound in ("min", "max")
     ]
-    ranges = _prefixes(spread(texts, "text_no")).groupBy("prefix").agg(*extremes)
+    ranges = _prefixes(texts).groupBy("prefix").agg(*extremes)
     return ranges.where("candidate_min <> query_max OR candidate_max <> query_min")
 
 
@@ -108,19 +109,21 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
     Candidates have ``id`` and ``text``. An edit inserts, deletes or replaces one code point. Ties
     go to the lowest id, and texts with no candidate within two edits are left out.
     """
-    texts = materialize(
+    texts = (
         queries.selectExpr("text", "'query' AS side")
         .unionByName(candidates.selectExpr("text", "'candidate' AS side", "id"), allowMissingColumns=True)
         .groupBy("text", "side")
         .agg(F.min("id").alias("id"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    queries, candidates = (spread(texts.where(f"side = '{side}'"), "text_no") for side in ("query", "candidate"))
+    texts, tasks = materialize_measured(texts, F.expr(f"nvl(sum(length(text)), 0) / {CHARACTERS_PER_TASK}"))
+    texts = spread(texts, "text_no", tasks=tasks)
+    queries, candidates = texts.where("side = 'query'"), texts.where("side = 'candidate'")
     forked_prefixes = materialize(_forked_prefixes(texts))
     wanted = materialize(_patterns(queries, _cuts(queries, forked_prefixes, "candidate"), "text_no"))
     # Hashing a pattern reads the whole text, so a candidate skips the cuts that no query shares.
     shared_cuts = _cuts(candidates, forked_prefixes, "query").join(wanted, "ends", "left_semi")
-    offered = _patterns(candidates, spread(shared_cuts, "text_no"), "id")
+    offered = _patterns(candidates, spread(shared_cuts, "text_no", tasks=tasks), "id")
     pattern = ["hash", "second_hash", "edits"]
     return (
         offered.join(wanted, pattern, "left_semi")

@@ -5,11 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.execution import shuffle_partitions
+from wardhouse.operators.execution import partitions_for, shuffle_partitions
 from wardhouse.operators.quantiles import histogram, with_places
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize_measured
 
 SHARDS_PER_PARTITION = 4
+ROWS_PER_TASK = 50_000
 
 # A window partitioned by a double would shuffle the sorted rows again, so they are partitioned by
 # the number as a long. Numbers beyond its range share the nearest end, and are never sharded.
@@ -18,22 +19,25 @@ _AS_LONG = f"if({_MISSING}, {2**63 - 1}, bigint(greatest(-9e18, least(_number, 9
 _CAN_SHARD = f"{_MISSING} OR abs(_number) < 9e18"
 
 
-def sort_and_rank(rows: DataFrame, number: Column, rank: str) -> DataFrame:
+def sort_and_rank(rows: DataFrame, number: Column, rank: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Order all rows by an ascending whole number and add their ``rank``. Nulls come last and have none.
 
     Equal numbers share a rank and the following ranks are skipped. The ranks come from a
     histogram and travel through the same sort as the rows, so no join is needed to attach them.
     A number too frequent for one partition is cut into shards, each with its own copy of the rank.
+    A small table gets only as many partitions as it can fill with ``rows_per_task``.
     """
     numbered = rows.withColumn("_number", F.coalesce(number, F.lit(math.inf)))
     shards = f"ceil(frequency / group_size * {SHARDS_PER_PARTITION * shuffle_partitions(rows)})"
-    ranks = materialize(
-        with_places(histogram(numbered, [], "_number"), [], "_number").selectExpr(
-            "_number", f"if({_MISSING}, NULL, first_place) AS _rank", f"if({_CAN_SHARD}, {shards}, 1) AS _shards"
-        )
+    ranks = with_places(histogram(numbered, [], "_number"), [], "_number").selectExpr(
+        "_number",
+        f"if({_MISSING}, NULL, first_place) AS _rank",
+        f"if({_CAN_SHARD}, {shards}, 1) AS _shards",
+        "group_size AS _count",
     )
+    ranks, tasks = materialize_measured(ranks, F.expr(f"nvl(max(_count), 0) / {rows_per_task}"))
     # Fewer than SHARDS_PER_PARTITION numbers per partition can be frequent enough for a second shard.
-    frequent = F.broadcast(ranks.where("_shards > 1").drop("_rank"))
+    frequent = F.broadcast(ranks.where("_shards > 1").select("_number", "_shards"))
     sharded = (
         numbered.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
         .join(frequent, "_number", "left")
@@ -43,7 +47,7 @@ def sort_and_rank(rows: DataFrame, number: Column, rank: str) -> DataFrame:
     return (
         sharded.unionByName(copies, allowMissingColumns=True)
         .withColumn("_key", F.expr(_AS_LONG))
-        .repartitionByRange("_key", "_shard")
+        .repartitionByRange(partitions_for(rows, tasks), "_key", "_shard")
         .withColumn(rank, F.max("_rank").over(Window.partitionBy("_key", "_shard").orderBy("_number")))
         .where("_shards IS NULL")
         .sortWithinPartitions("_key", "_shard", "_number")

@@ -26,7 +26,10 @@ def _bitmaps(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _with_span(bitmaps: DataFrame) -> tuple[DataFrame, Column]:
-    """The bitmaps as written, and a filter on their range of batches that lets a scan skip row groups."""
+    """The bitmaps as written, and a filter on their range of batches that lets a scan skip row groups.
+
+    If there are no bitmaps, the filter passes no row and Spark drops the scan altogether.
+    """
     bitmaps, span = materialize_measured(bitmaps, F.expr("array(min(batch_id), max(batch_id))"))
     return bitmaps, F.col("batch_id").between(*span)
 

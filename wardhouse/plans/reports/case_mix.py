@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.execution import where_computed
+from wardhouse.operators.execution import spread, where_computed
 from wardhouse.plans.reports.amounts import count_and_cents, positive_amounts
 from wardhouse.plans.schemas import SEVERITY
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, materialize_measured
+
+CELLS_PER_TASK = 25_000
 
 
 def case_mix_index(facts: DataFrame) -> DataFrame:
@@ -84,8 +86,9 @@ def drg_relative_weights(facts: DataFrame, iterations: int = 10) -> DataFrame:
         raise ValueError("iterations must be positive")
     charges = positive_amounts(facts, "total_charges", "facility_id", "apr_drg_code")
     cells = charges.groupBy("facility_id", "apr_drg_code").agg(*count_and_cents())
+    cells, count = materialize_measured(cells, F.count("*"))
     # Held in order of facility, the cells need no further shuffle or sort while the weights are broadcast.
-    cells = cells.repartition("facility_id").sortWithinPartitions("facility_id").persist()
+    cells = spread(cells, "facility_id", tasks=count / CELLS_PER_TASK).sortWithinPartitions("facility_id").persist()
     try:
         weighted = cells.selectExpr("*", "1D AS relative_weight")
         for _ in range(iterations):

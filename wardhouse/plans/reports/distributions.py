@@ -15,7 +15,7 @@ from wardhouse.operators.quantiles import (
     value_at,
     with_places,
 )
-from wardhouse.operators.sorting import sort_and_rank
+from wardhouse.operators.sorting import ROWS_PER_TASK, sort_and_rank
 from wardhouse.plans.reports.amounts import finite_amounts, positive_amounts
 from wardhouse.plans.schemas import LINE_KEY, SEVERITY
 from wardhouse.sources.scratch import materialize
@@ -106,10 +106,11 @@ def cost_concentration(facts: DataFrame) -> DataFrame:
     return with_places(costs, year, "cents", descending=True).groupBy(*year).agg(*map(F.expr, figures))
 
 
-def rank_discharges_by_charges(lines: DataFrame, target: str) -> DataFrame:
+def rank_discharges_by_charges(lines: DataFrame, target: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rank all lines by descending charges and write files whose names are in rank order.
 
     Equal charges share a rank. Lines without finite charges have none and come last.
     """
     shown = lines.select(*[name for name in RANKED_DISCHARGE.columns if name != "charge_rank"])
-    return RANKED_DISCHARGE.replace(sort_and_rank(shown, -cents("total_charges"), "charge_rank"), target)
+    ranked = sort_and_rank(shown, -cents("total_charges"), "charge_rank", rows_per_task)
+    return RANKED_DISCHARGE.replace(ranked, target)

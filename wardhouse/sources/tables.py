@@ -41,7 +41,8 @@ class Table:
     def write(self, rows: DataFrame, path: str, **options: object) -> None:
         """Write the table, replacing any earlier one whole, stale partitions included.
 
-        A path that holds anything but a table is refused, so a mistyped target cannot wipe out raw files.
+        A path that holds anything but a table is refused, so a mistyped target cannot wipe out
+        a whole lake or a folder of CSV files.
         """
         if not folders.holds_only(rows.sparkSession, path, _TABLE_ENTRIES):
             raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardhouse.operators.execution import SHUFFLE_PARTITIONS
 from wardhouse.sources.tables import Table
 
 
@@ -14,19 +15,30 @@ class Feed:
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps polling. Without one it works
     through the files that are there and ends, which suits a scheduled run.
+
+    ``state_partitions`` overrides the session's shuffle partitions for the job. Every increment
+    visits all partitions of the state, and their number is fixed at the first start, so about one
+    per core is a good choice.
     """
 
     folder: str
     checkpoint: str
     files_per_increment: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The landing rows as a stream with the table's declared schema."""
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_increment)
         return reader.parquet(self.folder)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a job, or resume it where its checkpoint says that it stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        # A stream copies the session's settings as it starts.
+        usual_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual_partitions)

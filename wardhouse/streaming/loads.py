@@ -17,7 +17,7 @@ def stream_discharge_load(spark: SparkSession, feed: Feed, target: str) -> Strea
     """Append every landing row to the ``DISCHARGE_LINES`` table at ``target``, exactly once."""
     lines = to_discharges(feed.read(spark, RAW_DISCHARGES), keep=list(LINE_KEY))
     writer = lines.writeStream.format("parquet").partitionBy(*DISCHARGE_LINES.partition_by)
-    return feed.start(writer.option("path", target))
+    return feed.start(spark, writer.option("path", target))
 
 
 def stream_drop_resent(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
@@ -30,7 +30,7 @@ def stream_drop_resent(spark: SparkSession, feed: Feed, target: str) -> Streamin
     def pass_on(increment: DataFrame, _: int) -> None:
         append_new_lines(increment, DISCHARGE_LINES, target)
 
-    return feed.start(feed.read(spark, RAW_DISCHARGES).writeStream.foreachBatch(pass_on))
+    return feed.start(spark, feed.read(spark, RAW_DISCHARGES).writeStream.foreachBatch(pass_on))
 
 
 def batch_receipts(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def stream_facility_changes(spark: SparkSession, feed: Feed, target: str) -> Str
     """Maintain facility records from changes alone; read them with ``current_facilities(spark, target)``."""
     table = PublishedTable(MAINTAINED_FACILITY, target)
 
-    def apply(changes: DataFrame, _: int) -> None:
-        table.publish(latest_changes(table.together_with(changes)))
+    def apply(increment: DataFrame, _: int) -> None:
+        table.publish(latest_changes(table.together_with(increment)))
 
-    return feed.start(to_facility_changes(feed.read(spark, FACILITY_CHANGES)).writeStream.foreachBatch(apply))
+    changes = to_facility_changes(feed.read(spark, FACILITY_CHANGES))
+    return feed.start(spark, changes.writeStream.foreachBatch(apply))

@@ -1,8 +1,6 @@
 """Streams that keep a small report current. Each publishes a new version after every increment.
 
 Their state grows with the number of days, facilities and codes, never with the number of discharges.
-It is split into ``spark.sql.shuffle.partitions`` parts at a job's first start, and every increment
-visits all of them, so set that to about the number of cores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +65,7 @@ def stream_daily_checks(spark: SparkSession, feed: Feed, target: str) -> Streami
     def publish(days: DataFrame, _: int) -> None:
         PublishedTable(DAILY_CHECKS, target).publish(days.hint("rebalance"))
 
-    return feed.start(report.writeStream.outputMode("complete").foreachBatch(publish))
+    return feed.start(spark, report.writeStream.outputMode("complete").foreachBatch(publish))
 
 
 def stream_zip_code_costs(spark: SparkSession, feed: Feed, target: str, facilities: DataFrame) -> StreamingQuery:
@@ -84,7 +82,8 @@ def stream_zip_code_costs(spark: SparkSession, feed: Feed, target: str, faciliti
         finally:
             costs.unpersist()
 
-    return feed.start(facility_costs(_facts(spark, feed)).writeStream.outputMode("complete").foreachBatch(publish))
+    totals = facility_costs(_facts(spark, feed))
+    return feed.start(spark, totals.writeStream.outputMode("complete").foreachBatch(publish))
 
 
 def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
@@ -115,4 +114,4 @@ def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> Stream
             )
         )
 
-    return feed.start(counts.writeStream.outputMode("update").foreachBatch(merge))
+    return feed.start(spark, counts.writeStream.outputMode("update").foreachBatch(merge))
