@@ -28,8 +28,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def partitions_for(rows: DataFrame, tasks: float) -> int:
-    """As many partitions as there is work for, but at least one and at most those of a shuffle."""
-    return max(1, math.ceil(min(tasks, shuffle_partitions(rows))))
+    """As many partitions as there is work for, up to those of a shuffle.
+
+    There are at least two, because Spark plans a single partition differently and small inputs
+    should exercise the same plan as large ones.
+    """
+    return max(2, math.ceil(min(tasks, shuffle_partitions(rows))))
 
 
 def spread(rows: DataFrame, *keys: str, tasks: float = math.inf) -> DataFrame:
