@@ -1,6 +1,7 @@
 """The few file-system calls that the DataFrame API lacks. No data passes through them."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +38,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def create_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file with the given content, failing if it exists."""
     file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, uniquely named folder under ``parent`` that goes away when the application ends.
+
+    The returned path has a scheme, so that libraries other than Hadoop find the same folder.
+    """
+    file_system, location = _resolve(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return file_system.makeQualified(location).toString()
