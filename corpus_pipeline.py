@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, with digests of the ids and of the text that they decode to."""
-    return encode_and_decode(docs)
+    return encode_and_decode(docs, with_ids=True)
 
 
 STAGES = [

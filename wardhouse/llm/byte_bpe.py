@@ -8,6 +8,7 @@ a piece longer than the overlap, the stretch is scanned again from the last cut
 """
 
 import base64
+import hashlib
 from functools import lru_cache
 from itertools import accumulate, takewhile
 
@@ -116,16 +117,16 @@ def encode(
     def encode_chunks(*arrays: pa.Array) -> pa.Array:
         return _codec(ranks.value).encode_chunks(*(array.to_pylist() for array in arrays))
 
+    def encode_only_chunks(texts: pa.Array) -> pa.Array:
+        return encode_chunks(texts, pa.repeat(0, len(texts)), pa.repeat(True, len(texts))).field("token_ids")
+
     def stitch(texts: pa.Array) -> list:
         return [_codec(ranks.value).stitch(chunks.values, overlap_chars) for chunks in texts]
 
-    def encoded(chunk: str, lead_chars: Column, is_last: Column) -> Column:
-        return batched(encode_chunks, _ENCODED_CHUNK, F.col(chunk), lead_chars, is_last, slice_bytes=LOOKUP_BYTES)
-
     texts = docs.select("doc_id", whole_text().alias("text"))
     is_one_chunk = F.length("text") <= chunk_chars + overlap_chars
     seamless = texts.where(is_one_chunk).select(
-        "doc_id", encoded("text", F.lit(0), F.lit(True))["token_ids"].alias("token_ids")
+        "doc_id", batched(encode_only_chunks, _IDS, texts.text, slice_bytes=LOOKUP_BYTES).alias("token_ids")
     )
     # Grouping deals the chunks out over the tasks, and has a repeated row encoded once.
     chunks = (
@@ -135,9 +136,9 @@ def encode(
         .groupBy("doc_id", "digest", "n_chunks", "number", "chunk")
         .agg(F.count("*").alias("copies"))
     )
-    chunk_ids = encoded("chunk", F.expr(f"if(number = 0, 0, {overlap_chars})"), F.expr("number = n_chunks - 1"))
+    placed_chunk = F.col("chunk"), F.expr(f"if(number = 0, 0, {overlap_chars})"), F.expr("number = n_chunks - 1")
     stitched = (
-        chunks.withColumn("encoded", chunk_ids)
+        chunks.withColumn("encoded", batched(encode_chunks, _ENCODED_CHUNK, *placed_chunk, slice_bytes=LOOKUP_BYTES))
         .groupBy("doc_id", "digest", "copies")
         .agg(F.expr("sort_array(collect_list(struct(number, encoded))).encoded AS chunks"))
         .selectExpr("doc_id", "chunks", "explode(sequence(1, copies))")
@@ -154,3 +155,27 @@ def decode(token_ids: Column, rank_path: str) -> Column:
     """
     ranks = broadcast_vocabulary(rank_path)
     return batched(lambda ids: _codec(ranks.value).decode(ids), pa.binary(), token_ids)
+
+
+def round_trip(token_ids: Column, rank_path: str, with_ids: bool = False) -> Column:
+    """A struct by which stored ids can be verified, optionally with the ``token_ids`` themselves.
+
+    It has ``n_tokens``, ``ids_sha256`` over the ids as little-endian 32-bit integers, and
+    ``decoded_sha256`` over what they ``decode`` to. If it is the only use of the output of
+    ``encode``, Spark runs both in one Python worker.
+    """
+    ranks = broadcast_vocabulary(rank_path)
+    fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    result = pa.struct(fields | {"token_ids": _IDS} if with_ids else fields)
+
+    def digests(lists: pa.ListArray) -> pa.StructArray:
+        arrays = np.split(lists.flatten().to_numpy().astype("<u4"), bounds_of(lists.value_lengths().fill_null(0))[1:-1])
+        columns = {
+            "n_tokens": list(map(len, arrays)),
+            "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in arrays],
+            "decoded_sha256": [hashlib.sha256(raw).hexdigest() for raw in _codec(ranks.value).decode(lists).tolist()],
+            "token_ids": lists,
+        }
+        return pa.StructArray.from_arrays([columns[name] for name in result.names], fields=list(result))
+
+    return batched(digests, result, token_ids)

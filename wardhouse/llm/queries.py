@@ -1,13 +1,9 @@
 """Each operator applied to a whole table of a corpus folder, with its large outputs reduced to digests."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm import byte_bpe
-from wardhouse.llm.batches import batched
 from wardhouse.llm.chat import format_chats
 from wardhouse.llm.decontamination import find_contamination
 from wardhouse.llm.html_extraction import extract_main_text
@@ -31,26 +27,16 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
 
 
-def _ids_sha256(lists: pa.ListArray) -> list[str]:
-    values, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return [hashlib.sha256(values[first:end].astype("<u4")).hexdigest() for first, end in zip(bounds, bounds[1:])]
-
-
-def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's byte-level ``token_ids``, their number, and the SHA-256 of them and of what they decode to."""
-    ranks, ids = vocabulary_path(BYTE_RANKS), F.col("token_ids")
-    return byte_bpe.encode(docs, ranks).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        batched(_ids_sha256, pa.string(), ids).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
-        ids,
-    )
+def encode_and_decode(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """The number of each document's byte-level ids, and the SHA-256 of them and of what they decode to."""
+    ranks = vocabulary_path(BYTE_RANKS)
+    checked = byte_bpe.round_trip(F.col("token_ids"), ranks, with_ids).alias("checked")
+    return byte_bpe.encode(docs, ranks).select("doc_id", checked).selectExpr("doc_id", "inline(array(checked))")
 
 
 def byte_bpe_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    return encode_and_decode(read_table(spark, corpus_dir, "documents")).drop("token_ids")
+    return encode_and_decode(read_table(spark, corpus_dir, "documents"), with_ids=False)
 
 
 def maximal_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
