@@ -7,7 +7,7 @@ from wardhouse.functions.geo import is_located
 from wardhouse.operators.graph import connected_components
 from wardhouse.operators.nearest import nearest_other
 from wardhouse.operators.proximity import proximity_links
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, materialize_result
 
 HOSPITAL = "Hospital"
 CAMPUS_RADIUS_KM = 0.25
@@ -27,7 +27,9 @@ def nearest_hospital(facilities: DataFrame) -> DataFrame:
 def facility_campuses(facilities: DataFrame, radius_km: float = CAMPUS_RADIUS_KM) -> DataFrame:
     """Group the facilities that are connected by steps of at most ``radius_km``, under their smallest id."""
     located = _located(facilities)
-    members = connected_components(proximity_links(located, radius_km)).toDF("id", "campus_id")
+    members = materialize_result(
+        facilities.sparkSession, lambda: connected_components(proximity_links(located, radius_km))
+    ).toDF("id", "campus_id")
     sizes = materialize(members.groupBy("campus_id").count())
     return (
         located.select("id")

@@ -1,7 +1,9 @@
 """The few file-system calls that the DataFrame API lacks. No data passes through them."""
 
+import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,19 +19,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The base names of the files that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
 
 
-def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
-    """Whether the path is unused, or is a folder whose entries all have names that match a glob pattern."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.isDirectory(location):
-        return not file_system.exists(location)
-    matching = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return len(matching) == len(file_system.listStatus(location))
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The base names of the entries under a folder that match a glob pattern."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries under a folder match a glob pattern."""
+    return len(_matches(spark, folder, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -54,3 +63,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new, uniquely named folder under ``parent``, and remove it when the block ends."""
+    path = create_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

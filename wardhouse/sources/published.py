@@ -7,6 +7,8 @@ version readable. A version stays intact until the second publication after it b
 be one writer at a time.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,26 @@ _SLOTS = ("blue", "green")
 _MARKER = "_version_"
 
 
+def _version(spark: SparkSession, path: str) -> int:
+    markers = folders.matching_names(spark, path, f"*/{_MARKER}*")
+    return max((int(name.removeprefix(_MARKER)) for name in markers), default=0)
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the newest complete version of whatever is published under ``path``, if there is one."""
+    version = _version(spark, path)
+    return f"{path}/{_SLOTS[version % 2]}" if version else None
+
+
+@contextmanager
+def next_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the folder for the next version, and make it the current one if the block ends without an error."""
+    version = _version(spark, path) + 1
+    folder = f"{path}/{_SLOTS[version % 2]}"
+    yield folder
+    folders.create_marker(spark, f"{folder}/{_MARKER}{version}")
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     """A table under ``path`` that is replaced atomically."""
@@ -27,19 +49,14 @@ class PublishedTable:
 
     def version(self, spark: SparkSession) -> int:
         """How many versions have been published."""
-        markers = folders.matching_names(spark, f"{self.path}/*/{_MARKER}*")
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=0)
-
-    def folder(self, version: int) -> str:
-        """The Parquet folder to which a version is written."""
-        return f"{self.path}/{_SLOTS[version % 2]}"
+        return _version(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest complete version."""
-        version = self.version(spark)
-        if not version:
+        folder = current_folder(spark, self.path)
+        if not folder:
             raise FileNotFoundError(f"Nothing has been published under {self.path}")
-        return self.table.read(spark, self.folder(version))
+        return self.table.read(spark, folder)
 
     def together_with(self, rows: DataFrame) -> DataFrame:
         """The given rows plus those of the newest version, if there is one: the input of a merge."""
@@ -49,8 +66,5 @@ class PublishedTable:
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next version and return it. They may derive from the current one."""
-        spark = rows.sparkSession
-        version = self.version(spark) + 1
-        stored = self.table.replace(rows, self.folder(version))
-        folders.create_marker(spark, f"{self.folder(version)}/{_MARKER}{version}")
-        return stored
+        with next_version(rows.sparkSession, self.path) as folder:
+            return self.table.replace(rows, folder)

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The subfolder that this process has made in each shared folder. Nothing outside it is ever removed.
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,12 +28,35 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. What is written there lasts as long as the application."""
+def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = folders.create_temporary_folder(spark, shared, "wardhouse")
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return _own_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage, with its scheme.
+
+    What is written there lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, free the scratch space that this thread took within it."""
+    with folders.temporary_folder(spark, _own_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,10 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     exactly when it is below the broadcast threshold, without first shuffling the other side.
     Above the threshold both sides are plain shuffles, whose hot keys adaptive execution can split.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for a computation of many steps, whose own scratch tables are freed at once."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return _written(compute(), path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:

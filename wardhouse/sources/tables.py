@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wardhouse.sources import folders
 
-# Data files, partition folders, and the markers and checksums that readers skip.
-_TABLE_ENTRIES = "{part-*.parquet,*=*,_*,.*}"
+_SUCCESS_MARKER = "_SUCCESS"
+_STREAM_LOG = "_spark_metadata"
+
+
+class UnfinishedTableError(RuntimeError):
+    """A table is being written, or its writer failed."""
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, a folder whose write was committed, or the output of a stream."""
+    markers = (f"{path}/{name}" for name in (_SUCCESS_MARKER, _STREAM_LOG))
+    return folders.is_file(spark, path) or any(folders.exists(spark, marker) for marker in markers)
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,13 +48,17 @@ class Table:
         rows = spark.read.schema(self.schema).parquet(path)
         return rows.select(*self.columns) if self.partition_by else rows
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table's columns without rows."""
+        return spark.createDataFrame([], self.schema).limit(0)
+
     def write(self, rows: DataFrame, path: str, **options: object) -> None:
         """Write the table, replacing any earlier one whole, stale partitions included.
 
-        A path that holds anything but a table is refused, so a mistyped target cannot wipe out
-        a whole lake or a folder of CSV files.
+        A path that holds anything but Parquet files under this table's partition folders is
+        refused, so a mistyped target cannot wipe out a whole lake or a folder of CSV files.
         """
-        if not folders.holds_only(rows.sparkSession, path, _TABLE_ENTRIES):
+        if not self._may_replace(rows.sparkSession, path):
             raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
         self._writer(rows).options(partitionOverwriteMode="static", **options).parquet(path, mode="overwrite")
 
@@ -56,6 +70,9 @@ class Table:
     def replace_partitions(self, rows: DataFrame, path: str) -> DataFrame:
         """Replace the partitions that occur in ``rows``, leave the others alone, and return the table."""
         self._writer(rows).options(partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
+        # Spark leaves no marker after this kind of overwrite.
+        if not is_finished(rows.sparkSession, path):
+            folders.create_marker(rows.sparkSession, f"{path}/{_SUCCESS_MARKER}")
         return self.read(rows.sparkSession, path)
 
     def append(self, rows: DataFrame, path: str) -> None:
@@ -70,4 +87,15 @@ class Table:
         writer.parquet(path, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.columns).write.partitionBy(*self.partition_by)
+        writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+    def _may_replace(self, spark: SparkSession, path: str) -> bool:
+        """Whether every level holds only what this table puts there, besides the markers that readers skip."""
+        parents = ""
+        for expected in [*(f"{column}=*" for column in self.partition_by), "part-*.parquet"]:
+            visible, own = (folders.count_matching(spark, path, parents + names) for names in ("[^_.]*", expected))
+            if visible != own:
+                return False
+            parents += f"{expected}/"
+        return not folders.is_file(spark, path)
