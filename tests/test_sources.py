@@ -1,15 +1,18 @@
 """Readers and writers, by round trips through real files. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from wardhouse.sources import landing, scratch
-from wardhouse.sources.csv_files import scan_csv, scan_mixed_csv
+from wardhouse.sources import folders, landing, scratch
+from wardhouse.sources.bucketed import BucketedTable
+from wardhouse.sources.csv_files import first_lines, scan_csv, scan_mixed_csv
 from wardhouse.sources.json_files import report_unsound, scan_json
 from wardhouse.sources.published import PublishedTable
 from wardhouse.sources.tables import Table
@@ -42,7 +45,8 @@ def test_scan_csv_refuses_a_file_with_another_layout(spark, tmp_path):
         scan_csv(spark, folder).collect()
 
 
-def test_landed_files_are_read_by_their_own_headers(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 15, 1000])
+def test_landed_files_are_read_by_their_own_headers(spark, tmp_path, whole_file_bytes):
     files = {
         "1-a.csv": "A,B\n1,2\nA,B\n,\n1,2,3",
         "2-b c+%.csv": '\r\n"Other, ""quoted""",B,A\r\n9,2,1\r\n9\r\n',
@@ -50,10 +54,12 @@ def test_landed_files_are_read_by_their_own_headers(spark, tmp_path):
         "4-header.csv": "A,B",
         "5-empty.csv": "",
         "6-foreign.csv": "a,b\nA,B\n",
+        "7-marks.csv": '\ufeffA,B\r\nbare\rreturn,"in\rquotes"\r\n\\,\0',
     }
-    rows = landing.scan_landed_csv(spark, write_files(tmp_path, files), ["A", "B"])
+    rows = landing.scan_landed_csv(spark, write_files(tmp_path, files), ["A", "B"], whole_file_bytes=whole_file_bytes)
     first = [(1, "1", "2"), (1, "A", "B"), (1, None, None), (1, "1", "2")]
-    assert_same_rows(rows.collect(), [*first, (2, "1", "2"), (2, None, None), (3, None, "2"), (6, None, None)])
+    last = [(7, "bare\rreturn", "in\rquotes"), (7, "\\", "\0")]
+    assert_same_rows(rows.collect(), [*first, (2, "1", "2"), (2, None, None), (3, None, "2"), (6, None, None), *last])
 
 
 def test_awkward_fields_survive_a_round_trip(spark, tmp_path):
@@ -63,14 +69,30 @@ def test_awkward_fields_survive_a_round_trip(spark, tmp_path):
     csv.writer(text).writerows([("A", "B"), *records])
     folder = write_files(tmp_path, {"a.csv": text.getvalue()})
     assert_same_rows(scan_mixed_csv(spark, folder, ["A", "B"]).collect(), records)
+    assert_same_rows(scan_mixed_csv(spark, folder, ["A", "B"], whole_file_bytes=0).collect(), records)
     assert_same_rows(scan_csv(spark, folder, multiLine=True).collect(), records)
 
 
 def test_scan_mixed_csv_splits_a_large_file_among_tasks(spark, tmp_path, configure, many_partitions):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     folder = write_files(tmp_path, {"a.csv": "B,A\n" + "".join(f"x,{number}\n" for number in range(2000))})
-    rows = scan_mixed_csv(spark, folder, ["A"]).collect()
-    assert sorted(int(row.a) for row in rows) == list(range(2000))
+    rows = scan_mixed_csv(spark, folder, ["A"], with_position=True, whole_file_bytes=1000).orderBy("position").collect()
+    assert [int(row.a) for row in rows] == list(range(2000))
+    assert len({row.position[0] for row in rows}) > 10
+
+
+def test_small_files_are_read_in_one_pass(spark, tmp_path, capsys):
+    scan_mixed_csv(spark, write_files(tmp_path, {"a.csv": "A,B\n1,2\n", "b.csv": "B,A\n2,1\n"}), ["A"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, tmp_path):
+    # Cut off on purpose: reading this file to its end would fail.
+    whole = gzip.compress(b"\r\nA,B\n" + b"".join(b"%d,x\n" % number for number in range(1_000_000)), 1)
+    (tmp_path / "a.csv.gz").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "b.csv").write_text("B,A\n1,2\n")
+    assert sorted(row.value for row in first_lines(spark, str(tmp_path)).collect()) == ["A,B", "B,A"]
 
 
 def test_scan_auto_picks_the_format_and_the_types(spark, tmp_path):
@@ -140,6 +162,13 @@ def test_replace_refuses_a_path_that_holds_other_files(spark, tmp_path, target):
     assert (tmp_path / "raw" / "part-0.csv").exists()
 
 
+@pytest.mark.parametrize("name", ["kind=a/a.csv", "year=2010/a.csv", "year=2010/part-0.parquet"])
+def test_replace_refuses_partition_folders_that_are_not_its_own(spark, tmp_path, name):
+    with pytest.raises(FileExistsError):
+        ITEMS.replace(items(spark), write_files(tmp_path / "raw [1]", {name: "A\n1\n"}))
+    assert (tmp_path / "raw [1]" / name).exists()
+
+
 def test_append_does_not_publish_the_leftovers_of_a_killed_append(spark, tmp_path):
     path = tmp_path / "items"
     ITEMS.replace(items(spark, ("a", 1)), str(tmp_path / "killed"))
@@ -160,10 +189,39 @@ def test_a_failed_publication_leaves_the_last_version_readable(spark, tmp_path):
     assert_same_rows(table.publish(items(spark, ("c", 3))).collect(), [("c", 3)])
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_a_stopped_merge_changes_no_bucket(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def merge(buckets, *rows):
+        BucketedTable(ITEMS, str(tmp_path), "kind", buckets).merge(items(spark, *rows), lambda old, new: old.union(new))
+
+    merge(4, ("a", 1), ("b", 1), (None, 1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "create_marker", stop)
+        merge(4, *[(kind, 2) for kind in "abcdefgh"])
+    merge(7, ("a", 3))
+    stored = BucketedTable(ITEMS, str(tmp_path), "kind").read(spark)
+    assert_same_rows(stored.collect(), [("a", 1), ("a", 3), ("b", 1), (None, 1)])
+
+
+@pytest.mark.parametrize("is_set", [True, False])
+def test_scratch_space_lies_in_the_checkpoint_folder_and_has_a_scheme(spark, tmp_path, monkeypatch, is_set):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.no.such.setting")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path / "shared") if is_set else None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch.scratch_path(spark, "step").startswith(f"file:{tmp_path}/shared/" if is_set else "file:/")
+
+
+def test_a_result_outlasts_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0]
+
+    assert scratch.materialize_result(spark, compute).count() == 3
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -1,4 +1,4 @@
-"""Steps that change where Spark does work, and never the result."""
+"""Steps that steer where Spark does work and how much."""
 
 import math
 
@@ -42,3 +42,13 @@ def spread(rows: DataFrame, *keys: str, tasks: float = math.inf) -> DataFrame:
     Spark sizes tasks by their input, so it would leave few rows to few tasks whatever work follows.
     """
     return rows.repartition(partitions_for(rows, tasks), *keys)
+
+
+def first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Each task's first row, after which the task stops reading.
+
+    This is the first half of ``limit``, which the DataFrame API does not offer on its own. A
+    Python function that returns early would not do, as Spark goes on feeding it the partition.
+    """
+    spark, local_limit = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)

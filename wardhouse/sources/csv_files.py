@@ -5,14 +5,20 @@ trimmed. Empty fields and fields missing from a short record are null; surplus f
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.sources.scratch import materialize_measured
+from wardhouse.operators.execution import compute_once, first_of_each_task
+from wardhouse.sources.scratch import materialize, scratch_path
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WHOLE_FILE_BYTES = 8 << 20
+
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Spark's CSV reader as a reader of whole lines, which unlike the text reader can skip each file's header.
+_AS_LINES = {"sep": "\uffff\ufffe", "quote": "", "lineSep": "\n", "header": True}
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 
 
 def column_name(header: str) -> str:
@@ -35,58 +41,109 @@ def scan_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.read.options(**{**DIALECT, "header": True, "enforceSchema": False, **options}).csv(path)
 
 
-class CsvFiles(NamedTuple):
-    """CSV files split into fields by position. Both frames name the file in ``file_path``."""
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields as written. Only the carriage return of a CRLF is dropped."""
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(record, ","))
+
 
-    headers: DataFrame
-    """One row per file, with the array ``names``."""
-    records: DataFrame
-    """One row per record, with the array ``fields``."""
+def field_value(field: Column) -> Column:
+    """What a field as written stands for."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
 
 
-def _first_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    lines = spark.read.options(**options).text(path)
-    return (
-        lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("line"))
+def _names(header: Column) -> Column:
+    return F.transform(_fields(header), lambda field: F.coalesce(field_value(field), F.lit(""))).alias("names")
+
+
+def _lines_of_small_files(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
+    """A file that is read as one row brings its header along, so this is a single pass without a shuffle."""
+    body = F.when(F.col("value").startswith("\ufeff"), F.expr("substr(value, 2)")).otherwise(F.col("value"))
+    split = compute_once(files.select("_metadata.file_path", F.filter(F.split(body, "\n"), _is_filled).alias("lines")))
+    described = compute_once(split.select("*", _names(F.get("lines", 0))).select("lines", *per_file))
+    return described.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (number, text)").selectExpr(
+        "* EXCEPT (number, text)", "array(0L, number) AS position", "if(number > 0, text, NULL) AS line"
     )
 
 
-def split_csv_files(spark: SparkSession, path: str, **options: object) -> CsvFiles:
-    """Read the header and the records of every file, whatever the number of files and layouts.
+def first_lines(spark: SparkSession, path: str, condition: str = "true", **options: object) -> DataFrame:
+    """The ``file_path`` and first non-empty line, ``value``, of each file that meets a condition on its metadata.
 
-    Records must be one line each. Large files are split among tasks as usual. Spark's warning
-    that a header does not match the schema is expected here, as fields are read by position.
+    Each file gets a task of its own, which stops reading once it has the line.
     """
-    width = F.regexp_count(F.regexp_replace("line", '(?<![^,])(?:"[^"]*+")++', ""), F.lit(",")) + 1
-    first_lines = _first_lines(spark, path, **options).withColumn("width", width)
-    first_lines, widest = materialize_measured(first_lines, F.max("width"))
-
-    positions = [f"field_{position}" for position in range(widest or 1)]
-    schema = ", ".join(f"{position} string" for position in positions)
-    as_array = f"array({', '.join(positions)})"
-    headers = (
-        first_lines.select("file_path", "width", F.from_csv("line", schema, DIALECT).alias("header"))
-        .select("file_path", "width", "header.*")
-        .selectExpr("file_path", f"transform(slice({as_array}, 1, width), name -> nvl(name, '')) AS names")
+    session = spark.newSession()
+    for key, value in _TASK_PER_FILE.items():
+        session.conf.set(key, value)
+    lines = session.read.options(**options).text(path, lineSep="\n").where(condition).where(_is_filled(F.col("value")))
+    stored = scratch_path(spark, "headers")
+    first_of_each_task(lines.select("_metadata.file_path", "value")).hint("rebalance").write.parquet(stored)
+    return spark.read.schema("file_path string, value string").parquet(stored)
+
+
+def _lines_of_large_files(
+    spark: SparkSession, path: str, per_file: Sequence[Column], is_large: str, **options: object
+) -> DataFrame:
+    """Large files are split among tasks. They are few for their size, so their headers make a small lookup."""
+    headers = first_lines(spark, path, is_large, **options).select("file_path", _names(F.col("value")))
+    described = materialize(headers.select(F.xxhash64("file_path").alias("file"), *per_file))
+    records = (
+        spark.read.options(**_AS_LINES, **options)
+        .csv(path, schema="line string")
+        .where(is_large)
+        .selectExpr(
+            "xxhash64(_metadata.file_path) AS file",
+            "array(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+            "line",
+        )
     )
-    records = spark.read.options(**DIALECT, **options).csv(path, schema=schema, header=True)
-    return CsvFiles(headers, records.selectExpr("_metadata.file_path", f"{as_array} AS fields"))
+    return described.join(records, "file").unionByName(described, allowMissingColumns=True).drop("file")
+
+
+def csv_records(
+    spark: SparkSession,
+    path: str,
+    per_file: Sequence[Column],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    **options: object,
+) -> DataFrame:
+    """The records of CSV files of any layouts, as their ``fields`` and a ``position`` that orders them in their file.
+
+    A record is one line, ended by LF or CRLF. ``per_file`` are columns that are computed once for
+    each file from its ``file_path`` and its header's ``names``. The header itself gives a row with
+    null fields. Files of up to ``whole_file_bytes`` are read whole and larger ones in splits.
+    """
+    is_large = f"_metadata.file_size > {whole_file_bytes}"
+    files = spark.read.options(**options).text(path, wholetext=True)
+    lines = _lines_of_small_files(files.where(f"NOT {is_large}"), per_file)
+    if not spark.read.options(**options).format("binaryFile").load(path).where(is_large).select("path").isEmpty():
+        lines = lines.unionByName(_lines_of_large_files(spark, path, per_file, is_large, **options))
+    return lines.withColumn("fields", _fields(F.col("line"))).drop("line")
 
 
 def scan_mixed_csv(
-    spark: SparkSession, path: str, headers: Sequence[str], per_file: Sequence[Column] = ()
+    spark: SparkSession,
+    path: str,
+    headers: Sequence[str],
+    per_file: Sequence[Column] = (),
+    with_position: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read the given headers from files whose layouts differ; a field that a file lacks is null.
 
-    Spark's reader applies the first file's layout to all. Here each record is joined to the
-    positions of the wanted fields in its own file. ``per_file`` adds columns in front that are
-    computed once for each file from its ``file_path``.
+    Spark's reader applies the first file's layout to all. Here each record is read by the places
+    of the wanted fields in its own file. For the other arguments see ``csv_records``.
     """
-    files = split_csv_files(spark, path)
-    positions = F.transform(F.lit(list(headers)), lambda header: (F.array_position("names", header) - 1).cast("int"))
-    layouts = files.headers.select("file_path", positions.alias("positions"), *per_file)
-    picked = [f"get(fields, get(positions, {place})) AS `{column_name(name)}`" for place, name in enumerate(headers)]
-    return files.records.join(layouts, "file_path").selectExpr("* EXCEPT (file_path, fields, positions)", *picked)
+    places = F.transform(F.lit(list(headers)), lambda header: (F.array_position("names", header) - 1).cast("int"))
+    records = compute_once(csv_records(spark, path, [*per_file, places.alias("places")], whole_file_bytes))
+    picked = {
+        column_name(name): field_value(F.get("fields", F.get("places", number))) for number, name in enumerate(headers)
+    }
+    read = records.where("fields IS NOT NULL").withColumns(picked).drop("places", "fields")
+    return read if with_position else read.drop("position")

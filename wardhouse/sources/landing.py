@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.text import to_long
 from wardhouse.operators.profiling import cast_to_inferred_types, infer_types
 from wardhouse.operators.reshape import columnar_json_to_rows, with_document
-from wardhouse.sources.csv_files import scan_csv, scan_mixed_csv, split_csv_files
+from wardhouse.sources.csv_files import csv_records, field_value, scan_csv, scan_mixed_csv
 from wardhouse.sources.json_files import scan_json
 
 CSV_MARK = ".csv"
@@ -23,13 +23,14 @@ def _path_part(position: int) -> Column:
     return F.expr(f"url_decode(replace(split_part(file_path, '/', {position}), '+', '%2B'))")
 
 
-def scan_landed_csv(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
+def scan_landed_csv(spark: SparkSession, path: str, headers: Sequence[str], **options: object) -> DataFrame:
     """Read the given headers from landed CSV files of any layout, after each record's ``file_id``.
 
-    That is the number with which the file's name starts, or null if there is none.
+    That is the number with which the file's name starts, or null if there is none. Options go to
+    ``scan_mixed_csv``.
     """
     file_id = F.regexp_extract("file_path", r"/(-?[0-9]+)-[^/]*\z", 1)
-    return scan_mixed_csv(spark, path, headers, per_file=[to_long(file_id).alias("file_id")])
+    return scan_mixed_csv(spark, path, headers, per_file=[to_long(file_id).alias("file_id")], **options)
 
 
 def scan_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -39,11 +40,12 @@ def scan_cells(spark: SparkSession, root: str) -> DataFrame:
     JSON documents that are not sound are passed over.
     """
     dataset = _path_part(-2).alias("dataset")
-    files = split_csv_files(spark, root, recursiveFileLookup=True, pathGlobFilter=f"*{CSV_MARK}*")
-    headers = files.headers.select("file_path", dataset, "names")
-    header_cells = headers.selectExpr("dataset", "explode(names) AS column_name", "string(NULL) AS value")
-    csv_cells = files.records.join(headers, "file_path").selectExpr(
-        "dataset", "inline(arrays_zip(names, slice(fields, 1, size(names)))) AS (column_name, value)"
+    only_csv = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_MARK}*"}
+    cells = "inline(arrays_zip(names, slice(nvl(fields, array()), 1, size(names)))) AS (column_name, value)"
+    csv_cells = (
+        csv_records(spark, root, [dataset, F.col("names")], **only_csv)
+        .selectExpr("dataset", cells)
+        .withColumn("value", field_value(F.col("value")))
     )
     documents = scan_json(spark, root, recursiveFileLookup=True).where(~_path_part(-1).contains(CSV_MARK))
     json_cells = (
@@ -51,7 +53,7 @@ def scan_cells(spark: SparkSession, root: str) -> DataFrame:
         .select(dataset, F.inline(F.map_entries("document")).alias("column_name", "member"))
         .selectExpr("dataset", "column_name", "explode_outer(map_values(member)) AS value")
     )
-    return csv_cells.unionByName(header_cells).unionByName(json_cells)
+    return csv_cells.unionByName(json_cells)
 
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
