@@ -13,13 +13,14 @@ from wardhouse.plans import schemas
 from wardhouse.plans.code_books import reconcile
 from wardhouse.plans.facilities import changes
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.maintenance import incremental, layout
+from wardhouse.plans.maintenance import incremental, layout, line_ledger
 from wardhouse.plans.quality import gates
 from wardhouse.plans.reports.distributions import rank_discharges_by_charges
 from wardhouse.plans.sql import statement, with_views
 from wardhouse.plans.star.convert import to_discharges, to_facilities, to_facility_changes
 from wardhouse.plans.star.queries import star_join
 from wardhouse.sources import folders
+from wardhouse.sources.tables import Table
 
 
 def raw(spark, *rows):
@@ -67,6 +68,36 @@ def test_appends_add_each_line_once_and_leave_stored_files_alone(spark, tmp_path
     assert_same_rows(stored.select("batch_id", "line_no", "load_run").collect(), expected)
 
 
+def test_an_append_with_an_old_resent_line_reads_nothing_of_the_table(spark, tmp_path):
+    path = tmp_path / "facts"
+    incremental.append_new_discharges(raw(spark, *[discharge(batch) for batch in (1, 5000, 9000)]), str(path), 1)
+    [announced, confirmed] = path.glob(f"*/shelf={5000 // line_ledger.BATCHES_PER_RANGE}/part-*")
+    contents = {file: file.read_bytes() for file in [announced, confirmed, *path.glob("*=*/part-*")]}
+    # Corrupted on purpose: opening any of these files would fail the append.
+    for file in contents:
+        file.write_text("not Parquet")
+    incremental.append_new_lines(raw(spark, discharge(1), discharge(9001)), schemas.DISCHARGE_LINES, str(path))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    stored = schemas.DISCHARGE_LINES.read(spark, str(path))
+    assert sorted(row.batch_id for row in stored.collect()) == [1, 5000, 9000, 9001]
+
+
+@pytest.mark.parametrize("committed", [0, 1, 2])
+def test_an_append_that_dies_in_its_commit_is_completed_by_the_next(spark, tmp_path, committed):
+    class DyingTable(Table):
+        def append(self, rows, path):
+            super().append(rows.limit(committed), path)
+            raise InterruptedError
+
+    table, path, lines = schemas.DISCHARGE_LINES, str(tmp_path / "facts"), [discharge(1, line) for line in range(4)]
+    table.write(to_discharges(raw(spark, lines[0]), keep=list(schemas.LINE_KEY)), path)
+    with pytest.raises(InterruptedError):
+        incremental.append_new_lines(raw(spark, *lines[:3]), DyingTable(**vars(table)), path)
+    incremental.append_new_lines(raw(spark, *lines), table, path)
+    assert sorted(row.line_no for row in table.read(spark, path).collect()) == [0, 1, 2, 3]
+
+
 def test_appends_tell_apart_line_numbers_of_any_size(spark, tmp_path, many_partitions):
     path, numbers = str(tmp_path / "facts"), [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**40, 2**63 - 1]
     lines = [discharge(batch, number) for batch in (-1, 2**62) for number in numbers]

@@ -1,14 +1,15 @@
 """Loads that touch only what is new."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import sum_money
 from wardhouse.operators.ranking import drop_copies
+from wardhouse.plans.maintenance.line_ledger import claim_new_lines
 from wardhouse.plans.schemas import DISCHARGE, LINE_KEY
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources import folders
-from wardhouse.sources.scratch import materialize, materialize_measured
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Table
 
 APPENDED_DISCHARGE = Table(
@@ -16,43 +17,19 @@ APPENDED_DISCHARGE = Table(
 )
 DISCHARGE_BY_YEAR = Table(DISCHARGE.name, DISCHARGE.columns, ("discharge_year",))
 
-# Line keys are compared as bitmaps: one long stands for a block of 64 consecutive lines of a batch.
-_BLOCK = ["batch_id", "block"]
-_BLOCK_AND_BIT = ("shiftright(line_no, 6) AS block", "shiftleft(1L, int(line_no & 63)) AS bit")
-
-
-def _bitmaps(lines: DataFrame, name: str) -> DataFrame:
-    return lines.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(F.bit_or("bit").alias(name))
-
-
-def _with_span(bitmaps: DataFrame) -> tuple[DataFrame, Column]:
-    """The bitmaps as written, and a filter on their range of batches that lets a scan skip row groups.
-
-    If there are no bitmaps, the filter passes no row and Spark drops the scan altogether.
-    """
-    bitmaps, span = materialize_measured(bitmaps, F.expr("array(min(batch_id), max(batch_id))"))
-    return bitmaps, F.col("batch_id").between(*span)
-
-
-def _not_yet_stored(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    sent, in_span = _with_span(_bitmaps(raw, "sent"))
-    held = _bitmaps(stored.where(in_span), "held").join(sent, _BLOCK, "left_semi")
-    lacking = sent.join(held, _BLOCK, "left").selectExpr(*_BLOCK, "sent & ~nvl(held, 0) AS lacking")
-    lacking, in_span = _with_span(lacking.where("lacking <> 0"))
-    return raw.where(in_span).selectExpr("*", *_BLOCK_AND_BIT).join(lacking, _BLOCK).where("bit & lacking <> 0")
-
 
 def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     """Convert and append, once each, the raw lines whose key the table does not hold yet.
 
-    The table itself is the record of what has been loaded, so an append that was stopped, even
-    halfway through its commit, is completed by running it again. New lines are found from the
-    keys alone, so offering lines that are already stored costs little.
+    The work follows the size of ``raw`` and not that of the table; see ``line_ledger``. An append
+    that was stopped, even halfway through its commit, is completed by running it again.
     """
-    if folders.exists(raw.sparkSession, path):
-        raw = _not_yet_stored(raw, table.read(raw.sparkSession, path))
-    lines = to_discharges(raw, keep=[name for name in table.columns if name not in DISCHARGE.columns])
-    table.append(drop_copies(lines, list(LINE_KEY)), path)
+    with claim_new_lines(raw, table, path) as new:
+        if new is not None:
+            lines = to_discharges(new, keep=[name for name in table.columns if name not in DISCHARGE.columns])
+            table.append(drop_copies(lines, list(LINE_KEY)), path)
+        elif not folders.exists(raw.sparkSession, path):
+            table.append(table.empty(raw.sparkSession), path)
 
 
 def append_new_discharges(raw: DataFrame, path: str, load_run: int) -> DataFrame:
