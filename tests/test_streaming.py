@@ -1,16 +1,19 @@
 """The streams, each fed late and repeated rows, stopped between deliveries and made to replay an increment."""
 
-from datetime import date, datetime
+import os
+import time
+from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.lakes import change, discharge, frame, write_rows
+from tests.lakes import change, data_files, discharge, frame, write_rows
 from wardhouse.plans import schemas
-from wardhouse.plans.facilities.changes import current_facilities
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources.published import PublishedTable
+from wardhouse.sources.scratch import scratch_path
 from wardhouse.streaming import loads, monitors
 from wardhouse.streaming.feed import Feed
 
@@ -30,14 +33,16 @@ SECOND = [
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land a file and run a job until it has caught up; returns the job's target."""
+    """Land a file dated two years before the last one and run a job until it has caught up; returns its target."""
     landing, checkpoint, target = tmp_path / "landing", tmp_path / "checkpoint", str(tmp_path / "table")
 
-    def run(job, rows, table=schemas.RAW_DISCHARGES):
+    def run(job, rows, table=schemas.RAW_DISCHARGES, replay=True):
         # Without its commit record, the last increment looks as if the job had died right after writing it.
-        for record in checkpoint.glob("commits/*0*"):
+        for record in checkpoint.glob("commits/*0*") if replay else ():
             record.unlink()
-        write_rows(table, rows, landing / f"{len(list(landing.glob('*')))}.parquet")
+        number = len(list(landing.glob("*")))
+        write_rows(table, rows, landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (time.time() - number * timedelta(days=730).total_seconds(),) * 2)
         feed = Feed(str(landing), str(checkpoint), files_per_increment=1, state_partitions=2)
         job(spark, feed, target).awaitTermination()
         return target
@@ -62,7 +67,7 @@ def test_late_changes_neither_overwrite_nor_revive(spark, deliver):
     run = partial(deliver, loads.stream_facility_changes, table=schemas.FACILITY_CHANGES)
     run([change(1, 50, "a"), change(2, 50, "b", "delete"), change(3, 50, "c", "delete"), change(4, 50, "d")])
     late = [change(5, 1, "a"), change(6, 1, "b"), change(7, 50, "c"), change(8, 60, "d", "delete"), change(9, 1, "")]
-    current = current_facilities(spark, run(late * 2))
+    current = loads.streamed_facilities(spark, run(late * 2))
     assert_same_rows(current.select("id", "change_id").collect(), [("a", 1), ("c", 7)])
 
 
@@ -77,7 +82,7 @@ def test_daily_checks_revise_days_that_get_late_rows(spark, deliver):
 def test_zip_code_costs_count_each_facility_once_and_each_listing_fully(spark, deliver):
     sites = [{"id": "1", "zip_code": "04100"}] * 2 + [{"id": "2", "zip_code": "04100"}, {"id": "2"}, {"id": "3"}]
     job = partial(monitors.stream_zip_code_costs, facilities=frame(spark, schemas.MEDICAL_FACILITY, sites))
-    totals = PublishedTable(monitors.ZIP_CODE_COSTS, deliver(job, FIRST))
+    totals = monitors.zip_code_totals(deliver(job, FIRST))
     assert_same_rows(totals.read(spark).collect(), [("04100", 2, 160.0), (None, 1, None)])
     deliver(job, SECOND)
     assert_same_rows(totals.read(spark).collect(), [("04100", 2, 480.0), (None, 1, None)])
@@ -86,11 +91,11 @@ def test_zip_code_costs_count_each_facility_once_and_each_listing_fully(spark, d
 def test_zip_code_costs_with_an_empty_register(spark, deliver):
     job = partial(monitors.stream_zip_code_costs, facilities=frame(spark, schemas.MEDICAL_FACILITY, []).limit(0))
     deliver(job, FIRST)
-    assert PublishedTable(monitors.ZIP_CODE_COSTS, deliver(job, SECOND)).read(spark).collect() == []
+    assert monitors.zip_code_totals(deliver(job, SECOND)).read(spark).collect() == []
 
 
 def test_the_prevalent_drg_changes_hands_on_a_tie(spark, deliver):
-    leaders = PublishedTable(monitors.PREVALENT_DRG, deliver(monitors.stream_prevalent_drg, FIRST))
+    leaders = monitors.prevalent_drgs(deliver(monitors.stream_prevalent_drg, FIRST))
     assert_same_rows(leaders.read(spark).collect(), [("1", "009", 2, 2, RECENT), ("2", "007", 1, 1, RECENT)])
     deliver(monitors.stream_prevalent_drg, SECOND)
     assert_same_rows(leaders.read(spark).collect(), [("1", "007", 3, 6, RECENT), ("2", "007", 1, 1, RECENT)])
@@ -115,3 +120,39 @@ def test_a_polling_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     assert sum(day.row_count for day in days) == len(FIRST + SECOND)
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("name", ["changes", "prevalent", "zip codes"])
+def test_an_increment_rewrites_only_the_bucket_that_it_touches(spark, deliver, name):
+    ids = list(map(str, range(100)))
+    sites = frame(spark, schemas.MEDICAL_FACILITY, [{"id": facility, "zip_code": facility} for facility in ids])
+    lines = [discharge(facility_id=facility) for facility in ids]
+    job, open_table, rows, table = {
+        "changes": (
+            loads.stream_facility_changes,
+            loads.facility_records,
+            [change(int(facility), 1, facility) for facility in ids],
+            schemas.FACILITY_CHANGES,
+        ),
+        "prevalent": (monitors.stream_prevalent_drg, monitors.prevalent_drgs, lines, schemas.RAW_DISCHARGES),
+        "zip codes": (
+            partial(monitors.stream_zip_code_costs, facilities=sites),
+            monitors.zip_code_totals,
+            lines,
+            schemas.RAW_DISCHARGES,
+        ),
+    }[name]
+    target = deliver(job, rows, table)
+    before = data_files(f"{target}/buckets")
+    deliver(job, rows[:1], table, replay=False)
+    after = data_files(f"{target}/buckets")
+    assert len(before) > 10 and before < after and len(after - before) == 1
+    assert open_table(target).read(spark).count() == len(ids)
+
+
+def test_scratch_space_does_not_grow_from_one_increment_to_the_next(spark, deliver):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    deliver(loads.stream_drop_resent, FIRST)
+    deliver(loads.stream_drop_resent, SECOND)
+    assert set(scratch.iterdir()) == before

@@ -5,6 +5,8 @@ dimension lists twice counts its facts twice. The joined rows are never produced
 are aggregated and then weighted by how often their keys are listed.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,22 @@ def facility_costs(facts: DataFrame) -> DataFrame:
     return facts.groupBy("facility_id").agg(*count_and_cents("total_costs"))
 
 
-def zip_code_costs(costs: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add up ``facility_costs`` by ZIP code, counting the facilities that have a discharge."""
+def site_costs(costs: DataFrame, facilities: DataFrame) -> DataFrame:
+    """``facility_costs`` under each ``zip_code`` of the facility, with the ``cents`` as often as it is listed there."""
     sites = facilities.groupBy(F.col("id").alias("facility_id"), "zip_code").agg(F.expr("count(*) AS listings"))
-    return (
-        costs.join(sites, "facility_id")
-        .groupBy("zip_code")
-        .agg(
-            F.expr("count(*) AS number_of_facilities"),
-            F.expr("sum(cents * listings) / 100 AS zip_code_total_costs"),
-        )
+    return costs.join(sites, "facility_id").withColumn("cents", F.expr("cents * listings")).drop("listings")
+
+
+def zip_code_costs(sites: DataFrame) -> DataFrame:
+    """Add up ``site_costs`` by ZIP code, counting the facilities that have a discharge."""
+    return sites.groupBy("zip_code").agg(
+        F.expr("count(*) AS number_of_facilities"), F.expr("sum(cents) / 100 AS zip_code_total_costs")
     )
 
 
 def top_zip_codes_by_cost(facts: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` ZIP codes with the highest costs; ties go to the lower ZIP code."""
-    totals = zip_code_costs(facility_costs(facts), facilities)
+    totals = zip_code_costs(site_costs(facility_costs(facts), facilities))
     return top_k(totals, [F.desc_nulls_last("zip_code_total_costs"), F.asc_nulls_last("zip_code")], k)
 
 
@@ -70,3 +72,14 @@ def most_prevalent_drg_per_facility(
         .selectExpr("facility_name", "apr_drg_code", "drg_description", "joined_rows * listings AS discharge_count")
         .orderBy(F.desc_nulls_last("facility_name"), "facility_id")
     )
+
+
+def headline_answers(facts: DataFrame, facilities: DataFrame, drg_codes: DataFrame, mdc_codes: DataFrame) -> DataFrame:
+    """The rows of all three answers, each under the name of its ``report``; columns that it lacks are null."""
+    answers = {
+        "top_zip_codes_by_cost": top_zip_codes_by_cost(facts, facilities),
+        "top_drg_by_charges": top_drg_by_charges(facts, drg_codes, mdc_codes),
+        "most_prevalent_drg_per_facility": most_prevalent_drg_per_facility(facts, facilities, drg_codes, mdc_codes),
+    }
+    named = [answer.select(F.lit(name).alias("report"), "*") for name, answer in answers.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardhouse.operators.execution import SHUFFLE_PARTITIONS
+from wardhouse.sources.bucketed import DEFAULT_BUCKETS
 from wardhouse.sources.tables import Table
 
+# Spark passes over files dated this much before the newest, by default a week. Copies often keep
+# their original date, and deliveries may be years late, so no file may ever be too old.
+_MAX_FILE_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -19,6 +24,9 @@ class Feed:
     ``state_partitions`` overrides the session's shuffle partitions for the job. Every increment
     visits all partitions of the state, and their number is fixed at the first start, so about one
     per core is a good choice.
+
+    ``buckets`` divides a table that the job merges into. An increment rewrites only the buckets
+    that it touches. This too is fixed at the first start; aim at some tens of megabytes each.
     """
 
     folder: str
@@ -26,11 +34,12 @@ class Feed:
     files_per_increment: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The landing rows as a stream with the table's declared schema."""
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_increment)
-        return reader.parquet(self.folder)
+        """The landing rows as a stream with the table's declared schema. Every file is read, however old."""
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_increment, maxFileAge=_MAX_FILE_AGE)
+        return reader.schema(table.schema).parquet(self.folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a job, or resume it where its checkpoint says that it stopped."""

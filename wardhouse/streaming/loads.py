@@ -9,7 +9,7 @@ from wardhouse.plans.facilities.changes import MAINTAINED_FACILITY, latest_chang
 from wardhouse.plans.maintenance.incremental import append_new_lines
 from wardhouse.plans.schemas import DISCHARGE_LINES, FACILITY_CHANGES, LINE_KEY, RAW_DISCHARGES
 from wardhouse.plans.star.convert import to_discharges, to_facility_changes
-from wardhouse.sources.published import PublishedTable
+from wardhouse.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from wardhouse.streaming.feed import Feed
 
 
@@ -23,8 +23,8 @@ def stream_discharge_load(spark: SparkSession, feed: Feed, target: str) -> Strea
 def stream_drop_resent(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
     """Append each line to the ``DISCHARGE_LINES`` table at ``target`` the first time that it is sent.
 
-    Repeats are recognised by looking them up in the table. Streaming state would have to hold a
-    second copy of every key for ever, and would send all copies of a line to a single task.
+    Repeats are recognised by the table's ledger, at one bit per line. Streaming state would have
+    to hold every key for ever, and would send all copies of a line to a single task.
     """
 
     def pass_on(increment: DataFrame, _: int) -> None:
@@ -40,12 +40,22 @@ def batch_receipts(lines: DataFrame) -> DataFrame:
     )
 
 
+def facility_records(target: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The table that ``stream_facility_changes`` keeps. Facilities that no longer exist are flagged ``deleted``."""
+    return BucketedTable(MAINTAINED_FACILITY, target, "id", buckets)
+
+
+def streamed_facilities(spark: SparkSession, target: str) -> DataFrame:
+    """The facilities that exist now, according to the changes that have streamed in."""
+    return facility_records(target).read(spark).where("NOT deleted").drop("deleted")
+
+
 def stream_facility_changes(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
-    """Maintain facility records from changes alone; read them with ``current_facilities(spark, target)``."""
-    table = PublishedTable(MAINTAINED_FACILITY, target)
+    """Maintain facility records from changes alone; read them with ``streamed_facilities(spark, target)``."""
+    table = facility_records(target, feed.buckets)
 
     def apply(increment: DataFrame, _: int) -> None:
-        table.publish(latest_changes(table.together_with(increment)))
+        table.merge(increment, lambda stored, changes: latest_changes(stored.unionByName(changes)))
 
     changes = to_facility_changes(feed.read(spark, FACILITY_CHANGES))
     return feed.start(spark, changes.writeStream.foreachBatch(apply))

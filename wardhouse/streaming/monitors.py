@@ -1,4 +1,4 @@
-"""Streams that keep a small report current. Each publishes a new version after every increment.
+"""Streams that keep a report current. Each publishes a new version after every increment.
 
 Their state grows with the number of days, facilities and codes, never with the number of discharges.
 """
@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.plans.reports.headline import facility_costs, zip_code_costs
+from wardhouse.operators.ranking import first_per_group
+from wardhouse.plans.reports.headline import facility_costs, site_costs, zip_code_costs
 from wardhouse.plans.schemas import RAW_DISCHARGES
 from wardhouse.plans.star import rules
 from wardhouse.plans.star.convert import to_discharges
+from wardhouse.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from wardhouse.sources.published import PublishedTable
 from wardhouse.sources.tables import Table
 from wardhouse.streaming.feed import Feed
@@ -33,6 +35,9 @@ DAILY_CHECKS = Table(
 ZIP_CODE_COSTS = Table(
     "zip_code_costs", {"zip_code": "string", "number_of_facilities": "bigint", "zip_code_total_costs": "double"}
 )
+_SITE_COSTS = Table(
+    "site_costs", {"zip_code": "string", "facility_id": "string", "discharge_count": "bigint", "cents": "double"}
+)
 PREVALENT_DRG = Table(
     "prevalent_drg",
     {
@@ -45,6 +50,16 @@ PREVALENT_DRG = Table(
 )
 
 
+def zip_code_totals(target: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The table that ``stream_zip_code_costs`` keeps."""
+    return BucketedTable(ZIP_CODE_COSTS, target, "zip_code", buckets)
+
+
+def prevalent_drgs(target: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The table that ``stream_prevalent_drg`` keeps."""
+    return BucketedTable(PREVALENT_DRG, target, "facility_id", buckets)
+
+
 def _facts(spark: SparkSession, feed: Feed) -> DataFrame:
     return to_discharges(feed.read(spark, RAW_DISCHARGES), keep=["exported_at"])
 
@@ -69,30 +84,38 @@ def stream_daily_checks(spark: SparkSession, feed: Feed, target: str) -> Streami
 
 
 def stream_zip_code_costs(spark: SparkSession, feed: Feed, target: str, facilities: DataFrame) -> StreamingQuery:
-    """Publish ``ZIP_CODE_COSTS``: every ZIP code's total so far, given a fixed facility dimension.
+    """Keep ``zip_code_totals``: every ZIP code's total so far, given a fixed facility dimension.
 
-    The state is one total per facility, from which the distinct facilities are counted exactly.
+    The state is one total per facility. Those that change are merged into a table of each ZIP
+    code's facilities, from which only the touched buckets are added up again, exactly.
     """
+    sites = BucketedTable(_SITE_COSTS, f"{target}/sites", "zip_code", feed.buckets)
+
+    def fullest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return first_per_group(stored.unionByName(changed), ["zip_code", "facility_id"], [F.desc("discharge_count")])
 
-    def publish(costs: DataFrame, _: int) -> None:
+    def replaced(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        return stored.join(totals, stored.zip_code.eqNullSafe(totals.zip_code), "left_anti").unionByName(totals)
+
+    def merge(costs: DataFrame, _: int) -> None:
         # State is committed only once all of it has been read, which a join need not do.
         costs.persist().count()
         try:
-            PublishedTable(ZIP_CODE_COSTS, target).publish(zip_code_costs(costs, facilities))
+            touched = sites.merge(site_costs(costs, facilities), fullest)
         finally:
             costs.unpersist()
+        zip_code_totals(target, feed.buckets).merge(zip_code_costs(touched), replaced)
 
     totals = facility_costs(_facts(spark, feed))
-    return feed.start(spark, totals.writeStream.outputMode("complete").foreachBatch(publish))
+    return feed.start(spark, totals.writeStream.outputMode("update").foreachBatch(merge))
 
 
 def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
-    """Publish ``PREVALENT_DRG``: each facility's most frequent DRG so far; ties go to the lower code.
+    """Keep ``prevalent_drgs``: each facility's most frequent DRG so far; ties go to the lower code.
 
     Counts only grow, so the new leader is the old one or a code whose count has just changed.
     Only those counts leave the state store, and merging them a second time changes nothing.
     """
-    table = PublishedTable(PREVALENT_DRG, target)
     pair = ["facility_id", "apr_drg_code"]
     counts = (
         _facts(spark, feed)
@@ -101,12 +124,12 @@ def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> Stream
         .agg(F.expr("count(*) AS discharge_count"), F.expr("max(exported_at) AS last_exported_at"))
     )
 
-    def merge(changed: DataFrame, _: int) -> None:
-        # The row without a code carries the facility's total, which none of its other counts exceeds.
-        contenders = table.together_with(changed.selectExpr("*", "discharge_count AS facility_discharges"))
+    def leaders(stored: DataFrame, changed: DataFrame) -> DataFrame:
         coded = "FILTER (WHERE apr_drg_code IS NOT NULL)"
-        table.publish(
-            contenders.groupBy("facility_id").agg(
+        return (
+            stored.unionByName(changed)
+            .groupBy("facility_id")
+            .agg(
                 F.expr(f"min_by(apr_drg_code, struct(-discharge_count, apr_drg_code)) {coded} AS apr_drg_code"),
                 F.expr(f"max(discharge_count) {coded} AS discharge_count"),
                 F.expr("max(facility_discharges) AS facility_discharges"),
@@ -114,4 +137,9 @@ def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> Stream
             )
         )
 
+    def merge(changed: DataFrame, _: int) -> None:
+        # The row without a code carries the facility's total, which none of its other counts exceeds.
+        contenders = changed.selectExpr("*", "discharge_count AS facility_discharges")
+        prevalent_drgs(target, feed.buckets).merge(contenders, leaders)
+
     return feed.start(spark, counts.writeStream.outputMode("update").foreachBatch(merge))
