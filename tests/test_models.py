@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, fetch
 from tests.lakes import discharge, frame, write_lake
-from wardhouse.plans.models import costs, queries
+from wardhouse.plans.models import costs, peer_groups, queries
 from wardhouse.plans.schemas import MORTALITY_RISKS, RAW_DISCHARGES
 
 LINES = "(SELECT DISTINCT * FROM fact)"
@@ -101,6 +101,31 @@ def test_peer_groups(spark, request, lake):
     assert (own**2).sum() <= 0.5 * ((mixes - mixes.mean()) ** 2).values.sum()
 
 
+def test_peer_groups_tell_apart_facilities_that_differ_only_in_rare_codes(spark):
+    # 600 codes occur everywhere. Each of three kinds of facility has one more, rarer than any of those.
+    facts = spark.range(12 * 602).selectExpr(
+        "string(id % 12) AS facility_id", "string(if(id < 12 * 600, id DIV 12, 1000 + id % 3)) AS apr_mdc_code"
+    )
+    found = peer_groups.facility_peer_groups(facts, groups=3).collect()
+    assert len({(int(row.facility_id) % 3, row.peer_group) for row in found}) == 3
+    assert len({row.peer_group for row in found}) == 3 and max(row.centre_distance for row in found) < 1e-6
+
+
+def test_billing_scores_hardly_move_when_one_facility_gains_a_case(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [
+        discharge(facility, line, facility_id=str(facility), total_charges=f"{rng.uniform(80, 120) + 5 * facility:.2f}")
+        for facility in range(12)
+        for line in range(29)
+    ]
+
+    def scores(name, lines):
+        ranked = queries.unusual_billing(spark, write_lake(tmp_path / name, raw_discharges=lines))
+        return {row.facility_id: row.anomaly_score for row in ranked.collect()}
+
+    assert scores("after", [*rows, discharge(0, 29, facility_id="0")]) == pytest.approx(scores("before", rows), abs=0.25)
+
+
 def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):
     # Made-up facilities: 40 honest ones, one with only dear cases, one with a single long stay, and four cheats.
     rng = random.Random(9)

@@ -27,7 +27,8 @@ SIGNALS = (*_MEASURES, "markup_spread")
 
 _INTERQUARTILE_RANGE_IN_SIGMAS = 1.349
 _LEAST_SPREAD = 0.01
-_TELLING_CASES = 30
+# A facility's say in what is usual grows with its cases and levels off, so that none dominates.
+_SAY = "ceil(1000 * discharge_count / (discharge_count + 30))"
 
 
 def _cases(raw: DataFrame) -> DataFrame:
@@ -62,11 +63,12 @@ def _facility_signals(cases: DataFrame) -> DataFrame:
 
 
 def _usual_signals(signals: DataFrame) -> Row:
-    """The quartiles of each signal and of its noise, among the larger facilities if there are any."""
+    """The quartiles of each signal and of its noise among all facilities, weighted by their say.
+
+    Signals are logarithms or severities, so rounding leaves a bounded number of values to count.
+    """
     columns = [*SIGNALS, *[f"{name}_noise" for name in SIGNALS]]
-    quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in columns}
-    larger = f"FILTER (WHERE discharge_count >= {_TELLING_CASES})"
-    usual = [f"coalesce({each} {larger}, {each}) AS {name}" for name, each in quartiles.items()]
+    usual = [f"percentile(round({name}, 3), array(0.25, 0.5, 0.75), {_SAY}) AS {name}" for name in columns]
     return signals.selectExpr(*usual).first()
 
 

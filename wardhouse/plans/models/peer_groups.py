@@ -3,17 +3,15 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardhouse.operators.ranking import top_k
+from wardhouse.operators.ordered import running_totals
 from wardhouse.session import run_together
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, materialize_measured, scratch_path
 
-# There are 26 real MDCs. Should dirty codes exceed this number, the rarest share one coordinate
-# while the groups are formed; the reported distances always use every code.
-MAX_COORDINATES = 512
 RESTARTS = 3
 
 
@@ -29,19 +27,29 @@ def _mixes(facts: DataFrame, min_discharges: int) -> DataFrame:
     )
 
 
-def _assign_groups(mixes: DataFrame, groups: int) -> DataFrame:
-    weights = mixes.groupBy("apr_mdc_code").agg(F.sum("share").alias("weight"))
-    codes = [code for code, _ in top_k(weights, [F.desc("weight"), "apr_mdc_code"], MAX_COORDINATES).collect()]
-    if not codes:
-        return mixes.selectExpr("facility_id", "0 AS peer_group")
-    coordinates = F.expr(f"transform(sequence(0, {len(codes)}), coordinate -> nvl(shares[coordinate], 0))")
-    vectors = materialize(
-        mixes.groupBy("facility_id", F.array_position(F.lit(sorted(codes)), F.col("apr_mdc_code")).alias("coordinate"))
-        .agg(F.sum("share").alias("share"))
+def _sparse_vectors(mixes: DataFrame, coordinates: DataFrame, size: int) -> DataFrame:
+    """Each facility's mix as ``features``, written in the form in which MLlib stores vectors and read back as such."""
+    vector = f"struct(0Y AS type, {size} AS size, entries.coordinate AS indices, entries.share AS values) AS features"
+    path = scratch_path(mixes.sparkSession, "mixes")
+    (
+        mixes.join(coordinates, "apr_mdc_code")
         .groupBy("facility_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(coordinate, share))) AS shares"))
-        .select("facility_id", array_to_vector(coordinates).alias("features"))
+        .agg(F.expr("sort_array(collect_list(struct(coordinate, share))) AS entries"))
+        .selectExpr("facility_id", vector)
+        .write.parquet(path)
     )
+    schema = StructType().add("facility_id", "string").add("features", VectorUDT())
+    return mixes.sparkSession.read.schema(schema).parquet(path)
+
+
+def _assign_groups(mixes: DataFrame, groups: int) -> DataFrame:
+    codes = mixes.selectExpr("apr_mdc_code", "1L AS codes").distinct()
+    numbered = running_totals(codes, [], ["apr_mdc_code"], F.left("apr_mdc_code", F.lit(2)), ["codes"])
+    coordinates = numbered.selectExpr("apr_mdc_code", "int(nvl(codes_before, 0)) AS coordinate")
+    coordinates, size = materialize_measured(coordinates, F.count("*"))
+    if not size:
+        return mixes.selectExpr("facility_id", "0 AS peer_group")
+    vectors = _sparse_vectors(mixes, coordinates, size)
     starts = [KMeans(k=groups, seed=seed, maxIter=50, predictionCol="peer_group") for seed in range(RESTARTS)]
     models = run_together(mixes.sparkSession, [partial(start.fit, vectors) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
