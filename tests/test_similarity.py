@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from tests.comparison import assert_same_rows
+from wardhouse.operators import similarity
 from wardhouse.operators.similarity import closest_within_two_edits
 
 
@@ -13,7 +16,54 @@ def edited(rng, text, alphabet):
     return text
 
 
-def test_closest_match_equals_the_best_of_all_pairs(spark, many_partitions):
+@pytest.fixture(params=["cheaper way", "patterns only"])
+def either_way(request, monkeypatch):
+    """Small inputs mostly compare their pairs, so run them once more with no fork doing that."""
+    if request.param == "patterns only":
+        chosen = similarity._compared_branches
+        monkeypatch.setattr(similarity, "_compared_branches", lambda heads: chosen(heads).limit(0))
+
+
+@pytest.fixture
+def match_and_count(spark, monkeypatch):
+    """Match texts to numbered candidates; returns the matches and how many patterns and pairs it took."""
+    steps = []
+    for name in ("_patterns", "_pairs"):
+        step = getattr(similarity, name)
+        monkeypatch.setattr(similarity, name, lambda *inputs, step=step: steps.append(step(*inputs)) or steps[-1])
+
+    def run(queries, candidates):
+        steps.clear()
+        found = closest_within_two_edits(
+            spark.createDataFrame(zip(queries), "text string"),
+            spark.createDataFrame(enumerate(candidates), "id long, text string"),
+        )
+        return found.collect(), sum(rows.count() for rows in steps)
+
+    return run
+
+
+def test_long_names_that_share_their_wording_cost_no_more_than_their_pairs(match_and_count):
+    rng = random.Random(1)
+    wording = "".join(rng.choices("abcdefgh ", k=2000))
+    names = [f"{wording[:place]}#{wording[place + 1 :]}" for place in rng.sample(range(0, 2000, 3), 200)]
+    found, work = match_and_count(names[:100], names[100:])
+    assert_same_rows(found, [(name, 0, 2) for name in names[:100]])
+    assert work < 2 * 100 * 100
+
+
+def test_ordinary_names_cost_far_less_than_their_pairs(match_and_count):
+    def work_for(count):
+        rng = random.Random(count)
+        names = [f"{''.join(rng.choices('abcdefghijklmnop', k=9))} general hospital" for _ in range(count)]
+        found, work = match_and_count([name.replace("general", "genral") for name in names], names)
+        assert [row.edit_distance for row in found] == [1] * count
+        return work
+
+    assert work_for(4000) < 2 * 4 * work_for(1000)
+
+
+def test_closest_match_equals_the_best_of_all_pairs(spark, many_partitions, either_way):
     # Made-up texts over tiny alphabets, so that runs, ties and near misses abound.
     rng = random.Random(8)
     alphabet = "ab😀é"
@@ -39,7 +89,7 @@ def test_closest_match_equals_the_best_of_all_pairs(spark, many_partitions):
     assert_same_rows(closest_within_two_edits(queries, candidates).collect(), expected)
 
 
-def test_every_edit_of_a_text_is_found_when_nothing_else_is_near(spark):
+def test_every_edit_of_a_text_is_found_when_nothing_else_is_near(spark, either_way):
     word = "aabca"
 
     def one_edit(text):

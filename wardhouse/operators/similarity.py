@@ -1,16 +1,20 @@
-"""Exact matching of texts within two edits, as an equi-join that compares no pair of texts.
+"""Exact matching of texts within two edits, by equi-joins.
 
 Two texts are at most two edits apart exactly when both fit one *pattern* ``head ? middle ? tail``,
 where each ``?`` stands for one character or none. Trying every position would give a long text
 millions of patterns. But the first edit can be taken to lie where the two texts part when read
 from the front, and the last where they part from the back. So a text needs patterns only at its
 *forks*, the few positions where some text of the other side parts from it.
+
+Long texts that share their wording have many forks from both ends, and crossing those would cost
+more than comparing the texts. Any two texts part at exactly one fork from the front, so each such
+fork chooses whichever is less work: its patterns, or the pairs that part there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.execution import spread
+from wardhouse.operators.execution import spread, where_computed
 from wardhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK = 64
@@ -53,30 +57,52 @@ def _forked_prefixes(texts: DataFrame) -> DataFrame:
     return ranges.where("candidate_min <> query_max OR candidate_max <> query_min")
 
 
-def _cuts(texts: DataFrame, forked_prefixes: DataFrame, other_side: str) -> DataFrame:
-    """Where a text's two edits may lie: after a ``head`` and before a ``tail`` that both end at a fork.
-
-    ``ends`` is a hash of the two. Each head also comes without a tail, for edits at that one spot.
-    """
-    fork = "struct(position AS length, prefix)"
-    return (
+def _heads(texts: DataFrame) -> DataFrame:
+    """One row per text and fork from the front, with the character ``next`` and all the text's ``tails``."""
+    parts_from = {side: f"next <> {side}_min OR next <> {side}_max" for side in ("candidate", "query")}
+    forks = (
         _prefixes(texts)
-        .join(forked_prefixes, "prefix")
-        .where(f"next <> {other_side}_min OR next <> {other_side}_max")
-        .groupBy("text_no")
+        .join(materialize(_forked_prefixes(texts)), "prefix")
+        .where(f"if(side = 'query', {parts_from['candidate']}, {parts_from['query']})")
+        .groupBy("text_no", "side")
         .agg(
-            F.expr(f"collect_list({fork}) FILTER (WHERE backwards = 0) AS heads"),
-            F.expr(f"collect_list({fork}) FILTER (WHERE backwards = 1) AS tails"),
-        )
-        .selectExpr("*", "explode(heads) AS head")
-        .selectExpr("*", "explode(array_append(tails, NULL)) AS tail")
-        .selectExpr(
-            "text_no",
-            "head.length AS head_length",
-            "tail.length AS tail_length",
-            "xxhash64(head.prefix, tail.prefix) AS ends",
+            F.expr("collect_list(struct(position AS length, prefix, next)) FILTER (WHERE backwards = 0) AS heads"),
+            F.expr("collect_list(struct(position AS length, prefix)) FILTER (WHERE backwards = 1) AS tails"),
         )
     )
+    return materialize(forks).selectExpr("text_no", "side", "tails", "inline(heads)")
+
+
+def _compared_branches(heads: DataFrame) -> DataFrame:
+    """The branches ``prefix, next`` of the forks that have fewer pairs than cuts, with their texts counted by side."""
+    branches = heads.groupBy("prefix", "next").agg(
+        F.expr("double(count_if(side = 'query')) AS queries"),
+        F.expr("count_if(side = 'candidate') AS candidates"),
+        F.expr("sum(size(tails) + 1) AS cuts"),
+    )
+    queries, candidates, unparted, cuts = (
+        F.sum(F.expr(count)).over(Window.partitionBy("prefix"))
+        for count in ("queries", "candidates", "queries * candidates", "cuts")
+    )
+    return materialize(branches.withColumn("compared", queries * candidates - unparted <= cuts).where("compared"))
+
+
+def _pairs(heads: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each query's ``text_no`` with every ``candidate_no`` on another of the given branches, which part after ``length``."""
+    others = branches.where("candidates > 0").selectExpr("prefix", "next AS other")
+    candidates = heads.where("side = 'candidate'").selectExpr("prefix", "next AS other", "text_no AS candidate_no")
+    parting = heads.where("side = 'query'").join(others, "prefix").where("next <> other")
+    return parting.join(candidates, ["prefix", "other"]).select("text_no", "candidate_no", "length")
+
+
+def _cuts(heads: DataFrame) -> DataFrame:
+    """Where a text's two edits may lie: after a head and before a tail that both end at a fork.
+
+    ``ends`` is a hash of the two. Each head also comes without a tail, for edits at that one spot.
+    """
+    return heads.selectExpr("*", "explode(array_append(tails, NULL)) AS tail").selectExpr(
+        "text_no", "length AS head_length", "tail.length AS tail_length", "xxhash64(prefix, tail.prefix) AS ends"
+    )
 
 
 def _pattern(edits: str, *pieces: str) -> list[str]:
@@ -103,6 +129,43 @@ def _patterns(texts: DataFrame, cuts: DataFrame, owner: str) -> DataFrame:
     return edited.union(texts.selectExpr(owner, "NULL", *_pattern("0", "text")))
 
 
+def _matches_by_pattern(queries: DataFrame, candidates: DataFrame, heads: DataFrame, tasks: float) -> DataFrame:
+    wanted = materialize(_patterns(queries, _cuts(heads.where("side = 'query'")), "text_no"))
+    # Hashing a pattern reads the whole text, so a candidate skips the cuts that no query shares.
+    shared_cuts = _cuts(heads.where("side = 'candidate'")).join(wanted, "ends", "left_semi")
+    offered = _patterns(candidates, spread(shared_cuts, "text_no", tasks=tasks), "id")
+    pattern = ["hash", "second_hash", "edits"]
+    lowest = offered.join(wanted, pattern, "left_semi").groupBy(*pattern).agg(F.min("id").alias("id"))
+    return lowest.join(wanted, pattern).select("text_no", "id", "edits")
+
+
+def _matches_by_comparison(queries: DataFrame, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cut off a pair's common head and tail. Two edits can then only lie at the ends of what is left.
+
+    Spark's ``levenshtein`` would take quadratic time on long texts, even with a threshold.
+    """
+    offered = candidates.selectExpr("text_no AS candidate_no", "text AS other", "id")
+    longer = "(found + shiftleft(1, power))"
+    common_tail = f"""aggregate(
+        sequence(int(log2(room + 1)), 0), 0,
+        (found, power) -> if({longer} <= room AND endswith(text, right(other, {longer})), {longer}, found)
+    ) AS tail"""
+    cores = [f"substr({name}, length + 1, length({name}) - length - tail) AS {name}" for name in ("text", "other")]
+    middles = [
+        f"array({name}, substr({name}, 2), left({name}, length({name}) - 1), substr({name}, 2, length({name}) - 2))"
+        for name in ("text", "other")
+    ]
+    edits = f"if(greatest(length(text), length(other)) = 1, 1, if(arrays_overlap({', '.join(middles)}), 2, NULL))"
+    paired = (
+        pairs.join(queries.select("text_no", "text"), "text_no")
+        .join(offered, "candidate_no")
+        .selectExpr("*", "least(length(text), length(other)) - length AS room")
+        .selectExpr("*", common_tail)
+        .selectExpr("text_no", "id", *cores)
+    )
+    return where_computed(paired.selectExpr("text_no", "id", f"{edits} AS edits"), "edits IS NOT NULL")
+
+
 def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct ``text`` of the queries, the ``id`` and ``edit_distance`` of the closest candidate.
 
@@ -119,17 +182,12 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
     texts, tasks = materialize_measured(texts, F.expr(f"nvl(sum(length(text)), 0) / {CHARACTERS_PER_TASK}"))
     texts = spread(texts, "text_no", tasks=tasks)
     queries, candidates = texts.where("side = 'query'"), texts.where("side = 'candidate'")
-    forked_prefixes = materialize(_forked_prefixes(texts))
-    wanted = materialize(_patterns(queries, _cuts(queries, forked_prefixes, "candidate"), "text_no"))
-    # Hashing a pattern reads the whole text, so a candidate skips the cuts that no query shares.
-    shared_cuts = _cuts(candidates, forked_prefixes, "query").join(wanted, "ends", "left_semi")
-    offered = _patterns(candidates, spread(shared_cuts, "text_no", tasks=tasks), "id")
-    pattern = ["hash", "second_hash", "edits"]
+    heads = _heads(texts)
+    branches = _compared_branches(heads)
+    pairs = spread(_pairs(heads, branches), "text_no", "candidate_no", tasks=tasks)
     return (
-        offered.join(wanted, pattern, "left_semi")
-        .groupBy(*pattern)
-        .agg(F.min("id").alias("id"))
-        .join(wanted, pattern)
+        _matches_by_pattern(queries, candidates, heads.join(branches, "prefix", "left_anti"), tasks)
+        .unionByName(_matches_by_comparison(queries, candidates, pairs))
         .groupBy("text_no")
         .agg(F.expr("min(struct(edits, id)) AS best"))
         .join(queries.select("text_no", "text"), "text_no")
