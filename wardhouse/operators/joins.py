@@ -50,18 +50,20 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     return joined.select(*facts.columns, *[name for dimension in dimensions for name in dimension.labels])
 
 
-def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
+def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, times: DataFrame | None = None) -> DataFrame:
     """Give each event ``as_of``, the time of its key's latest change at or before it; null if there is none.
 
     Both sides have the columns ``key`` and ``time``. They are merged into one timeline that is
     scanned period by period, so no event is paired with several changes and a hot key is spread
     over many tasks. Aggregate by key and ``as_of`` before looking up what the change said.
+    For ``times`` see ``with_periods``.
     """
     instants = changes.where(F.col(key).isNotNull()).select(key, time).distinct()
     timeline = events.unionByName(instants.withColumn("_change", F.col(time)), allowMissingColumns=True)
     is_event = F.col("_change").isNull()
+    timeline = with_periods(timeline, time, times)
     return (
-        running_totals(with_periods(timeline, time), [key], [time, is_event], F.col("period"), ["_change"], F.max)
+        running_totals(timeline, [key], [time, is_event], F.col("period"), ["_change"], F.max)
         .where(is_event)
         .select(*events.columns, F.col("_change_before").alias("as_of"))
     )

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.execution import shuffle_partitions
-from wardhouse.sources.scratch import materialize_measured
 
 BUCKETS_PER_E_FOLD = 64
 PERIODS_PER_PARTITION = 4
-SAMPLES_PER_PERIOD = 100
 
 
 def magnitude_bucket(number: Column) -> Column:
@@ -25,20 +23,19 @@ def magnitude_bucket(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_E_FOLD)
 
 
-def with_periods(rows: DataFrame, time: str) -> DataFrame:
+def with_periods(rows: DataFrame, time: str, times: DataFrame | None = None) -> DataFrame:
     """Add ``period``, an order-preserving bucket for a ``timestamp_ntz`` column without nulls.
 
     The periods hold about equally many rows, so a backlog stamped within one hour is divided as
-    finely as a steady flow over years.
+    finely as a steady flow over years. Their edges come from one pass over the time column alone:
+    that of ``times``, if the rows themselves are costly to compute.
     """
-    seconds = F.expr(f"bigint({time} - TIMESTAMP_NTZ '1970-01-01')")
-    rows, count = materialize_measured(rows.withColumn("_seconds", seconds), F.count("*"))
+    seconds = F.expr(f"bigint({time} - TIMESTAMP_NTZ '1970-01-01') AS _seconds")
     periods = PERIODS_PER_PARTITION * shuffle_partitions(rows)
-    # The edges only balance the work, so a sample of bounded size is enough to place them.
-    sample = rows.sample(min(1.0, SAMPLES_PER_PERIOD * periods / max(count, 1)), seed=0)
-    edges = sample.approxQuantile("_seconds", [step / periods for step in range(1, periods)], 0.25 / periods)
-    splits = [-math.inf, *sorted(set(edges) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol="_seconds", outputCol="period").transform(rows).drop("_seconds")
+    steps = [step / periods for step in range(1, periods)]
+    edges = (times or rows).select(seconds).approxQuantile("_seconds", steps, 0.25 / periods)
+    periods_of = Bucketizer(splits=[-math.inf, *sorted(set(edges) or {0.0}), math.inf], inputCol="_seconds")
+    return periods_of.setOutputCol("period").transform(rows.select("*", seconds)).drop("_seconds")
 
 
 def running_totals(

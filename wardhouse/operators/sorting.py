@@ -2,54 +2,68 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.execution import partitions_for, shuffle_partitions
+from wardhouse.functions.money import is_finite
+from wardhouse.operators.execution import partitions_for
 from wardhouse.operators.quantiles import histogram, with_places
 from wardhouse.sources.scratch import materialize_measured
 
-SHARDS_PER_PARTITION = 4
 ROWS_PER_TASK = 50_000
 
-# A window partitioned by a double would shuffle the sorted rows again, so they are partitioned by
-# the number as a long. Numbers beyond its range share the nearest end, and are never sharded.
-_MISSING = "_number = double('Infinity')"
-_AS_LONG = f"if({_MISSING}, {2**63 - 1}, bigint(greatest(-9e18, least(_number, 9e18))))"
-_CAN_SHARD = f"{_MISSING} OR abs(_number) < 9e18"
+
+def _with_place(numbered: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add ``_place``, a place in the sorted table that lies in the same partition as the row's true one.
+
+    ``cuts`` are the numbers at which partitions end. The rows of such a number are spread over all
+    its places, so that a frequent number fills several partitions.
+    """
+    cuts = [(-math.inf, 1, 0), *sorted(cuts)]
+    numbers, firsts, frequencies = (F.lit(list(column))[F.col("_cut").cast("int")] for column in zip(*cuts))
+    splits = [number for number, _, _ in cuts if number < math.inf] + [math.inf]
+    if len(splits) > 2:
+        numbered = Bucketizer(splits=splits, inputCol="_number", outputCol="_cut").transform(numbered)
+    else:
+        numbered = numbered.withColumn("_cut", F.lit(0))
+    is_last_cut = F.col("_number") == cuts[-1][0]
+    offset = F.when(F.col("_number") == numbers, F.pmod("_lot", frequencies)).otherwise(frequencies)
+    numbered = numbered.withColumn("_cut", F.when(is_last_cut, len(cuts) - 1).otherwise(F.col("_cut")))
+    return numbered.withColumn("_place", firsts - 1 + offset)
 
 
 def sort_and_rank(rows: DataFrame, number: Column, rank: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Order all rows by an ascending whole number and add their ``rank``. Nulls come last and have none.
+    """Order all rows by an ascending number and add their ``rank``. Rows without a finite one come last, unranked.
 
-    Equal numbers share a rank and the following ranks are skipped. The ranks come from a
-    histogram and travel through the same sort as the rows, so no join is needed to attach them.
-    A number too frequent for one partition is cut into shards, each with its own copy of the rank.
-    A small table gets only as many partitions as it can fill with ``rows_per_task``.
+    Equal numbers share a rank and the following ranks are skipped. A histogram gives both the
+    ranks and the bounds of equally full partitions. The ranks travel through the same shuffle as
+    the rows, so no join is needed to attach them. A small table gets only as many partitions as it
+    can fill with ``rows_per_task``.
     """
-    numbered = rows.withColumn("_number", F.coalesce(number, F.lit(math.inf)))
-    shards = f"ceil(frequency / group_size * {SHARDS_PER_PARTITION * shuffle_partitions(rows)})"
-    ranks = with_places(histogram(numbered, [], "_number"), [], "_number").selectExpr(
-        "_number",
-        f"if({_MISSING}, NULL, first_place) AS _rank",
-        f"if({_CAN_SHARD}, {shards}, 1) AS _shards",
-        "group_size AS _count",
+    numbered = rows.withColumn("_number", F.when(is_finite(number), number + 0.0).otherwise(math.inf))
+    places = with_places(histogram(numbered, [], "_number"), [], "_number")
+    places, count = materialize_measured(places, F.expr("nvl(max(group_size), 1)"))
+    partitions = partitions_for(rows, count / rows_per_task)
+    size = -(-count // partitions)
+    # At most one number ends each partition.
+    cuts = places.where(f"last_place DIV {size} > (first_place - 1) DIV {size}")
+    placed = _with_place(
+        numbered.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns)),
+        cuts.select("_number", "first_place", "frequency").collect(),
     )
-    ranks, tasks = materialize_measured(ranks, F.expr(f"nvl(max(_count), 0) / {rows_per_task}"))
-    # Fewer than SHARDS_PER_PARTITION numbers per partition can be frequent enough for a second shard.
-    frequent = F.broadcast(ranks.where("_shards > 1").select("_number", "_shards"))
-    sharded = (
-        numbered.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(frequent, "_number", "left")
-        .select(*numbered.columns, F.expr("pmod(_lot, nvl(_shards, 1)) AS _shard"))
+    ranks = places.selectExpr(
+        "_number",
+        "if(_number < double('Infinity'), first_place, 0) AS _rank",
+        f"explode(sequence((first_place - 1) DIV {size}, (last_place - 1) DIV {size})) AS _part",
     )
-    copies = ranks.selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
     return (
-        sharded.unionByName(copies, allowMissingColumns=True)
-        .withColumn("_key", F.expr(_AS_LONG))
-        .repartitionByRange(partitions_for(rows, tasks), "_key", "_shard")
-        .withColumn(rank, F.max("_rank").over(Window.partitionBy("_key", "_shard").orderBy("_number")))
-        .where("_shards IS NULL")
-        .sortWithinPartitions("_key", "_shard", "_number")
+        placed.select(*numbered.columns, F.expr(f"_place DIV {size} AS _part"))
+        .unionByName(ranks, allowMissingColumns=True)
+        .withColumn("_part", F.col("_part").cast("int"))
+        .repartitionById(partitions, "_part")
+        .withColumn(rank, F.nullifzero(F.max("_rank").over(Window.partitionBy("_part", "_number"))))
+        .where("_rank IS NULL")
+        .sortWithinPartitions("_part", "_number")
         .select(*rows.columns, rank)
     )

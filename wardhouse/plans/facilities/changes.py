@@ -42,12 +42,27 @@ def current_facilities(spark: SparkSession, path: str) -> DataFrame:
     return PublishedTable(MAINTAINED_FACILITY, path).read(spark).where("NOT deleted").drop("deleted")
 
 
-def start_from_register(facilities: DataFrame, path: str) -> None:
-    """Publish the facility dimension as the table into which changes are merged."""
-    unchanged = facilities.selectExpr(
+def maintained_facilities(root: str) -> PublishedTable:
+    """Where the lake at ``root`` keeps its maintained dimension."""
+    return PublishedTable(MAINTAINED_FACILITY, f"{root}/{MAINTAINED_FACILITY.name}")
+
+
+def as_unchanged(facilities: DataFrame) -> DataFrame:
+    """The facility dimension as maintained records that no change has touched yet."""
+    return facilities.selectExpr(
         "*", "bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "false AS deleted"
     )
-    PublishedTable(MAINTAINED_FACILITY, path).publish(unchanged)
+
+
+def apply_changes(records: DataFrame) -> DataFrame:
+    """From records and changes together, each facility's last change, or all its records if it has none."""
+    winners = materialize(latest_changes(records.where("change_id IS NOT NULL")))
+    return records.where("change_id IS NULL").join(winners, "id", "left_anti").unionByName(winners)
+
+
+def start_from_register(facilities: DataFrame, path: str) -> None:
+    """Publish the facility dimension as the table into which changes are merged."""
+    PublishedTable(MAINTAINED_FACILITY, path).publish(as_unchanged(facilities))
 
 
 def upsert_facilities(changes: DataFrame, path: str) -> DataFrame:
@@ -57,10 +72,7 @@ def upsert_facilities(changes: DataFrame, path: str) -> DataFrame:
     facilities without a change stay as they are. The feed may come whole or in parts, in any order.
     """
     table = PublishedTable(MAINTAINED_FACILITY, path)
-    rows = table.together_with(changes)
-    winners = materialize(latest_changes(rows.where("change_id IS NOT NULL")))
-    untouched = rows.where("change_id IS NULL").join(winners, "id", "left_anti")
-    table.publish(untouched.unionByName(winners).hint("rebalance", *MAINTAINED_FACILITY.partition_by))
+    table.publish(apply_changes(table.together_with(changes)).hint("rebalance", *MAINTAINED_FACILITY.partition_by))
     return current_facilities(changes.sparkSession, path)
 
 
@@ -68,9 +80,10 @@ def facility_history(changes: DataFrame, target: str) -> DataFrame:
     """Write every version of every facility with the period in which it held. A delete only ends a version."""
     distinct = drop_copies(changes, ["change_id"])
     instants = changes.groupBy("id", "changed_at").agg(F.max("change_id").alias("change_id"))
+    instants = with_periods(instants, "changed_at", changes)
     # Scanned backwards in time, the earliest instant seen so far is the facility's next change.
     endings = running_totals(
-        with_periods(instants, "changed_at"), ["id"], [F.desc("changed_at")], -F.col("period"), ["changed_at"], F.min
+        instants, ["id"], [F.desc("changed_at")], -F.col("period"), ["changed_at"], F.min
     ).selectExpr("change_id", "true AS last_of_instant", "changed_at_before AS next_instant")
     versions = (
         distinct.where("NOT deleted")

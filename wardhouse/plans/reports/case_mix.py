@@ -20,10 +20,10 @@ def case_mix_index(facts: DataFrame) -> DataFrame:
     case = ["apr_drg_code", SEVERITY]
     mean_cents = F.expr("sum(cents) / sum(discharge_count) AS usual_cents")
     cells = positive_amounts(facts, "total_costs", "facility_id", *case)
-    cells = cells.groupBy("facility_id", *case).agg(*count_and_cents())
+    cells = materialize(cells.groupBy("facility_id", *case).agg(*count_and_cents()))
     expected = F.expr("sum(discharge_count * usual_cents) / sum(discharge_count) AS expected_cents")
     return (
-        cells.join(cells.groupBy(*case).agg(mean_cents), case)
+        cells.join(materialize(cells.groupBy(*case).agg(mean_cents)), case)
         .groupBy("facility_id")
         .agg(F.expr("sum(discharge_count) AS discharges"), F.expr("sum(cents) AS cents"), expected)
         .withColumn("case_mix_index", F.col("expected_cents") / cells.agg(mean_cents).scalar())
@@ -44,7 +44,7 @@ def stay_versus_expected(facts: DataFrame) -> DataFrame:
     facility is paired with another. Cases that no other facility treats are left out.
     """
     stays = facts.select("facility_id", "apr_drg_code", SEVERITY, "age_group", "days_of_stay")
-    cells = (
+    cells = materialize(
         where_computed(stays, "facility_id IS NOT NULL AND apr_drg_code IS NOT NULL AND days_of_stay >= 0")
         .groupBy("facility_id", "apr_drg_code", SEVERITY, "age_group")
         .agg(F.expr("count(*) AS stays"), F.expr("sum(days_of_stay) AS days"))
@@ -52,7 +52,7 @@ def stay_versus_expected(facts: DataFrame) -> DataFrame:
     )
     everywhere = cells.groupBy("peers").agg(F.expr("sum(stays) AS all_stays"), F.expr("sum(days) AS all_days"))
     return (
-        cells.join(everywhere, "peers")
+        cells.join(materialize(everywhere), "peers")
         .where("all_stays > stays")
         .groupBy("facility_id")
         .agg(

@@ -112,5 +112,5 @@ def rank_discharges_by_charges(lines: DataFrame, target: str, rows_per_task: int
     Equal charges share a rank. Lines without finite charges have none and come last.
     """
     shown = lines.select(*[name for name in RANKED_DISCHARGE.columns if name != "charge_rank"])
-    ranked = sort_and_rank(shown, -cents("total_charges"), "charge_rank", rows_per_task)
+    ranked = sort_and_rank(shown, -F.col("total_charges"), "charge_rank", rows_per_task)
     return RANKED_DISCHARGE.replace(ranked, target)

@@ -70,9 +70,10 @@ def zip_costs_as_of(lines: DataFrame, facilities: DataFrame, changes: DataFrame)
     moves = changes.selectExpr(
         "id AS facility_id", "changed_at AS moment", "change_id", "if(deleted, NULL, zip_code) AS moved_to"
     )
+    times = lines.selectExpr("exported_at AS moment").union(moves.select("moment"))
     totals = (F.expr("sum(discharge_count) AS discharge_count"), F.expr("sum(cents) AS cents"))
     periods = (
-        as_of_join(exports, moves, key="facility_id", time="moment")
+        as_of_join(exports, moves, key="facility_id", time="moment", times=times)
         .groupBy("facility_id", F.col("as_of").alias("moment"))
         .agg(*totals)
         .join(first_per_group(moves, instant, [F.desc("change_id")]), instant, "left")
