@@ -63,6 +63,14 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan(name))
 
 
+@pytest.mark.parametrize("name", ["reconcile_star", "case_mix_index", "stay_versus_expected"])
+def test_small_lookups_are_broadcast_however_large_the_raw_table(spark, medium_lake, configure, capsys, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    QUERIES[name](spark, medium_lake).explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_one_severity_is_read_without_opening_the_others(spark, small_lake, tmp_path):
     stored = DISCHARGE.replace(Lake(spark, small_lake).discharges, DISCHARGE.under(str(tmp_path)))
     expected = stored.where("apr_severity_of_illness_code = 4").count()

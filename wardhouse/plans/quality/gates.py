@@ -74,11 +74,8 @@ def published_discharges(root: str) -> PublishedTable:
     return PublishedTable(DISCHARGE, f"{root}/published_discharge")
 
 
-def publish_checked_batches(raw: DataFrame, root: str) -> DataFrame:
-    """Publish the batches that pass all four rules, hold the others back whole, and return the verdicts.
-
-    Publishing is the last step and is atomic: until then readers see the earlier fact table.
-    """
+def screen_batches(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store each batch's verdict and the failing batches under ``root``; return the verdicts and the other raw rows."""
     verdicts = (
         to_discharges(raw, keep=["batch_id"])
         .groupBy("batch_id")
@@ -89,5 +86,15 @@ def publish_checked_batches(raw: DataFrame, root: str) -> DataFrame:
     # Both outputs are split off by the failing batches alone, which are usually few enough to broadcast.
     failing = materialize(verdicts.where("NOT published").select("batch_id"))
     HELD_BATCHES.write(raw.join(failing, "batch_id", "left_semi"), HELD_BATCHES.under(root))
-    published_discharges(root).publish(to_discharges(raw.join(failing, "batch_id", "left_anti")))
+    return verdicts, raw.join(failing, "batch_id", "left_anti")
+
+
+def publish_checked_batches(raw: DataFrame, root: str) -> DataFrame:
+    """Publish the batches that pass all four rules, hold the others back whole, and return the verdicts.
+
+    Publishing is the last step and is atomic: until then readers see the earlier fact table. From
+    then on, reports on the lake at ``root`` read the published facts.
+    """
+    verdicts, passed = screen_batches(raw, root)
+    published_discharges(root).publish(to_discharges(passed))
     return verdicts

@@ -9,6 +9,8 @@ from wardhouse.operators.profiling import commonest_value
 from wardhouse.plans.schemas import APR_MDC_CODE, MEDICAL_FACILITY
 from wardhouse.plans.star.convert import mdc_labels
 from wardhouse.plans.star.dimensions import drg_dimension, facility_dimension, mdc_dimension
+from wardhouse.sources.published import PublishedTable
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Table
 
 ZIP_CODE = r"\A[0-9]{5}(?:-[0-9]{4})?\z"
@@ -45,7 +47,8 @@ def reconcile_star(facts: DataFrame, facilities: DataFrame, drg_codes: DataFrame
         F.expr("count(*) AS facts"), F.sum(cents("total_charges")).alias("cents")
     )
     for name, dimension in dimensions.items():
-        groups = dimension.label(groups, "listings").selectExpr("* EXCEPT (listings)", f"nvl(listings, 0) AS {name}")
+        listings = materialize(dimension.per_key().select(dimension.fact_key, F.col("listings").alias(name)))
+        groups = groups.join(listings, dimension.fact_key, "left").fillna({name: 0})
 
     match_counts = {"none": "1", **{name: name for name in dimensions}, "all": " * ".join(dimensions)}
     effects = [
@@ -76,9 +79,9 @@ def drg_mdc_mismatches(facts: DataFrame, drg_codes: DataFrame) -> DataFrame:
     )
 
 
-def canonical_mdc_labels(raw: DataFrame, target: str) -> DataFrame:
-    """Write an MDC dimension with only each code's most frequent label, so that joins to it multiply nothing."""
-    repaired = (
+def commonest_mdc_labels(raw: DataFrame) -> DataFrame:
+    """An MDC dimension with only each code's most frequent label, so that joins to it multiply nothing."""
+    return (
         mdc_labels(raw)
         .where("code IS NOT NULL")
         .groupBy("code", F.col("description").alias("value"))
@@ -90,7 +93,16 @@ def canonical_mdc_labels(raw: DataFrame, target: str) -> DataFrame:
             F.expr("sum(frequency) AS discharge_count"),
         )
     )
-    return CANONICAL_MDC_CODE.replace(repaired, target)
+
+
+def canonical_mdc_codes(root: str) -> PublishedTable:
+    """The dimension that ``canonical_mdc_labels`` maintains under ``root``."""
+    return PublishedTable(CANONICAL_MDC_CODE, f"{root}/{CANONICAL_MDC_CODE.name}")
+
+
+def canonical_mdc_labels(raw: DataFrame, root: str) -> DataFrame:
+    """Publish the ``commonest_mdc_labels`` as the MDC dimension of the lake at ``root``."""
+    return canonical_mdc_codes(root).publish(commonest_mdc_labels(raw))
 
 
 def check_facilities(facilities: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wardhouse.functions.text import to_double, to_int
 from wardhouse.operators import profiling
 from wardhouse.operators.checks import log_report
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.quality import gates, integrity
+from wardhouse.plans.quality import drift, gates, integrity, masking
 from wardhouse.plans.schemas import RAW_DISCHARGES, RAW_FACILITIES, RAW_INFECTIONS, SEVERITY
 from wardhouse.sources.scratch import scratch_path
 
@@ -60,8 +60,7 @@ def drg_mdc_mismatches(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def canonical_mdc_labels(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Store an MDC dimension with exactly one label per code."""
-    target = scratch_path(spark, integrity.CANONICAL_MDC_CODE.name)
-    return integrity.canonical_mdc_labels(Lake(spark, lake_dir).read(RAW_DISCHARGES), target)
+    return integrity.canonical_mdc_labels(Lake(spark, lake_dir).read(RAW_DISCHARGES), scratch_path(spark, "repaired"))
 
 
 def check_facilities(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -81,3 +80,14 @@ def publish_checked_batches(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Publish only the deliveries that pass the discharge rules, and return the verdict on each."""
     raw = Lake(spark, lake_dir).read(RAW_DISCHARGES)
     return gates.publish_checked_batches(raw, scratch_path(spark, "checked_batches"))
+
+
+def discharge_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Measure how far each fact column's distribution moves from one year to the next."""
+    return drift.discharge_drift(Lake(spark, lake_dir).discharges)
+
+
+def publish_masked_extract(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Store an extract in which every combination of identifying traits is shared by at least eleven lines."""
+    target = scratch_path(spark, masking.MASKED_DISCHARGE.name)
+    return masking.publish_masked_extract(Lake(spark, lake_dir).lines, target).rows
