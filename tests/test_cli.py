@@ -71,6 +71,7 @@ def test_raw_files_can_be_counted_and_previewed(clean_files, capsys):
         "rank-discharges {lake} {out}",
         "quarantine-discharges {lake} {out}",
         "publish-checked-batches {lake} {out}",
+        "publish-masked-extract {lake} {out}",
         "append-new-discharges {lake} {out} 1",
         "reload-late-years {lake} {out} --since 2014-07-01",
         "upsert-facilities {lake} {out}",

@@ -8,9 +8,10 @@ from tests import lakes
 from tests.comparison import assert_matches_sql
 from wardhouse.plans import schemas
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.reports.queries import top_zip_codes_by_cost
+from wardhouse.plans.reports.queries import most_prevalent_drg_per_facility, top_drg_by_charges, top_zip_codes_by_cost
 from wardhouse.plans.sql import statement, with_views
 from wardhouse.plans.star import loads, refresh
+from wardhouse.sources.tables import UnfinishedTableError
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,28 @@ def test_a_restart_redoes_only_the_unfinished_loads(spark, tmp_path, odd_files,
     assert refresh.refresh_star(spark, odd_files, root, "2014-01-01T07:00").written == []
 
 
+def test_reports_refuse_a_star_whose_refresh_or_load_failed(spark, tmp_path, odd_files, odd_lake):
+    root, mixed = str(tmp_path / "star"), f"{tmp_path}/*.csv"
+    refresh.refresh_star(spark, odd_files, root)
+    for name, headers in (("a.csv", schemas.DISCHARGE_HEADERS), ("b.csv", schemas.DISCHARGE_HEADERS[::-1])):
+        lakes.write_csv(tmp_path / name, headers, [lakes.discharge()])
+
+    def assert_reports_raise():
+        for report in (top_zip_codes_by_cost, top_drg_by_charges, most_prevalent_drg_per_facility):
+            pytest.raises(UnfinishedTableError, report, spark, root)
+
+    # The first failure leaves whole tables of two runs, and the second half a table.
+    for discharges in (f"{tmp_path}/late.csv", mixed):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND|FAILED_READ_FILE"):
+            refresh.refresh_star(spark, replace(odd_files, discharges=discharges), root)
+        assert_reports_raise()
+    refresh.refresh_star(spark, odd_files, root)
+    assert_matches_sql(top_zip_codes_by_cost(spark, root), statement("reports/top_zip_codes_by_cost"), odd_lake)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loads.build_discharge(spark, mixed, schemas.DISCHARGE.under(root))
+    assert_reports_raise()
+
+
 @pytest.mark.parametrize("failures", [1, 2])
 def test_a_failed_load_is_tried_exactly_once_more(spark, tmp_path, failures):
     attempts = []

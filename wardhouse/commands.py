@@ -25,15 +25,14 @@ from wardhouse.plans.maintenance import incremental, layout
 from wardhouse.plans.models import costs, long_stay, mortality
 from wardhouse.plans.models import queries as model_queries
 from wardhouse.plans.models.training import FIRST_SCORED_YEAR
-from wardhouse.plans.quality import gates
+from wardhouse.plans.quality import cost_reports, gates, integrity, masking
 from wardhouse.plans.quality import queries as quality_queries
 from wardhouse.plans.reports import queries as report_queries
 from wardhouse.plans.reports.distributions import rank_discharges_by_charges
-from wardhouse.plans.star import loads, refresh, rules, wide
+from wardhouse.plans.star import loads, refresh, release, rules, wide
 from wardhouse.plans.star import queries as star_queries
 from wardhouse.sources import landing
 from wardhouse.sources.json_files import report_unsound
-from wardhouse.sources.published import PublishedTable
 from wardhouse.streaming import loads as stream_loads
 from wardhouse.streaming import monitors
 from wardhouse.streaming.feed import Feed
@@ -183,6 +182,19 @@ def publish_checked_batches(spark: SparkSession, lake: str, root: str) -> None:
     gates.publish_checked_batches(Lake(spark, lake).read(schemas.RAW_DISCHARGES), root)
 
 
+def publish_masked_extract(spark: SparkSession, lake: str, target: str) -> None:
+    """Write the discharges with identifying traits masked, and log how many lines each level released."""
+    masking.publish_masked_extract(Lake(spark, lake).lines, target)
+
+
+def reconcile_cost_reports(
+    spark: SparkSession, source: str, lake: str, root: str, output: str | None = None, rows: int = 20
+) -> None:
+    """Load the cost report files at SOURCE into tables under ROOT, and compare them with the lake's discharges."""
+    reports = cost_reports.load_cost_reports(spark, source, root)
+    _deliver(cost_reports.reconcile_cost_reports(reports, Lake(spark, lake).discharges), output, rows)
+
+
 def append_new_discharges(spark: SparkSession, lake: str, target: str, load_run: int) -> None:
     """Add the raw lines that the fact table at TARGET does not hold yet."""
     incremental.append_new_discharges(Lake(spark, lake).read(schemas.RAW_DISCHARGES), target, load_run)
@@ -202,12 +214,12 @@ def repartition_discharges(
     layout.repartition_discharges(spark, source, target, file_row_limit).show(200)
 
 
-def upsert_facilities(spark: SparkSession, lake: str, target: str) -> None:
-    """Merge the change feed into the dimension at TARGET, which starts from the register if it is new."""
-    tables = Lake(spark, lake)
-    if not PublishedTable(changes.MAINTAINED_FACILITY, target).version(spark):
-        changes.start_from_register(tables.facilities, target)
-    changes.upsert_facilities(tables.facility_changes, target)
+def upsert_facilities(spark: SparkSession, lake: str, root: str) -> None:
+    """Merge the change feed into the facility dimension under ROOT, which starts from the register if it is new."""
+    tables, maintained = Lake(spark, lake), changes.maintained_facilities(root)
+    if not maintained.version(spark):
+        changes.start_from_register(tables.original(schemas.MEDICAL_FACILITY), maintained.path)
+    changes.upsert_facilities(tables.facility_changes, maintained.path)
 
 
 def facility_history(spark: SparkSession, lake: str, target: str) -> None:
@@ -215,14 +227,33 @@ def facility_history(spark: SparkSession, lake: str, target: str) -> None:
     changes.facility_history(Lake(spark, lake).facility_changes, target)
 
 
-def merge_code_books(spark: SparkSession, lake: str, target: str) -> None:
-    """Merge the local editions into the DRG table at TARGET, which starts from the master if it is new."""
-    tables = Lake(spark, lake)
-    if not PublishedTable(reconcile.MERGED_DRG_CODE, target).version(spark):
-        reconcile.start_from_master(tables.read(schemas.DRG_CODE_BOOK), target)
+def merge_code_books(spark: SparkSession, lake: str, root: str) -> None:
+    """Merge the local editions into the DRG dimension under ROOT, which starts from the master if it is new."""
+    tables, merged = Lake(spark, lake), reconcile.merged_drg_codes(root)
+    if not merged.version(spark):
+        reconcile.start_from_master(tables.read(schemas.DRG_CODE_BOOK), merged.path)
     editions = tables.read(schemas.CODE_BOOK_EDITIONS)
-    report_unsound(editions, f"{target}/{loads.REJECTED_FOLDER}")
-    reconcile.merge_code_books(editions, target)
+    report_unsound(editions, f"{merged.path}/{loads.REJECTED_FOLDER}")
+    reconcile.merge_code_books(editions, merged.path)
+
+
+def repair_mdc_labels(spark: SparkSession, lake: str, root: str) -> None:
+    """Publish an MDC dimension with one label per code under ROOT."""
+    integrity.canonical_mdc_labels(Lake(spark, lake).read(schemas.RAW_DISCHARGES), root)
+
+
+def release_star(
+    spark: SparkSession, discharges: str, facilities: str, feed: str, code_book: str, editions: str, root: str
+) -> None:
+    """From five raw Parquet tables, make checked facts and maintained dimensions current under ROOT all at once."""
+    raw_paths = {
+        schemas.RAW_DISCHARGES: discharges,
+        schemas.RAW_FACILITIES: facilities,
+        schemas.FACILITY_CHANGES: feed,
+        schemas.DRG_CODE_BOOK: code_book,
+        schemas.CODE_BOOK_EDITIONS: editions,
+    }
+    release.release_star(spark, raw_paths, root)
 
 
 def train(spark: SparkSession, model: Literal[*MODELS], lake: str, path: str, year: int = FIRST_SCORED_YEAR) -> None:
@@ -258,6 +289,7 @@ COMMANDS = (
     *(refresh_star, build_discharge, build_facility, build_drg_codes, build_mdc_codes, load_discharge_folder),
     *(check_code_tables, check_discharge_table, quarantine_discharges, publish_checked_batches),
     *(query, sql, preview, census, describe_landing, publish_wide_table, rank_discharges),
-    *(append_new_discharges, reload_late_years, repartition_discharges),
-    *(upsert_facilities, facility_history, merge_code_books, train, score, stream, stream_zip_code_costs),
+    *(publish_masked_extract, reconcile_cost_reports, append_new_discharges, reload_late_years, repartition_discharges),
+    *(upsert_facilities, facility_history, merge_code_books, repair_mdc_labels, release_star),
+    *(train, score, stream, stream_zip_code_costs),
 )

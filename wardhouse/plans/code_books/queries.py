@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.operators import reshape
 from wardhouse.plans.code_books import editions, reconcile
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.schemas import CODE_BOOK_EDITIONS, CODE_BOOK_MEMBERS, DRG_CODE_BOOK
+from wardhouse.plans.schemas import APR_DRG_CODE, CODE_BOOK_EDITIONS, CODE_BOOK_MEMBERS, DRG_CODE_BOOK
 from wardhouse.sources.json_files import report_unsound
 from wardhouse.sources.scratch import scratch_path
 
@@ -45,7 +45,7 @@ def edition_entries(spark: SparkSession, lake_dir: str) -> DataFrame:
 def diff_code_books(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Show how far each edition departs from the master code book."""
     lake = Lake(spark, lake_dir)
-    return reconcile.diff_code_books(lake.read(CODE_BOOK_EDITIONS), lake.drg_codes)
+    return reconcile.diff_code_books(lake.read(CODE_BOOK_EDITIONS), lake.original(APR_DRG_CODE))
 
 
 def merge_code_books(spark: SparkSession, lake_dir: str) -> DataFrame:

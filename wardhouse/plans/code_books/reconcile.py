@@ -56,6 +56,16 @@ def _newest(entries: DataFrame) -> DataFrame:
     return winners.where("code IS NOT NULL")
 
 
+def newest_entries(code_book: DataFrame, editions: DataFrame) -> DataFrame:
+    """The newest entry for each code of the master and of all editions."""
+    return _newest(_entries(code_book).unionByName(_entries(editions)))
+
+
+def merged_drg_codes(root: str) -> PublishedTable:
+    """Where the lake at ``root`` keeps its merged code book."""
+    return PublishedTable(MERGED_DRG_CODE, f"{root}/{MERGED_DRG_CODE.name}")
+
+
 def start_from_master(code_book: DataFrame, path: str) -> None:
     """Publish the master code book, one entry per code, as the table into which editions are merged."""
     PublishedTable(MERGED_DRG_CODE, path).publish(_newest(_entries(code_book)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans.facilities import changes, geography, matching, networks
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.schemas import RAW_DISCHARGES, RAW_FACILITIES
+from wardhouse.plans.schemas import MEDICAL_FACILITY, RAW_DISCHARGES, RAW_FACILITIES
 from wardhouse.sources.scratch import scratch_path
 
 
@@ -12,7 +12,7 @@ def upsert_facilities(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Store the facility dimension and bring it up to date with the change feed."""
     lake = Lake(spark, lake_dir)
     path = scratch_path(spark, changes.MAINTAINED_FACILITY.name)
-    changes.start_from_register(lake.facilities, path)
+    changes.start_from_register(lake.original(MEDICAL_FACILITY), path)
     return changes.upsert_facilities(lake.facility_changes, path).drop("changed_at")
 
 

@@ -1,16 +1,22 @@
 """A lake: a root folder with one ``<table>.parquet`` file or folder for each table."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import schemas
+from wardhouse.plans.code_books.reconcile import merged_drg_codes
+from wardhouse.plans.facilities.changes import maintained_facilities
+from wardhouse.plans.quality.gates import published_discharges
+from wardhouse.plans.quality.integrity import canonical_mdc_codes
 from wardhouse.plans.star import convert
+from wardhouse.plans.star.refresh import is_refreshing
+from wardhouse.plans.star.release import current_release
 from wardhouse.session import run_together
 from wardhouse.sources import folders
 from wardhouse.sources.scratch import scratch_path
-from wardhouse.sources.tables import Table
+from wardhouse.sources.tables import Table, UnfinishedTableError, is_finished
 
 _DERIVATIONS = {
     schemas.DISCHARGE: (schemas.RAW_DISCHARGES, convert.to_discharges),
@@ -18,41 +24,74 @@ _DERIVATIONS = {
     schemas.APR_DRG_CODE: (schemas.DRG_CODE_BOOK, convert.to_drg_codes),
     schemas.APR_MDC_CODE: (schemas.RAW_DISCHARGES, convert.to_mdc_codes),
 }
+_PUBLISHED = {
+    schemas.DISCHARGE: published_discharges,
+    schemas.MEDICAL_FACILITY: maintained_facilities,
+    schemas.APR_DRG_CODE: merged_drg_codes,
+    schemas.APR_MDC_CODE: canonical_mdc_codes,
+}
 
 
 @dataclass(frozen=True)
 class Lake:
     """The tables under one root.
 
-    A star table is read from storage if the root holds it, as it does after a refresh, and is
-    otherwise converted on the fly from the raw table. Reports thus run on either kind of folder.
+    A star table is read in the most carefully checked form that the root holds:
+
+    1. from the current release, which one ``Lake`` object looks up once for all four tables
+    2. as published by the batch gate or by the job that maintains the dimension
+    3. as stored by a load; if that load or a refresh has not finished, reading raises an error
+    4. converted on the fly from the raw table
     """
 
     spark: SparkSession
     root: str
 
-    def _holds(self, table: Table) -> bool:
-        return folders.exists(self.spark, table.under(self.root))
+    @cached_property
+    def _release(self) -> str | None:
+        return current_release(self.spark, self.root)
+
+    def _as_loaded(self, table: Table) -> DataFrame | None:
+        path = table.under(self.root)
+        is_stored = folders.exists(self.spark, path)
+        if is_refreshing(self.spark, self.root) or is_stored and not is_finished(self.spark, path):
+            raise UnfinishedTableError(f"{path} is being written, or its run failed and must be started again")
+        return table.read(self.spark, path) if is_stored else None
+
+    def _held(self, table: Table) -> DataFrame | None:
+        """A star table from storage, if the root holds it in any form."""
+        if self._release:
+            return table.read(self.spark, table.under(self._release))
+        published = _PUBLISHED[table](self.root)
+        if published.version(self.spark):
+            rows = published.read(self.spark)
+            return (rows.where("NOT deleted") if "deleted" in rows.columns else rows).select(*table.columns)
+        return self._as_loaded(table)
+
+    def original(self, table: Table) -> DataFrame:
+        """A star table as loaded or converted, before any gate, change or merge."""
+        source, to_table = _DERIVATIONS[table]
+        return self._as_loaded(table) or to_table(self.read(source))
 
     def read(self, table: Table) -> DataFrame:
         """One raw or star table, with its declared schema."""
-        if table in _DERIVATIONS and not self._holds(table):
-            source, to_table = _DERIVATIONS[table]
-            return to_table(self.read(source))
+        if table in _DERIVATIONS:
+            return self._held(table) or self.original(table)
         return table.read(self.spark, table.under(self.root))
 
     def stored_path(self, table: Table) -> str:
-        """Where a star table is stored; if the root lacks it, it is first written to scratch space."""
-        if self._holds(table):
-            return table.under(self.root)
+        """The path of a copy of a star table in scratch space."""
         path = scratch_path(self.spark, table.name)
         table.write(self.read(table), path)
         return path
 
     def stored(self, *tables: Table) -> list[DataFrame]:
-        """Star tables as read from their ``stored_path``."""
-        paths = run_together(self.spark, [partial(self.stored_path, table) for table in tables])
-        return [table.read(self.spark, path) for table, path in zip(tables, paths)]
+        """Star tables as read from storage. Those that the root lacks are first written to scratch space."""
+        held = {table: self._held(table) for table in tables}
+        lacking = [table for table in tables if held[table] is None]
+        paths = run_together(self.spark, [partial(self.stored_path, table) for table in lacking])
+        held |= {table: table.read(self.spark, path) for table, path in zip(lacking, paths)}
+        return [held[table] for table in tables]
 
     @property
     def discharges(self) -> DataFrame:

@@ -103,7 +103,7 @@ def market_concentration(spark: SparkSession, lake_dir: str) -> DataFrame:
 def zip_costs_as_of(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Costs per ZIP code, with each facility placed where it stood at the time."""
     lake = Lake(spark, lake_dir)
-    return regions.zip_costs_as_of(lake.lines, lake.facilities, lake.facility_changes)
+    return regions.zip_costs_as_of(lake.lines, lake.original(MEDICAL_FACILITY), lake.facility_changes)
 
 
 def stay_percentiles(spark: SparkSession, lake_dir: str) -> DataFrame:

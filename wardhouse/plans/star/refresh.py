@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _KEYS = {DISCHARGE: "facility_id", MEDICAL_FACILITY: "id", APR_DRG_CODE: "code", APR_MDC_CODE: "code"}
 
+# Refreshes are numbered, and each leaves one marker here as it begins and one as it ends.
+_JOURNAL = "_refreshes"
+
 Load = Callable[[str], object]
 """Replaces one table at the path that it is given."""
 
@@ -53,12 +56,23 @@ def star_loads(spark: SparkSession, raw: RawFiles) -> dict[Table, Load]:
     }
 
 
+def _last_refresh(spark: SparkSession, root: str) -> tuple[int, bool]:
+    """The number of the latest refresh, and whether it has yet to end."""
+    number = folders.count_matching(spark, f"{root}/{_JOURNAL}", "*.begun")
+    return number, bool(number) and not folders.exists(spark, f"{root}/{_JOURNAL}/{number}.ended")
+
+
+def is_refreshing(spark: SparkSession, root: str) -> bool:
+    """Whether a refresh has begun and not ended, so that the tables may be partial or from different runs."""
+    return _last_refresh(spark, root)[1]
+
+
 def run_loads(spark: SparkSession, loads: Mapping[Table, Load], root: str, run_id: str) -> list[str]:
     """Run, side by side, the loads that this run has not finished, and name the tables written.
 
     A finished load leaves a marker inside its table's folder. Whatever replaces the table takes the
     marker with it, so a marker never vouches for another run's files or for half a table. A load
-    that fails is tried once more.
+    that fails is tried once more. Until all have finished, the root ``is_refreshing``.
     """
 
     def marker(table: Table) -> str:
@@ -73,7 +87,12 @@ def run_loads(spark: SparkSession, loads: Mapping[Table, Load], root: str, run_i
         folders.create_marker(spark, marker(table))
 
     unfinished = [table for table in loads if not folders.exists(spark, marker(table))]
+    number, is_open = _last_refresh(spark, root)
+    if not is_open:
+        number += 1
+        folders.create_marker(spark, f"{root}/{_JOURNAL}/{number}.begun")
     run_together(spark, [partial(complete, table) for table in unfinished])
+    folders.create_marker(spark, f"{root}/{_JOURNAL}/{number}.ended")
     return [table.name for table in unfinished]
 
 
