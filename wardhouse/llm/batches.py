@@ -56,7 +56,8 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
     sizes = pc.binary_length(values).fill_null(0) if is_text else np.full(len(values), values.nbytes // len(values))
     sizes = np.maximum(sizes, _LEAST_ROW_BYTES)
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
+    even_bytes = sizes.sum() / max(round(sizes.sum() / slice_bytes), 1)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // even_bytes, prepend=-1)).tolist()
     yield from map(slice, starts, [*starts[1:], len(values)])
 
 

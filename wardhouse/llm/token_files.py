@@ -10,7 +10,6 @@ A token folder holds two Parquet tables, so that Spark's commit protocol and any
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -19,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from wardhouse.llm.batches import ship_library, slices, whole_text
 from wardhouse.llm.range_coder import BLOCK_IDS, ID_TYPE, decode_blocks, encode_blocks
+from wardhouse.llm.tokeniser import Tokeniser, load_tokeniser
 from wardhouse.llm.vocabularies import broadcast_vocabulary
-from wardhouse.llm.words import LOOKUP_BYTES, WordCache, bounds_of, split_words
+from wardhouse.llm.words import LOOKUP_BYTES, bounds_of
 from wardhouse.sources import folders
 
 SEGMENT_IDS = 64 * BLOCK_IDS
@@ -48,35 +47,6 @@ _FILE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
 }
-_SPACING_PROBE = " Two  words,\tthen\r\n\x0b\x0cit's 42 more. "
-
-
-class _Tokeniser:
-    """A tokenizer file. If it ignores white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._word_ids = WordCache(self._encode, pa.list_(pa.uint32())) if whole == sum(words, []) else None
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's ids."""
-        if self._word_ids:
-            words, bounds = split_words(texts)
-            ids = self._word_ids.lookup(words)
-        else:
-            ids, bounds = pa.array(self._encode(texts.to_pylist()), pa.list_(pa.uint32())), slice(None)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
-
-
-@lru_cache(maxsize=1)
-def _tokeniser(definition: bytes) -> _Tokeniser:
-    return _Tokeniser(definition)
 
 
 def _runs(items: Iterable, size: Callable[[object], int], enough: int) -> Iterator[list]:
@@ -92,7 +62,7 @@ def _runs(items: Iterable, size: Callable[[object], int], enough: int) -> Iterat
         yield run
 
 
-def _documents(batches: Iterable[pa.RecordBatch], tokenise: _Tokeniser, end_id: int) -> Iterator[tuple]:
+def _documents(batches: Iterable[pa.RecordBatch], tokenise: Tokeniser, end_id: int) -> Iterator[tuple]:
     for batch in batches:
         for rows in slices(batch["text"], LOOKUP_BYTES):
             ids, bounds = tokenise(batch["text"][rows])
@@ -129,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     definition = broadcast_vocabulary(tokenizer_path)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _documents(batches, _tokeniser(definition.value), end_id)
+        documents = _documents(batches, load_tokeniser(definition.value), end_id)
         for segment in _recoded(_segments(documents, TaskContext.get().partitionId()), encode_blocks):
             yield pa.RecordBatch.from_pylist([segment], _SEGMENTS)
 

@@ -7,12 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardhouse.llm.batches import slices
-
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CACHED_WORDS = 2_000_000
 # Each lookup passes over the whole cache once, so it pays to look up much text at a time.
-LOOKUP_BYTES = 8 << 20
+LOOKUP_BYTES = 16 << 20
+_NEW_WORDS_AT_ONCE = 1 << 18
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -55,6 +54,11 @@ def locate(word_spans: list[tuple[int, int]], text: str, word: re.Pattern = WORD
     return [(places[first][0], places[end - 1][1]) for first, end in word_spans]
 
 
+def _strings(words: pa.Array) -> list[str]:
+    """Several times faster than ``to_pylist``, which goes through a scalar object for each word."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordCache:
     """Remembers what a costly function gives for each word, in Arrow arrays. When full it starts afresh."""
 
@@ -77,7 +81,8 @@ class WordCache:
         if len(missing):
             new_words = encoded.dictionary.take(missing)
             new_values = [
-                pa.array(self._compute(new_words[rows].to_pylist()), self._result) for rows in slices(new_words)
+                pa.array(self._compute(_strings(new_words.slice(first, _NEW_WORDS_AT_ONCE))), self._result)
+                for first in range(0, len(new_words), _NEW_WORDS_AT_ONCE)
             ]
             places[missing] = len(self._words) + np.arange(len(missing))
             self._words = pa.concat_arrays([self._words, new_words])
