@@ -30,11 +30,10 @@ ID_TYPE = np.dtype("<u4")
 _HEADER = struct.Struct("<IHHH")
 _ALPHABET_CODEC = pa.Codec("zstd")
 
-_PRECISION = 30
-_SURE = 1 << (_PRECISION // 2)
-# Leaves order 0 at least one unit of probability for each of its counts.
-_MOST_TRUST = _SURE - 128
-_PAIR_SLOTS = 2048
+# Probabilities fit 16-bit integers, and the coder's range lasts for two symbols between refills.
+_PRECISION = 15
+_SURE = (1 << _PRECISION) - 1
+_PAIR_SLOTS = 1024
 # The weights adapt after every stride of ids, and order 0 whenever the ids seen have doubled.
 _STRIDE = 16
 _FIRST_RECOUNT = 256
@@ -51,7 +50,7 @@ class _Mixture:
     """The models of many blocks. Symbols are places in a block's alphabet, and the last axis is the block."""
 
     def __init__(self, alphabet_sizes: np.ndarray):
-        blocks, width = len(alphabet_sizes), int(alphabet_sizes.max())
+        blocks, width = len(alphabet_sizes), int(alphabet_sizes.max()) + 1
         self._rows, self._pair_rows = np.arange(blocks) * width, np.arange(blocks) * _PAIR_SLOTS
         self._after_one = np.zeros(blocks * width, np.int16)
         self._after_two = np.zeros(blocks * _PAIR_SLOTS, np.int16)
@@ -65,14 +64,17 @@ class _Mixture:
     def _tabulate(self) -> None:
         ends = np.cumsum(self._counts, axis=1, dtype=np.int32)
         self._total = ends[:, -1].copy()
-        self._below_and_count = ((ends - self._counts) << 16 | self._counts).ravel()
+        self._below = (ends - self._counts).astype(np.int16).ravel()
         self._symbol_at = None
 
     def _weigh(self) -> None:
-        two, one = self._trust
-        self._weight_two, self._weight_one = two * _SURE, (_SURE - two) * one
-        self._unit = (_SURE - two) * (_SURE - one) // self._total
-        self.last_point = (self._weight_two + self._weight_one + self._unit * self._total - 1).astype(np.uint64)
+        """Share out the probability, leaving order 0 at least one unit for each of its counts."""
+        spare = _SURE - self._total
+        two = spare * self._trust[0] >> _PRECISION
+        one = (spare - two) * self._trust[1] >> _PRECISION
+        unit, unused = np.divmod(_SURE - two - one, self._total)
+        share = unused * two // (two + one + 1)
+        self._weight_two, self._weight_one, self._unit = np.int16([two + share, one + unused - share, unit])
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that order 2 and order 1 expect next."""
@@ -91,7 +93,7 @@ class _Mixture:
         right[1] &= ~right[0]
         hits = right.sum(axis=1, dtype=np.int32)
         tries = np.stack([np.full_like(hits[0], _STRIDE), _STRIDE - hits[0]])
-        self._trust = np.minimum(self._trust + (hits * _SURE - tries * self._trust) // (2 * _STRIDE), _MOST_TRUST)
+        self._trust += (hits * _SURE - tries * self._trust) // (2 * _STRIDE)
         if len(history) == max(_FIRST_RECOUNT, 2 * self._counted) < BLOCK_IDS:
             seen = np.bincount((self._rows + history[self._counted :]).ravel(), minlength=self._counts.size)
             self._counts += seen.reshape(self._counts.shape)
@@ -101,9 +103,11 @@ class _Mixture:
 
     def interval(self, symbols: np.ndarray, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each symbol's share of the mixed distribution, given the two predictions."""
-        entry = self._below_and_count.take(self._rows + symbols)
-        start = self._unit * (entry >> 16) + self._weight_two * (two < symbols) + self._weight_one * (one < symbols)
-        size = self._unit * (entry & 0xFFFF) + self._weight_two * (two == symbols) + self._weight_one * (one == symbols)
+        places = self._rows + symbols
+        below = self._below.take(places)
+        count = self._below[1:].take(places) - below
+        start = self._unit * below + self._weight_two * (two < symbols) + self._weight_one * (one < symbols)
+        size = self._unit * count + self._weight_two * (two == symbols) + self._weight_one * (one == symbols)
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def symbol_at(self, points: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -112,8 +116,8 @@ class _Mixture:
             blocks, width = self._counts.shape
             self._symbol_at = np.repeat(np.tile(np.arange(width, dtype=np.int16), blocks), self._counts.ravel())
             self._first_slots = bounds_of(self._total)[:-1]
-        past_two = points - self._unit * (self._below_and_count.take(self._rows + two) >> 16)
-        past_one = points - self._unit * (self._below_and_count.take(self._rows + one) >> 16)
+        past_two = points - self._unit * self._below.take(self._rows + two)
+        past_one = points - self._unit * self._below.take(self._rows + one)
         predicted = np.minimum(np.maximum(past_two - self._weight_one * (one < two), 0), self._weight_two)
         predicted += np.minimum(np.maximum(past_one - self._weight_two * (two <= one), 0), self._weight_one)
         return self._symbol_at.take(self._first_slots + (points - predicted) // self._unit)
@@ -122,7 +126,7 @@ class _Mixture:
 def _range_encode(symbols: np.ndarray, lengths: np.ndarray, mixture: _Mixture) -> list[bytes]:
     steps, blocks = symbols.shape
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, _FULL_RANGE, np.uint64)
-    words, firsts = np.empty(blocks * (steps + 1), np.uint64), np.arange(blocks) * (steps + 1)
+    words, firsts = np.empty(blocks * (steps // 2 + 1), np.uint64), np.arange(blocks) * (steps // 2 + 1)
     cursors = firsts.copy()
     for first in range(0, steps, _STRIDE):
         stride = symbols[first : first + _STRIDE]
@@ -133,15 +137,16 @@ def _range_encode(symbols: np.ndarray, lengths: np.ndarray, mixture: _Mixture) -
         starts, sizes = mixture.interval(stride, *guesses)
         finished = np.arange(first, first + len(stride), dtype=np.int16)[:, None] >= lengths
         starts[finished], sizes[finished] = 0, 1 << _PRECISION
-        for start, size in zip(starts, sizes):
+        for step, (start, size) in enumerate(zip(starts, sizes)):
             width >>= _PRECISION
             low += width * start
             width *= size
-            narrow = (width < 1 << _KEPT_BITS).nonzero()[0]
-            settled, places = low[narrow], cursors[narrow]
-            words[places], cursors[narrow] = settled >> _KEPT_BITS, places + 1
-            low[narrow] = settled << 33 >> 1
-            width[narrow] <<= 32
+            if step % 2:
+                narrow = (width < 1 << _KEPT_BITS).nonzero()[0]
+                settled, places = low[narrow], cursors[narrow]
+                words[places], cursors[narrow] = settled >> _KEPT_BITS, places + 1
+                low[narrow] = settled << 33 >> 1
+                width[narrow] <<= 32
         mixture.adapt(symbols[: first + _STRIDE], guesses)
     words[cursors] = low >> _KEPT_BITS
     return [_carried(words[first : last + 1], int(rest)) for first, last, rest in zip(firsts, cursors, low)]
@@ -166,15 +171,16 @@ def _range_decode(codes: Sequence[bytes], steps: int, mixture: _Mixture) -> np.n
         for step, row in enumerate(stride):
             guesses[0, step], guesses[1, step] = two, one = mixture.predict()
             width >>= _PRECISION
-            row[:] = mixture.symbol_at(np.minimum(offset // width, mixture.last_point).astype(np.int32), two, one)
+            row[:] = mixture.symbol_at(np.minimum(offset // width, _SURE - 1).astype(np.int16), two, one)
             start, size = mixture.interval(row, two, one)
             mixture.observe(row)
             offset -= width * start
             width *= size
-            narrow = (width < 1 << _KEPT_BITS).nonzero()[0]
-            places = cursors[narrow]
-            offset[narrow], cursors[narrow] = offset[narrow] << 32 | words.take(places, mode="clip"), places + 1
-            width[narrow] <<= 32
+            if step % 2:
+                narrow = (width < 1 << _KEPT_BITS).nonzero()[0]
+                places = cursors[narrow]
+                offset[narrow], cursors[narrow] = offset[narrow] << 32 | words.take(places, mode="clip"), places + 1
+                width[narrow] <<= 32
         mixture.adapt(symbols[: first + _STRIDE], guesses)
     return symbols
 
@@ -185,7 +191,8 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids")
     lengths = np.array([len(ids) for ids in blocks], np.int16)
     place_of = np.empty(max(int(ids.max()) for ids in blocks) + 1, np.int16)
-    symbols, alphabet_sizes, heads = np.zeros((len(blocks), lengths.max()), np.int16), [], []
+    even_length = lengths.max() + lengths.max() % 2
+    symbols, alphabet_sizes, heads = np.zeros((len(blocks), even_length), np.int16), [], []
     for row, ids in zip(symbols, blocks):
         indexes, present = ids.astype(np.intp), np.zeros(len(place_of), bool)
         present[indexes] = True
