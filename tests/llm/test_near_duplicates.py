@@ -72,6 +72,17 @@ def test_no_link_is_lost_when_crowds_are_cut_into_blocks(spark, many_partitions,
     assert [row.class_id for row in by_id(classes)] == brute_force(texts)
 
 
+def test_a_crowd_that_only_shares_a_template_costs_linear_work(spark, monkeypatch):
+    seats, links_within = [], near_duplicates._links_within
+    monkeypatch.setattr(
+        near_duplicates, "_links_within", lambda rows, *rest: seats.append(rows.count()) or links_within(rows, *rest)
+    )
+    texts = [f"{prose(0, 100)} {prose(seed, 14 + seed % 30)}" for seed in range(1, 2001)]
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_texts=16))
+    assert all(row.doc_id == row.class_id for row in classes.collect())
+    assert sum(seats) < 4 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [
         *[(5, prose(1, 100))] * 2,

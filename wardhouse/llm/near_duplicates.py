@@ -5,8 +5,9 @@
    and the members of all buckets with the same hub are that hub's neighbourhood.
 3. A neighbourhood is cut into blocks of bounded size, each with the hub in it. A task links up
    one block and returns at most one link per member.
-4. If a neighbourhood needed several blocks, the members that have not yet joined the hub's class
-   meet the other blocks too, so cutting it up loses no link.
+4. Cutting up a crowded neighbourhood must lose no link, but to have all its blocks meet would
+   take quadratic work. An exact bound from the rarest shingles of each text shows which few could
+   still join another class, and only those meet.
 """
 
 from dataclasses import dataclass
@@ -14,19 +15,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import batched, quoted, text_digest, unused_name, whole_text
 from wardhouse.llm.dart_minhash import band_hashes, derive, shingle_sets
 from wardhouse.llm.words import expand
 from wardhouse.operators.graph import connected_components
-from wardhouse.sources.scratch import materialize, materialize_measured
+from wardhouse.sources.scratch import materialize, materialize_measured, materialize_result
 
 BROADCAST_TEXTS = 500_000
 
 _LINKS = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()}))
 _COLUMNS_AT_ONCE = 8192
+# Keeps rounding from ruling out a pair that lies exactly on the threshold.
+_LENIENCY = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -49,13 +52,23 @@ def _bands(similarity: Similarity, texts: pa.Array) -> list:
     return list(band_hashes(shingle_sets(texts, similarity.shingle_words), similarity.bands, similarity.band_width))
 
 
-def _block_classes(texts: pa.Array, similarity: Similarity) -> np.ndarray:
-    """For each text of a block, the first text of its class within the block, by exact similarity."""
+def _units(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each unit of weight. Numbering a shingle's occurrences makes the overlap a plain one."""
     sets = shingle_sets(texts, similarity.shingle_words)
-    # Numbering the occurrences of a shingle turns the weighted overlap into a plain one.
     entries, occurrences = expand(sets.weights)
-    _, units, holders = np.unique(derive(sets.elements[entries], occurrences), return_inverse=True, return_counts=True)
-    owners, is_shared = sets.owners[entries], holders[units] > 1
+    return sets.owners[entries], derive(sets.elements[entries], occurrences).view(np.int64)
+
+
+def _unit_lists(similarity: Similarity, texts: pa.Array) -> pa.ListArray:
+    owners, units = _units(texts, similarity)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), units)
+
+
+def _block_classes(texts: pa.Array, similarity: Similarity) -> np.ndarray:
+    """For each text of a block, the first text of its class within the block, by exact similarity."""
+    owners, hashes = _units(texts, similarity)
+    _, units, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    is_shared = holders[units] > 1
     totals = np.bincount(owners)
     can_link = np.bincount(owners, is_shared) / totals >= similarity.threshold
     labels, candidates = np.arange(len(texts)), np.flatnonzero(can_link)
@@ -89,10 +102,9 @@ def _block_links(similarity: Similarity, blocks: pa.ListArray) -> list:
     return [links(block.values) for block in blocks]
 
 
-def _lookup(rows: DataFrame) -> DataFrame:
+def _lookup(written: DataFrame) -> DataFrame:
     """A table with a short row per text, marked for broadcast if it is small, so the corpus need not be shuffled."""
-    rows, count = materialize_measured(rows, F.count("*"))
-    return F.broadcast(rows) if count <= BROADCAST_TEXTS else rows
+    return F.broadcast(written) if written.count() <= BROADCAST_TEXTS else written
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -121,9 +133,9 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = _lookup(nodes.join(members, "node", "left_semi").select("node", F.struct("digest", "doc_id").alias("row")))
+    wanted = nodes.join(members, "node", "left_semi").select("node", F.struct("digest", "doc_id").alias("row"))
     rows = docs.select(F.struct(text_digest().alias("digest"), "doc_id").alias("row"), whole_text().alias("text"))
-    return materialize(rows.join(wanted, "row").select("node", "text").distinct())
+    return materialize(rows.join(_lookup(materialize(wanted)), "row").select("node", "text").distinct())
 
 
 def _links_within(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,25 +152,59 @@ def _first_seats(members: DataFrame, crowds: DataFrame) -> DataFrame:
     return sized.selectExpr("hub", "node", f"explode({blocks}) AS block")
 
 
-def _second_seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Seats at which each block of strays, the members outside the hub's class, meets each later block."""
-    classed = materialize(
-        members.join(components, "node", "left")
-        .join(components.toDF("hub", "hub_component"), "hub", "left")
-        .selectExpr("hub", "node", "share", "nvl(component, node) <> nvl(hub_component, hub) AS is_stray")
+def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's rarest shared units, one of which must be the first that it has in common with a partner.
+
+    The overlap is at most what the text has from that ``unit`` on, which limits the partner's
+    ``weight`` to the text's ``reach``.
+    """
+    lists = batched(partial(_unit_lists, similarity), pa.list_(pa.int64()), F.col("text"))
+    units = materialize(crowd.withColumn("units", lists).drop("text"))
+    units = units.selectExpr("* EXCEPT (units)", "size(units) AS weight", "explode(units) AS unit")
+    shared = units.join(materialize(units.groupBy("unit").count().where("count > 1")), "unit")
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "unit"))
+    threshold = similarity.threshold * _LENIENCY
+    reaching = shared.withColumn("reach", from_here_on * (1 + 1 / threshold) - F.col("weight")).drop("count")
+    return materialize(reaching.where(F.col("reach") >= threshold * F.col("weight")))
+
+
+def _undecided(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """New neighbourhoods, of the texts that are within reach at a unit at which another class is too.
+
+    The ``hub`` comes from the largest class there, and members of other classes are strays.
+    """
+    prefixes = _prefixes(crowd, similarity)
+    bounds = prefixes.groupBy("unit").agg(F.min("weight").alias("lightest"), F.max("reach").alias("furthest"))
+    within_reach = prefixes.join(materialize(bounds), "unit").where("lightest <= reach AND weight <= furthest")
+    within_reach = materialize(within_reach)
+    contested = within_reach.groupBy("unit").agg(
+        F.expr("max(struct(class_size, component, node)) AS hub"), F.expr("min(component) <> max(component) AS mixed")
     )
-    sizes = classed.groupBy("hub").agg(
+    members = within_reach.join(materialize(contested.where("mixed")), "unit")
+    return members.selectExpr("hub.node AS hub", "node", "share", "component <> hub.component AS is_stray").distinct()
+
+
+def _second_seats(members: DataFrame) -> DataFrame:
+    """Seats at which each block of strays meets each later block."""
+    sizes = members.groupBy("hub").agg(
         F.expr("ceil(sum(if(is_stray, share, 0))) AS strays"), F.expr("ceil(sum(if(is_stray, 0, share))) AS others")
     )
     own = "if(is_stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     return (
-        classed.join(materialize(sizes.where("strays > 0")), "hub")
+        members.join(materialize(sizes), "hub")
         .selectExpr("hub", "node", f"{own} AS own", "explode(sequence(0, strays + if(is_stray, others, 0) - 1)) AS met")
         .where("own <> met")
         .selectExpr("hub", "node", "array(least(own, met), greatest(own, met)) AS block")
     )
 
 
+def _crowd(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct members with their ``text``, their ``component`` so far and its ``class_size``."""
+    sizes = materialize(components.groupBy("component").agg(F.count("*").alias("class_size")))
+    classed = members.select("node", "share").distinct().join(components.join(sizes, "component"), "node", "left")
+    return classed.withColumn("component", F.coalesce("component", "node")).fillna(1).join(texts, "node")
+
+
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after adding further links."""
     for end in ("a", "b"):
@@ -179,11 +225,12 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     if not n_crowds:
         return components
     components = materialize(components)
-    seats = _second_seats(members.join(crowds, "hub", "left_semi"), components)
+    crowd = _crowd(members.join(crowds, "hub", "left_semi"), components, texts)
+    seats = _second_seats(materialize(_undecided(crowd, similarity)))
     return _merged(components, _links_within(seats, texts, similarity))
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``digest, class_id, leads`` for the texts of every class that has more than one row."""
     nodes = _nodes(docs, similarity)
     shared = materialize(
@@ -193,7 +240,11 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     firsts = shared.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, digest)) AS first"))
     labelled = shared.join(materialize(firsts), "component")
-    return _lookup(labelled.selectExpr("digest", "first.doc_id AS class_id", "digest = first.digest AS leads"))
+    return labelled.selectExpr("digest", "first.doc_id AS class_id", "digest = first.digest AS leads")
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    return _lookup(materialize_result(docs.sparkSession, partial(_shared_classes, docs, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
