@@ -1,6 +1,7 @@
 """Template deduction and main-text extraction. All sites here are made up."""
 
 import html
+import random
 import re
 
 from tests.llm.samples import by_id, prose, with_extra_columns
@@ -43,6 +44,33 @@ def test_the_template_finds_an_article_that_the_page_alone_does_not(spark):
     assert alone != texts[-1]
 
 
+def test_layouts_that_name_nothing(spark):
+    layouts = [
+        "<div>{menu}</div><div><div><h1>{title}</h1>{body}</div><div>{teaser}</div><div>{comments}</div></div>",
+        "<table><tr><td>{teaser}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{comments}</table><p>{notice}",
+        "<div><h1>Daily Nothing</h1>{menu}</div><div><h1>{title}</h1>{body}<div><h3>Letters</h3>{comments}</div></div>",
+        "<div class=q>{notice}</div><div class=r><h1>{title}</h1></div><div class=s>{body}</div><div class=t>{teaser}",
+        "<p>{teaser}</p><div class='page with-sidebar'><h2>{title}</h2>{lines}<ul><li>{menu}</ul></div>",
+        "<div>{menu}</div><div><div>{title}</div>{boxes}</div><div>{teaser}</div>",
+    ]
+    rng, pages, expected = random.Random(1), [], []
+    for number in range(20 * len(layouts)):
+        title, *paragraphs = (prose(rng.random(), size) for size in [5, *rng.choices(range(5, 120), k=rng.randint(1, 7))])
+        parts = {
+            "title": title,
+            "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            "boxes": "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+            "lines": "<br><br>".join(paragraphs),
+            "menu": " ".join(f"<a href=/>{prose(rng.random(), 2)}</a>" for _ in range(6)),
+            "teaser": prose(rng.random(), 15),
+            "notice": prose(0, 60),
+            "comments": "".join(f"<div><p>{prose(rng.random(), 60)}</p></div>" for _ in range(rng.randrange(6))),
+        }
+        pages.append((f"http://site{number % len(layouts)}.example", layouts[number % len(layouts)].format(**parts)))
+        expected.append(" ".join([title, *paragraphs]))
+    assert texts_of(spark, pages) == expected
+
+
 def test_classes_nest_and_those_without_a_fixed_order_are_left_out(spark):
     def page(number):
         items = "<li><h2>x</h2></li>" * (2 + number)

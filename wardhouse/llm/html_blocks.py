@@ -1,7 +1,8 @@
 """Reading HTML, however malformed, as a sequence of tokens: block elements and the blocks of text in them.
 
 An element's token is its role, a hash of its path of tags and class names. The same tag in two
-places is thus two tokens, and the items of a list are one. A block's token is a hash of its role and its text.
+places is thus two tokens, and the items of a list are one. Layout boxes without a name are told
+apart by their position instead. A block's token is a hash of its role and its text.
 """
 
 import html
@@ -15,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 ROOT = 0
 
-# Elements that group blocks, those that are or structure one, and those without content.
+# Elements that group blocks, those that are or structure one, those used for layout, and those without content.
 CONTAINER_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table tbody td tfoot "
     "thead tr".split()
@@ -24,6 +25,7 @@ _BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary th "
     "ul".split()
 )
+_LAYOUT_TAGS = frozenset(("div", "table", "td", "tr"))
 _IGNORED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 # The open elements that a start tag ends, innermost first. Every block element ends a paragraph.
 _IMPLIED_ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
@@ -48,18 +50,23 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without)[-_][a-z]+")
 _MAY_LABEL = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 
 class Role(NamedTuple):
-    """The elements of one path. ``labelled`` says that their markup calls them furniture."""
+    """The elements of one path. ``labelled`` says that their markup calls them furniture.
+
+    ``position`` counts a nameless layout box among its like from one, and is zero for other elements.
+    """
 
     token: int
     parent: int
     tag: str
     labelled: bool
+    position: int
 
 
 class Block(NamedTuple):
@@ -76,16 +83,18 @@ def _labels(tag: str, attributes: str) -> tuple[str, bool]:
     if not _MAY_LABEL.search(attributes):
         return "", tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    labels = _LAYOUT_FLAG.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))).strip()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _LABEL_WORD.findall(labels)))
-    return "".join(_LABEL_WORD.findall(labels.strip().partition(" ")[0])), bool(hidden or named or tag in _FURNITURE_TAGS)
+    return "".join(_LABEL_WORD.findall(labels.partition(" ")[0])), bool(hidden or named or tag in _FURNITURE_TAGS)
 
 
 @lru_cache(maxsize=4096)
-def _role(parent: int, tag: str, attributes: str) -> Role:
+def _role(parent: int, tag: str, attributes: str, boxes_before: int | None) -> Role:
     name, labelled = _labels(tag, attributes)
-    return Role(xxh3_64_intdigest(f"<{tag} {name} {labelled}".encode(), parent) >> 1, parent, tag, labelled)
+    position = 0 if name or boxes_before is None else boxes_before + 1
+    token = xxh3_64_intdigest(f"<{tag} {name} {labelled} {position}".encode(), parent) >> 1
+    return Role(token, parent, tag, labelled, position)
 
 
 def _decoded(text: str) -> str:
@@ -103,7 +112,8 @@ class Page:
         self.sequence: list[int] = [ROOT]
         self.roles: dict[int, Role] = {}
         self.blocks: list[Block] = []
-        self._open = [Role(ROOT, ROOT, "body", False)]
+        self._open = [Role(ROOT, ROOT, "body", False, 0)]
+        self._boxes_seen = [0]
         self._open_tags: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -143,7 +153,9 @@ class Page:
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if self._open[-1].tag == ended:
                     self._close()
-            role = _role(self._open[-1].token, tag, attributes)
+            role = _role(self._open[-1].token, tag, attributes, self._boxes_seen[-1] if tag in _LAYOUT_TAGS else None)
+            self._boxes_seen[-1] += bool(role.position)
+            self._boxes_seen.append(0)
             self.roles[role.token] = role
             self.sequence.append(role.token)
             self._open.append(role)
@@ -177,6 +189,7 @@ class Page:
         if self._muted_depth == len(self._open):
             self._muted_depth = 0
         role = self._open.pop()
+        self._boxes_seen.pop()
         self._open_tags[role.tag] -= 1
         self.sequence.append(~role.token)
         return role.tag
@@ -206,7 +219,7 @@ class Page:
         """
         with_main, with_headline, prose = self.holders("main"), self.holders("h1"), self.prose_under(self.blocks)
         found, in_article = set(), set()
-        for token, parent, tag, labelled in self.roles.values():
+        for token, parent, tag, labelled, _ in self.roles.values():
             if tag == "article" or parent in in_article:
                 in_article.add(token)
             is_content = token in with_headline and (token in in_article or 2 * prose[token] > prose[ROOT])

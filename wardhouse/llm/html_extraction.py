@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import batched, unused_name, whole_text, with_fields
-from wardhouse.llm.html_blocks import CONTAINER_TAGS, ROOT, Block, Page
+from wardhouse.llm.html_blocks import CONTAINER_TAGS, ROOT, Block, Page, Role
 from wardhouse.llm.html_templates import deduce_templates, host_of, number_lists, per_host
 
 # The share of a slot's prose with which a slot inside it takes over: on its own, and if it holds
@@ -16,59 +16,99 @@ DOMINANT_SHARE = 0.6
 MARKED_SHARE = 0.2
 
 
-def _main_slot(page: Page, content: list[Block], template: dict[int, float], furniture: set[int]) -> int:
-    """The innermost container that still holds the article.
-
-    A slot of the template weighs what the host's pages put into it on average, less its fixed
-    text, so a short article beats a long teaser. Other elements weigh what they hold on this page.
-    """
-    varying = [block for block in content if block.token not in template]
-    own, fixed = page.prose_under(varying), page.prose_under(block for block in content if block.token in template)
-    weight = {token: template[token] - fixed[token] if token in template else own[token] for token in own}
-    marked, headed = page.holders("article", "main", outside=furniture), page.holders("h1", outside=furniture)
-    containers, loose_prose = defaultdict(list), defaultdict(int)
-    for role in page.roles.values():
-        if role.tag not in CONTAINER_TAGS:
-            loose_prose[role.parent] += own[role.token]
-        elif role.token not in furniture:
-            containers[role.parent].append(role.token)
-
-    def claim(inner: int, slot: int) -> int:
-        if inner in marked and (inner in headed or weight[inner] >= MARKED_SHARE * weight[slot]):
-            return 3 + (inner in headed)
-        if loose_prose[slot] > (MARKED_SHARE * own[slot] if slot == ROOT else 0):
-            return 0
-        if inner in headed and weight[inner] >= MARKED_SHARE * weight[slot]:
+class _FilledTemplate:
+    """One page laid over its host's template, which maps markup and fixed text to their mean prose."""
+
+    def __init__(self, page: Page, template: dict[int, float]):
+        furniture = page.furniture()
+        self._roles, self._template = page.roles, template
+        self._blocks = [block for block in page.blocks if block.role not in furniture]
+        self._varying = page.prose_under(block for block in self._blocks if block.token not in template)
+        self._fixed = page.prose_under(block for block in self._blocks if block.token in template)
+        self._marked = page.holders("article", "main", outside=furniture)
+        self._headed = page.holders("h1", outside=furniture)
+        self._paragraph_holders = {
+            role.parent for role in page.roles.values() if role.tag == "p" and self._varying[role.token]
+        }
+        self._has_loose_headline = any(
+            role.tag == "h1" and role.parent == ROOT and self._varying[role.token] for role in page.roles.values()
+        )
+        self._inner_slots, self._loose_prose = defaultdict(list), dict(self._varying)
+        for role in page.roles.values():
+            if role.tag in CONTAINER_TAGS and role.token not in furniture:
+                self._inner_slots[role.parent].append(role.token)
+                self._loose_prose[role.parent] -= self._varying[role.token]
+
+    def _tag(self, token: int) -> str:
+        return "body" if token == ROOT else self._roles[token].tag
+
+    def _share(self, inner: int, slot: int) -> float:
+        """How much of a slot's varying prose lies in a slot within it.
+
+        For slots of the template that is the mean over the host's pages, so that a short article
+        still beats a long teaser. For others it is what this page has.
+        """
+        if inner in self._template and slot in self._template:
+            part, whole = (self._template[token] - self._fixed[token] for token in (inner, slot))
+        else:
+            part, whole = self._varying[inner], self._varying[slot]
+        return part / whole if whole > 0 else 0
+
+    def _claim(self, inner: int, slot: int) -> int:
+        """How strongly a slot within another claims to hold the whole article; zero if it does not."""
+        share, is_headed = self._share(inner, slot), inner in self._headed
+        if inner in self._marked and (is_headed or share >= MARKED_SHARE or not self._varying[slot]):
+            return 3 + is_headed
+        if is_headed and (share >= MARKED_SHARE or inner in self._paragraph_holders):
             return 2
-        return weight[inner] >= DOMINANT_SHARE * weight[slot] > 0
-
-    slot = ROOT
-    while containers[slot] and (slot == ROOT or page.roles[slot].tag != "article"):
-        strength, _, inner = max((claim(inner, slot), weight[inner], inner) for inner in containers[slot])
-        if not strength:
-            break
-        slot = inner
-    return slot
+        if self._loose_prose[slot] and (slot != ROOT or self._has_loose_headline):
+            return 0
+        # Unless the template knows it, one of several nameless boxes may be just a long paragraph.
+        is_slot = inner in self._template or not self._roles[inner].position
+        return int(share >= (DOMINANT_SHARE if is_slot else 1))
+
+    def _main_slot(self) -> int:
+        """The innermost container that still holds the article."""
+        slot = ROOT
+        while self._inner_slots[slot] and self._tag(slot) != "article":
+            claims = ((self._claim(inner, slot), self._share(inner, slot), inner) for inner in self._inner_slots[slot])
+            strength, _, inner = max(claims)
+            if not strength:
+                break
+            slot = inner
+        return slot
+
+    def _belongs(self, role: Role, slot: int) -> bool:
+        """Whether an element within the main slot is part of the article.
+
+        A box that the template captions is a slot of its own, such as one for comments. A list or
+        box of nothing but links is a menu, unless the page itself calls the slot its article.
+        """
+        if role.tag in CONTAINER_TAGS and self._fixed[role.token] and role.parent in self._paragraph_holders:
+            return role.token in self._headed
+        is_only_links = not self._varying[role.token] and role.tag in ("div", "ul", "ol", "table")
+        return not is_only_links or self._tag(slot) == "article" or role.token in self._headed
+
+    def main_text(self) -> str:
+        """The main slot's blocks without fixed text, after the page's headline if that stands outside."""
+        slot = self._main_slot()
+        inside = {slot}
+        for role in self._roles.values():
+            if role.parent in inside and self._belongs(role, slot):
+                inside.add(role.token)
+        lacks_headline = slot not in self._headed and self._tag(slot) != "article"
+
+        def is_wanted(block: Block) -> bool:
+            is_headline = self._tag(block.role) == "h1"
+            if block.role in inside:
+                return block.token not in self._template or is_headline and slot != ROOT
+            return is_headline and lacks_headline and block.prose > 0 and block.token not in self._template
+
+        return " ".join(block.text for block in self._blocks if is_wanted(block))
 
 
 def _main_text(source: str, tokens: list[int], mean_prose: list[float]) -> tuple[str, int]:
-    page, template = Page(source), dict(zip(tokens, mean_prose))
-    furniture = page.furniture()
-    content = [block for block in page.blocks if block.role not in furniture]
-    slot = _main_slot(page, content, template, furniture)
-    # Unless the page itself calls the slot its article, a list or box of nothing but links is a menu.
-    is_article, prose = slot != ROOT and page.roles[slot].tag == "article", page.prose_under(content)
-    inside, headlines = {slot}, set()
-    for token, parent, tag, _ in page.roles.values():
-        if parent in inside and (is_article or prose[token] or tag not in ("div", "ul", "ol", "table")):
-            inside.add(token)
-        if tag == "h1" and slot != ROOT:
-            headlines.add(token)
-    text = " ".join(
-        block.text
-        for block in content
-        if block.role in inside and (block.token not in template or block.role in headlines)
-    )
+    text = _FilledTemplate(Page(source), dict(zip(tokens, mean_prose))).main_text()
     return text, len(text)
 
 
