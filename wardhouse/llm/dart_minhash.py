@@ -17,6 +17,7 @@ import xxhash
 
 from wardhouse.llm.words import bounds_of, expand, split_words
 
+_ELEMENTS_AT_ONCE = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # The distribution function of the number of darts in a cell of area one, which is Poisson.
 _DARTS_PER_CELL = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
@@ -92,9 +93,11 @@ def signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     rank_limits = coordinates * (math.log(coordinates) + 2) / totals
     earliest = np.full((len(totals), coordinates), np.inf)
     while len(sets.owners):
-        owners, darts, ranks = _darts(sets, rank_limits)
-        places = owners * coordinates + ((darts & 0xFFFFFF) * coordinates >> 24).astype(np.int64)
-        np.minimum.at(earliest.reshape(-1), places, ranks)
+        for first in range(0, len(sets.owners), _ELEMENTS_AT_ONCE):
+            some = WeightedSets(*(part[first : first + _ELEMENTS_AT_ONCE] for part in sets))
+            owners, darts, ranks = _darts(some, rank_limits)
+            places = owners * coordinates + ((darts & 0xFFFFFF) * coordinates >> 24).astype(np.int64)
+            np.minimum.at(earliest.reshape(-1), places, ranks)
         unfilled = np.isinf(earliest).any(axis=1)[sets.owners]
         sets, rank_limits = WeightedSets(*(part[unfilled] for part in sets)), 2 * rank_limits
     return earliest.view(np.uint64)

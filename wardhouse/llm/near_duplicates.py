@@ -27,7 +27,7 @@ from wardhouse.sources.scratch import materialize, materialize_measured, materia
 BROADCAST_TEXTS = 500_000
 
 _LINKS = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()}))
-_COLUMNS_AT_ONCE = 8192
+_MATRIX_CELLS = 1 << 22
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _LENIENCY = 1 - 1e-9
 
@@ -77,7 +77,7 @@ def _block_classes(texts: pa.Array, similarity: Similarity) -> np.ndarray:
 
     counted = is_shared & can_link[owners]
     rows, columns = (np.cumsum(can_link) - 1)[owners[counted]], (np.cumsum(holders > 1) - 1)[units[counted]]
-    strips, columns = np.divmod(columns, _COLUMNS_AT_ONCE)
+    strips, columns = np.divmod(columns, _MATRIX_CELLS // len(candidates))
     overlap = np.zeros((len(candidates), len(candidates)))
     for strip in range(strips.max() + 1):
         incidence = np.zeros((len(candidates), columns.max() + 1), np.float32)
@@ -109,7 +109,8 @@ def _lookup(written: DataFrame) -> DataFrame:
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: ``node, digest, copies, bands``, its least ``doc_id`` and its ``share`` of a block."""
-    share = F.greatest(F.octet_length(whole_text()) / similarity.block_bytes, F.lit(1 / similarity.block_texts))
+    by_size = F.least(F.octet_length(whole_text()) / similarity.block_bytes, F.lit(0.5))
+    share = F.greatest(by_size, F.lit(1 / similarity.block_texts))
     bands = batched(partial(_bands, similarity), pa.list_(pa.int64()), whole_text(), slice_bytes=1 << 18)
     return materialize(
         docs.select("doc_id", text_digest().alias("digest"), share.alias("share"), bands.alias("bands"))
