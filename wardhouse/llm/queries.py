@@ -40,8 +40,9 @@ def byte_bpe_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def maximal_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Render the logged conversations that no other one continues."""
-    return format_chats(read_table(spark, corpus_dir, "conversations"))
+    """Render the logged conversations that no other one continues, with the trained spans as ``start:end``."""
+    spans = F.array_join(F.transform("trained_spans", lambda span: F.concat_ws(":", span.start, span.end)), ",")
+    return format_chats(read_table(spark, corpus_dir, "conversations")).withColumn("trained_spans", spans)
 
 
 def token_file_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's measures of repetition, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assessed = assess_quality(read_table(spark, corpus_dir, "documents"))
-    return assessed.select("doc_id", *counts, "base_failed", "kept", "covered_chars", "longest_repeat")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "covered_chars")
 
 
 def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
