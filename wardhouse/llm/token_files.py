@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardhouse.llm.batches import ship_library, slices, whole_text
-from wardhouse.llm.range_coder import BLOCK_IDS, ID_TYPE, decode_blocks, encode_blocks
+from wardhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from wardhouse.llm.tokeniser import Tokeniser, load_tokeniser
 from wardhouse.llm.vocabularies import broadcast_vocabulary
 from wardhouse.llm.words import LOOKUP_BYTES, bounds_of
@@ -83,6 +83,7 @@ def _segments(documents: Iterable[tuple], shard: int) -> Iterator[dict]:
 def _recoded(segments: Iterable[dict], code: Callable[[list], list]) -> Iterator[dict]:
     """Encode or decode the blocks of the segments, enough of them at a time to fill the coder's arrays."""
     for run in _runs(segments, lambda segment: len(segment["blocks"]), BLOCKS_AT_ONCE):
+        pa.default_memory_pool().release_unused()
         results = iter(code([block for segment in run for block in segment["blocks"]]))
         for segment in run:
             yield {**segment, "blocks": list(islice(results, len(segment["blocks"])))}

@@ -1,6 +1,7 @@
 """The ids that a ``tokenizers`` file gives, without asking the library about any word twice."""
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -8,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardhouse.llm.words import WordCache, split_words
+from wardhouse.llm.words import WordCache, bounds_of, split_words
 
-_IDS = pa.list_(pa.uint32())
+# Ids are held as raw 32-bit integers, which Arrow gathers much faster than lists.
+_IDS = pa.binary()
 _PLAIN_WORD = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#-&(-/:;?]*)$"
 _SPACING_PROBE = " Two  words,\tthen\r\n\x0b\x0cit's 42 more. "
 _PLAIN_PROBES = [word for code in range(256) if re.fullmatch(_PLAIN_WORD, word := f"Words{2 * chr(code)}")]
@@ -30,14 +32,14 @@ class Tokeniser:
         self._tokenizer.no_padding()
         self._word_ids = None
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        if whole == sum(words, []):
+        if whole == b"".join(words):
             self._spelling = {ord(word[-1]): self._model_input(word[-1]) for word in _PLAIN_PROBES}
             self._piece_ids = WordCache(self._encode_pieces, _IDS)
             is_plain = self._encode_words(_PLAIN_PROBES).to_pylist() == self._encode(_PLAIN_PROBES)
             self._word_ids = WordCache(self._encode_words if is_plain else self._encode, _IDS)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
 
     def _model_input(self, text: str) -> str:
         if normaliser := self._tokenizer.normalizer:
@@ -45,24 +47,18 @@ class Tokeniser:
         splitter = self._tokenizer.pre_tokenizer
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        ids, ends = [], [0]
-        for piece in pieces:
-            ids += [token.id for token in tokenize(piece.translate(spelling))]
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
+        return [array("I", [token.id for token in tokenize(piece.translate(spelling))]).tobytes() for piece in pieces]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         words = pa.array(words, pa.string())
         parts = pc.extract_regex(words, _PLAIN_WORD)
-        is_plain = np.asarray(parts.is_valid())
-        letters, marks = parts.drop_null().flatten()
-        alternating = np.arange(2 * len(letters)).reshape(2, len(letters)).T.ravel()
-        ids = self._piece_ids.lookup(pa.concat_arrays([pc.utf8_lower(letters), marks]).take(alternating))
-        plain = pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
-        others = pa.array(self._encode(words.filter(~is_plain).to_pylist()), _IDS)
-        return pa.concat_arrays([plain, others]).take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
+        letters, marks = parts.flatten()
+        ids = self._piece_ids.lookup(pa.concat_arrays([pc.utf8_lower(letters), marks]).fill_null(""))
+        plain = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        others = pa.array(self._encode(words.filter(parts.is_null()).to_pylist()), _IDS)
+        return pc.replace_with_mask(plain, parts.is_null(), others)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
@@ -71,7 +67,8 @@ class Tokeniser:
             ids = self._word_ids.lookup(words)
         else:
             ids, bounds = pa.array(self._encode(texts.to_pylist()), _IDS), slice(None)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+        starts = bounds_of(pc.binary_length(ids))[bounds] // 4
+        return np.frombuffer(ids.buffers()[2], np.uint32, starts[-1]), starts
 
 
 @lru_cache(maxsize=1)

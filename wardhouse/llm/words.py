@@ -69,17 +69,14 @@ class WordCache:
     def _forget(self) -> None:
         self._words, self._values = pa.array([], pa.string()), pa.array([], self._result)
 
-    def lookup(self, words: pa.Array) -> pa.Array:
-        """The function's value for each of the words."""
-        if len(self._words) > self._capacity:
-            self._forget()
-        encoded = words.cast(pa.string()).dictionary_encode()
-        wanted = pc.index_in(self._words, value_set=encoded.dictionary)
-        places = np.full(len(encoded.dictionary), -1, np.int32)
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is in the cache, after adding those that it lacks."""
+        wanted = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1, np.int32)
         places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         missing = np.flatnonzero(places < 0)
         if len(missing):
-            new_words = encoded.dictionary.take(missing)
+            new_words = distinct.take(missing)
             new_values = [
                 pa.array(self._compute(_strings(new_words.slice(first, _NEW_WORDS_AT_ONCE))), self._result)
                 for first in range(0, len(new_words), _NEW_WORDS_AT_ONCE)
@@ -87,4 +84,15 @@ class WordCache:
             places[missing] = len(self._words) + np.arange(len(missing))
             self._words = pa.concat_arrays([self._words, new_words])
             self._values = pa.concat_arrays([self._values, *new_values])
+        return places
+
+    def lookup(self, words: pa.Array) -> pa.Array:
+        """The function's value for each of the words."""
+        if len(self._words) > self._capacity:
+            self._forget()
+        encoded = words.cast(pa.string()).dictionary_encode()
+        # Arrow's allocator would hold on to each step's large buffers, which fit no later request.
+        pa.default_memory_pool().release_unused()
+        places = self._places(encoded.dictionary)
+        pa.default_memory_pool().release_unused()
         return self._values.take(places[encoded.indices.to_numpy()])
