@@ -26,14 +26,14 @@ def brute_force(text, items, width):
     return [words[place] for place in sorted(hit)], sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize("automaton_chars", [150, 1_000_000])
-def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_chars):
+@pytest.mark.parametrize("automaton_windows", [25, 1_000_000])
+def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_windows):
     pieces = ["a ", "A, ", "b\n", "é ", "É-", "7", "😀 ", "_"]
     items = [(seed, jumble(seed, pieces, seed)) for seed in range(2, 15)]
     items += [(20, None), (21, "?!"), (None, "one"), (100, items[8][1]), items[8]]
     texts = [*ODD_TEXTS, *(jumble(100 + seed, pieces, seed) for seed in range(150))] * 2
     benchmark = spark.createDataFrame(items, ITEMS)
-    rows = by_id(find_contamination(documents(spark, texts), benchmark, ["text"], 4, automaton_chars))
+    rows = by_id(find_contamination(documents(spark, texts), benchmark, ["text"], 4, automaton_windows))
     for row, text in zip(rows, texts, strict=True):
         hit_words, item_ids = brute_force(text, items, 4)
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words_of(text)), len(hit_words), item_ids)
@@ -43,7 +43,7 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_c
 
 def test_questions_and_answers_are_found_at_the_end_of_a_very_long_text(spark):
     question = "Which of the nine made-up moons of Zorb is the smallest one?"
-    benchmark = spark.createDataFrame([("q1", question, "Little Zorb")], "item_id string, question string, answer string")
+    benchmark = spark.createDataFrame([("q1", question, "Little Zorb")], ["item_id", "question", "answer"])
     text = f"{prose(1, 200_000)} 😀 {question.upper()} no. (little\nzorb)"
     [row] = find_contamination(documents(spark, [text]), benchmark, ["question", "answer"]).collect()
     assert [text[span.start : span.end] for span in row.hit_spans] == [question.upper()[:-1], "little\nzorb"]
@@ -53,7 +53,7 @@ def test_questions_and_answers_are_found_at_the_end_of_a_very_long_text(spark):
 def test_null_ids_extra_columns_and_empty_tables(spark):
     benchmark = with_extra_columns(spark.createDataFrame([(1, "one"), (2, "two")], ITEMS), "col", "doc_id")
     docs = with_extra_columns(spark.createDataFrame([(None, "one two")] * 2, DOCUMENTS), "digest", "earlier", "n_hit")
-    found = find_contamination(docs, benchmark, automaton_chars=1).select("n_hit", "digest", "earlier")
+    found = find_contamination(docs, benchmark, automaton_windows=1).select("n_hit", "digest", "earlier")
     assert found.collect() == [(2, "extra", "extra")] * 2
     assert find_contamination(docs, benchmark.limit(0)).select("n_words", "contaminated").collect() == [(2, False)] * 2
     assert find_contamination(documents(spark, []), benchmark).collect() == []

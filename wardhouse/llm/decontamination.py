@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -16,8 +17,8 @@ from wardhouse.llm.words import locate, merge_spans
 from wardhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# Benchmark text per automaton. Each Python worker needs about 500 times as many bytes for it.
-AUTOMATON_CHARS = 500_000
+# A Python worker needs about 3 kB for each window of its automaton.
+AUTOMATON_WINDOWS = 100_000
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -28,7 +29,8 @@ _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "hit_spans": _SPANS, "item_ids": pa.list_(pa.string())}
 )
 
-_Items = tuple[tuple[str | None, str], ...]
+# Pairs of an item id and one of its normalised windows.
+_Windows = tuple[tuple[str | None, bytes], ...]
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -41,14 +43,12 @@ def _spaced(words: list[bytes]) -> bytes:
 
 
 class _Scanner:
-    """The automaton over every window of some benchmark items."""
+    """The automaton over some windows of a benchmark."""
 
-    def __init__(self, items: _Items, window_words: int):
+    def __init__(self, windows: _Windows):
         holders = defaultdict(set)
-        for item_id, text in items:
-            words = _words(text.encode())
-            for first in range(min(len(words), max(len(words) - window_words + 1, 1))):
-                holders[_spaced(words[first : first + window_words])].add(item_id)
+        for item_id, window in windows:
+            holders[window].add(item_id)
         self._holders = [tuple(item_ids - {None}) for item_ids in holders.values()]
         self._widths = np.array([window.count(b" ") - 1 for window in holders])
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -73,21 +73,17 @@ class _Scanner:
 
 
 @lru_cache(maxsize=1)
-def _scanner(items: _Items, window_words: int) -> _Scanner:
-    return _Scanner(items, window_words)
+def _scanner(windows: _Windows) -> _Scanner:
+    return _Scanner(windows)
 
 
-def _blocks(benchmark: DataFrame, text_columns: Sequence[str], limit: int) -> Iterator[_Items]:
-    """The benchmark's texts in one or more blocks, each of up to ``limit`` characters or a single text."""
+def _windows(benchmark: DataFrame, text_columns: Sequence[str], width: int) -> Iterator[tuple[str | None, bytes]]:
+    """Every window of the benchmark, which is fetched one partition at a time."""
     texts = F.explode(F.array(*map(whole_text, text_columns)))
-    block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), texts).toLocalIterator():
-        if block and size + len(text) >= limit:
-            yield tuple(block)
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield tuple(block)
+    for item_id, text in benchmark.select(F.col("item_id").cast("string"), texts).distinct().toLocalIterator():
+        words = _words(text.encode())
+        for first in range(min(len(words), max(len(words) - width + 1, 1))):
+            yield item_id, _spaced(words[first : first + width])
 
 
 def find_contamination(
@@ -95,7 +91,7 @@ def find_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    automaton_chars: int = AUTOMATON_CHARS,
+    automaton_windows: int = AUTOMATON_WINDOWS,
 ) -> DataFrame:
     """Add to each row what its text shares with the ``text_columns`` of a benchmark, such as question and answer.
 
@@ -109,26 +105,27 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item with a null id hits words but is
     not listed. Repeated items count once, and repeated documents are each scanned.
 
-    The corpus is read once and not shuffled. A benchmark of more than ``automaton_chars`` costs a
+    The corpus is read once and not shuffled. A benchmark of more than ``automaton_windows`` costs a
     further reading for each further automaton, and one join that brings their hits together.
     """
-    blocks = _blocks(benchmark, text_columns, automaton_chars)
+    windows = _windows(benchmark, text_columns, window_words)
+    blocks = iter(lambda: tuple(islice(windows, automaton_windows)), ())
 
-    def findings(block: _Items, earlier: Column) -> Column:
-        items = docs.sparkSession.sparkContext.broadcast(block)
+    def findings(block: _Windows, earlier: Column) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def scan(texts: pa.Array, found: pa.Array) -> list:
-            scanner = _scanner(items.value, window_words)
+            scanner = _scanner(shared.value)
             return list(map(scanner.scan, texts.cast(pa.binary()).to_pylist(), found.to_pylist()))
 
         return batched(scan, _FINDINGS, whole_text(), earlier)
 
-    def hits(block: _Items) -> DataFrame:
+    def hits(block: _Windows) -> DataFrame:
         scanned = with_fields(docs.select("text"), findings(block, nothing)).where("n_hit > 0")
         return materialize(scanned.select(text_digest().alias(digest), "hit_spans", "item_ids"))
 
     digest, earlier, nothing = unused_name(docs, "digest"), unused_name(docs, "earlier"), F.lit(None).cast("boolean")
-    first_block = next(blocks)
+    first_block = next(blocks, ())
     if further := list(map(hits, blocks)):
         gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids")]
         by_text = reduce(DataFrame.union, further).groupBy(digest).agg(F.struct(*gathered).alias(earlier))
