@@ -4,6 +4,11 @@
 
 ``CORPUS`` is a folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage reads
 what the one before it wrote, so a lost executor never repeats more than the current stage.
+
+Every stage takes any rows, also none, and ignores columns beyond ``DOCUMENT_COLUMNS``. Texts are
+processed whole and a null one counts as empty, so the first stage drops it. Nulls in the other
+columns are carried along. A repeated row is treated like its twin until near-dedup keeps one of
+them, and ties between near-duplicates go to the smallest ``doc_id``.
 """
 
 import argparse

@@ -43,7 +43,7 @@ def test_very_long_texts_and_pieces_decode_to_their_bytes(spark, whole_text_ids)
 
 def test_decoding_joins_raw_bytes(spark, whole_text_ids):
     ids = whole_text_ids("𓀀")
-    rows = spark.createDataFrame(list(enumerate([ids[:1], ids[1:], None, [ids[0], None]])), "doc_id int, ids array<int>")
+    rows = spark.createDataFrame(enumerate([ids[:1], ids[1:], None, [ids[0], None]]), "doc_id int, ids array<int>")
     head, tail, missing, broken = (row[1] for row in by_id(rows.select("doc_id", byte_bpe.decode(rows.ids, RANKS))))
     assert head and tail and head + tail == "𓀀".encode()
     assert (missing, broken) == (b"", None)

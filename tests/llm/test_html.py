@@ -55,7 +55,8 @@ def test_layouts_that_name_nothing(spark):
     ]
     rng, pages, expected = random.Random(1), [], []
     for number in range(20 * len(layouts)):
-        title, *paragraphs = (prose(rng.random(), size) for size in [5, *rng.choices(range(5, 120), k=rng.randint(1, 7))])
+        sizes = [5, *rng.choices(range(5, 120), k=rng.randint(1, 7))]
+        title, *paragraphs = (prose(rng.random(), size) for size in sizes)
         parts = {
             "title": title,
             "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),

@@ -42,7 +42,8 @@ def spans_of(spark, texts, *arguments):
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
-    pieces = [*"..@@ -+()_😀\n", "a", "b.c", "x@y.z", "1", "00", "25", "256", "1.2", "+1 555", "0100123", CARD, "order"]
+    pieces = [*"..@@ -+()_😀\n", "a", "b.c", "x@y.z", "1", "00", "25", "256", "1.2", "+1 555", "0100123", CARD]
+    pieces += ["order"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "+378282246310005", "1.2.3.4@5.6.7.8", "1.1.1." + "9" * 30, "1.1.1." + "0" * 30]
     texts += [jumble(seed, pieces, 60) for seed in range(500)]
     expected = list(map(brute_force, texts))

@@ -69,5 +69,6 @@ def test_each_limit_decides_on_its_own(spark):
 
 def test_null_ids_extra_columns_and_an_empty_table(spark):
     docs = with_extra_columns(spark.createDataFrame([(None, prose(1, 60))] * 2, DOCUMENTS), "KEPT", "n_words", "a.b")
+    docs = with_extra_columns(docs, "twice", "twice", "new_n_words")
     assert assess_quality(docs).select("kept", "n_words", "`a.b`").collect() == [(True, 60, "extra")] * 2
     assert assess_quality(documents(spark, [])).collect() == []

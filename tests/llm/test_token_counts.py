@@ -38,7 +38,8 @@ def test_documents_with_a_sentencepiece_vocabulary(spark):
     texts = [*ODD_TEXTS, prose(1, 20_000), "the unbelievable 𓀀"]
     for row, text in zip(by_id(count_tokens(documents(spark, texts), path)), texts):
         pieces = [count(word.decode()) for word in (text or "").encode().split()]
-        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(pieces), sum(pieces) + pieces.count(0), pieces.count(0))
+        unknown = pieces.count(0)
+        assert (row.n_words, row.n_tokens, row.n_unknown) == (len(pieces), sum(pieces) + unknown, unknown)
 
 
 def test_piece_list_very_long_words_repeated_rows_and_extra_columns(spark, tmp_path):

@@ -84,14 +84,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
     A generator unpacks the struct, so that a later filter on a field does not compute it again.
     """
-    added = {name.lower() for name in rows.select(record).schema[0].dataType.names}
-    others = [quoted(name) for name in rows.columns if name.lower() not in added]
-    return rows.select(*others, F.inline(F.array(record)))
-
-
-def quoted(name: str) -> str:
-    """A column name in a form that is never read as a path into a struct."""
-    return "`" + name.replace("`", "``") + "`"
+    names = rows.select(record).schema[0].dataType.names
+    working = [unused_name(rows, f"new_{name}") for name in names]
+    unpacked = rows.select("*", F.inline(F.array(record)).alias(*working))
+    return unpacked.drop(*names).withColumnsRenamed(dict(zip(working, names)))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

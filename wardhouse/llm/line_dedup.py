@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm.batches import batched, quoted, ship_library, unused_name, whole_text
+from wardhouse.llm.batches import batched, ship_library, unused_name, whole_text
 from wardhouse.llm.cuckoo import CuckooFilter, FilterFullError
 from wardhouse.llm.words import expand
 from wardhouse.operators.execution import SHUFFLE_PARTITIONS
@@ -176,8 +176,7 @@ class LineIndex:
             "n_lines": F.size(lines).cast("long"),
             "dropped_lines": numbers,
         }
-        split = marked.select(*map(quoted, docs.columns), found, F.split(whole_text(), "\n").alias(lines))
-        return split.withColumns(rewritten).drop(found, lines)
+        return marked.withColumn(lines, F.split(whole_text(), "\n")).withColumns(rewritten).drop(row, found, lines)
 
     def _lines(self, docs: DataFrame, filters: Broadcast | None = None) -> DataFrame:
         lines = batched(partial(_keyed_lines, self.rules, filters), pa.list_(_KEYED_LINE), whole_text())

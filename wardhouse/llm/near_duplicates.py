@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.batches import batched, quoted, text_digest, unused_name, whole_text
+from wardhouse.llm.batches import batched, text_digest, unused_name, whole_text
 from wardhouse.llm.dart_minhash import band_hashes, derive, shingle_sets
 from wardhouse.llm.words import expand
 from wardhouse.operators.graph import connected_components
@@ -269,6 +269,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     digest, class_id, leads = (unused_name(docs, name) for name in ("digest", "class_id", "leads"))
     verdicts = _verdicts(docs, similarity).toDF(digest, class_id, leads)
     judged = docs.withColumn(digest, text_digest()).join(verdicts, digest, "left")
-    alone = judged.where(F.col(leads).isNull())
-    leading = judged.where(F.col(leads) & F.col("doc_id").eqNullSafe(F.col(class_id))).dropDuplicates([digest])
-    return alone.union(leading).select(*map(quoted, docs.columns))
+    is_alone, is_leading = F.col(leads).isNull(), F.col(leads) & F.col("doc_id").eqNullSafe(F.col(class_id))
+    # Only if ids repeat can a leading row be there twice, which takes a second pass over the texts to mend.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = judged.where(is_alone | is_leading)
+    else:
+        kept = judged.where(is_alone).union(judged.where(is_leading).dropDuplicates([digest]))
+    return kept.drop(digest, class_id, leads)

@@ -60,7 +60,8 @@ def _is_phone(match: Column) -> Column:
 
 
 def _is_iban(match: Column) -> Column:
-    return _let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod_97(account))
+    account = F.replace(match, F.lit(" "))
+    return F.length(account).between(15, 34) & passes_mod_97(account)
 
 
 def _is_ssn(match: Column) -> Column:

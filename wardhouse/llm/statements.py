@@ -25,7 +25,8 @@ WITH turns AS (
     FROM rendered
 )
 SELECT conv_id, part, n_copies, count(*) AS n_turns, string_agg(whole_turn, '' ORDER BY stop) AS text,
-    coalesce(string_agg(concat(stop - body_chars, ':', stop) ORDER BY stop) FILTER (role = 'assistant'), '') AS trained_spans
+    coalesce(string_agg(concat(stop - body_chars, ':', stop) ORDER BY stop) FILTER (role = 'assistant'), '')
+        AS trained_spans
 FROM placed
 GROUP BY ALL
 """
@@ -44,7 +45,8 @@ WITH lines AS (
     SELECT key, max(doc_id) AS owner FROM lines WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (owner <> doc_id) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (coalesce(owner, doc_id) = doc_id), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (coalesce(owner, doc_id) = doc_id), ''))
+        AS kept_sha256
 FROM lines LEFT JOIN owners USING (key)
 GROUP BY doc_id
 """
@@ -83,9 +85,10 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT doc_id, text, false AS is_item FROM documents UNION ALL BY NAME SELECT *, true AS is_item FROM benchmark)
+    FROM (SELECT *, false AS is_item FROM documents UNION ALL BY NAME SELECT *, true AS is_item FROM benchmark)
 ), windows AS (
-    SELECT item_id, width, unnest([words[start : start + width - 1] FOR start IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width,
+        unnest([words[start : start + width - 1] FOR start IN range(1, len(words) - width + 2)]) AS run
     FROM (SELECT *, least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0)
 ), runs AS (
     SELECT doc_id, unnest(runs) AS run, generate_subscripts(runs, 1) AS place
@@ -94,7 +97,8 @@ WITH texts AS (
         FROM texts, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
     )
 ), hits AS (
-    SELECT doc_id, list_unique(flatten(list(range(place, place + width)))) AS hit, list_sort(list(DISTINCT item_id)) AS ids
+    SELECT doc_id, list_unique(flatten(list(range(place, place + width)))) AS hit,
+        list_sort(list(DISTINCT item_id)) AS ids
     FROM runs JOIN windows USING (run) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0)::BIGINT AS n_hit, coalesce(len(ids), 0) AS n_items,
