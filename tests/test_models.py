@@ -123,7 +123,8 @@ def test_billing_scores_hardly_move_when_one_facility_gains_a_case(spark, tmp_pa
         ranked = queries.unusual_billing(spark, write_lake(tmp_path / name, raw_discharges=lines))
         return {row.facility_id: row.anomaly_score for row in ranked.collect()}
 
-    assert scores("after", [*rows, discharge(0, 29, facility_id="0")]) == pytest.approx(scores("before", rows), abs=0.25)
+    one_more = discharge(0, 29, facility_id="0")
+    assert scores("after", [*rows, one_more]) == pytest.approx(scores("before", rows), abs=0.25)
 
 
 def test_planted_billing_patterns_top_the_audit_list(spark, tmp_path):

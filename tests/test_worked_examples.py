@@ -104,7 +104,8 @@ def test_discharge_drift(spark, tmp_path):
     earlier = [("2010", "F", "1"), ("2010", "F", "2"), ("2010", "F", "3"), ("2010", "M", "4")]
     later = [("2011", "M", "3"), ("2011", "f", "9"), ("2011", "M", "NaN"), ("2011", "", "")]
     rows = discharges("discharge_year gender total_costs", *earlier, *later, ("2013", "F", "1"), (None, "F", "1"))
-    drift = {row.column_name: row for row in discharge_drift(spark, write_lake(tmp_path, raw_discharges=rows)).collect()}
+    lake_dir = write_lake(tmp_path, raw_discharges=rows)
+    drift = {row.column_name: row for row in discharge_drift(spark, lake_dir).collect()}
     assert len(drift) == 11
     assert drift["gender"] == (2011, "gender", 0.25, 0, pytest.approx(0.75))
     assert drift["total_costs"] == (2011, "total_costs", 0.5, 0, 0.5)

@@ -88,7 +88,7 @@ def _compared_branches(heads: DataFrame) -> DataFrame:
 
 
 def _pairs(heads: DataFrame, branches: DataFrame) -> DataFrame:
-    """Each query's ``text_no`` with every ``candidate_no`` on another of the given branches, which part after ``length``."""
+    """The ``text_no`` and ``candidate_no`` that part at the given forks, and the ``length`` of their common head."""
     others = branches.where("candidates > 0").selectExpr("prefix", "next AS other")
     candidates = heads.where("side = 'candidate'").selectExpr("prefix", "next AS other", "text_no AS candidate_no")
     parting = heads.where("side = 'query'").join(others, "prefix").where("next <> other")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import schemas
 from wardhouse.plans.code_books.reconcile import merged_drg_codes
-from wardhouse.plans.facilities.changes import maintained_facilities
+from wardhouse.plans.facilities.changes import MAINTAINED_FACILITY, maintained_facilities
 from wardhouse.plans.quality.gates import published_discharges
 from wardhouse.plans.quality.integrity import canonical_mdc_codes
 from wardhouse.plans.star import convert
@@ -15,6 +15,7 @@ from wardhouse.plans.star.refresh import is_refreshing
 from wardhouse.plans.star.release import current_release
 from wardhouse.session import run_together
 from wardhouse.sources import folders
+from wardhouse.sources.published import current_folder
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.tables import Table, UnfinishedTableError, is_finished
 
@@ -51,47 +52,49 @@ class Lake:
     def _release(self) -> str | None:
         return current_release(self.spark, self.root)
 
-    def _as_loaded(self, table: Table) -> DataFrame | None:
+    def _loaded_path(self, table: Table) -> str | None:
         path = table.under(self.root)
         is_stored = folders.exists(self.spark, path)
         if is_refreshing(self.spark, self.root) or is_stored and not is_finished(self.spark, path):
             raise UnfinishedTableError(f"{path} is being written, or its run failed and must be started again")
-        return table.read(self.spark, path) if is_stored else None
+        return path if is_stored else None
 
-    def _held(self, table: Table) -> DataFrame | None:
-        """A star table from storage, if the root holds it in any form."""
+    def _held_path(self, table: Table) -> str | None:
+        """Where the root holds a star table in its best form, if it does."""
         if self._release:
-            return table.read(self.spark, table.under(self._release))
-        published = _PUBLISHED[table](self.root)
-        if published.version(self.spark):
-            rows = published.read(self.spark)
-            return (rows.where("NOT deleted") if "deleted" in rows.columns else rows).select(*table.columns)
-        return self._as_loaded(table)
+            return table.under(self._release)
+        return current_folder(self.spark, _PUBLISHED[table](self.root).path) or self._loaded_path(table)
 
-    def original(self, table: Table) -> DataFrame:
-        """A star table as loaded or converted, before any gate, change or merge."""
-        source, to_table = _DERIVATIONS[table]
-        return self._as_loaded(table) or to_table(self.read(source))
+    def _open(self, table: Table, path: str | None) -> DataFrame:
+        if not path:
+            source, to_table = _DERIVATIONS[table]
+            return to_table(self.read(source))
+        if path.startswith(maintained_facilities(self.root).path):
+            return MAINTAINED_FACILITY.read(self.spark, path).where("NOT deleted").select(*table.columns)
+        return table.read(self.spark, path)
 
     def read(self, table: Table) -> DataFrame:
         """One raw or star table, with its declared schema."""
-        if table in _DERIVATIONS:
-            return self._held(table) or self.original(table)
-        return table.read(self.spark, table.under(self.root))
+        return self._open(table, self._held_path(table) if table in _DERIVATIONS else table.under(self.root))
+
+    def original(self, table: Table) -> DataFrame:
+        """A star table as loaded or converted, before any gate, change or merge."""
+        return self._open(table, self._loaded_path(table))
 
     def stored_path(self, table: Table) -> str:
-        """The path of a copy of a star table in scratch space."""
+        """Where a star table is stored; if the root lacks it, it is first written to scratch space."""
+        if held := self._held_path(table):
+            return held
         path = scratch_path(self.spark, table.name)
-        table.write(self.read(table), path)
+        table.write(self._open(table, None), path)
         return path
 
     def stored(self, *tables: Table) -> list[DataFrame]:
-        """Star tables as read from storage. Those that the root lacks are first written to scratch space."""
-        held = {table: self._held(table) for table in tables}
-        lacking = [table for table in tables if held[table] is None]
-        paths = run_together(self.spark, [partial(self.stored_path, table) for table in lacking])
-        held |= {table: table.read(self.spark, path) for table, path in zip(lacking, paths)}
-        return [held[table] for table in tables]
+        """Star tables as read from their ``stored_path``."""
+        if self._release:
+            return list(map(self.read, tables))
+        paths = run_together(self.spark, [partial(self.stored_path, table) for table in tables])
+        return list(map(self._open, tables, paths))
 
     @property
     def discharges(self) -> DataFrame:
