@@ -28,7 +28,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def _own_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in shared storage, which lasts as long as the application does."""
     shared = _shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = folders.create_temporary_folder(spark, shared, "wardhouse")
@@ -40,13 +41,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """When the block ends, free the scratch space that this thread took within it."""
-    with folders.temporary_folder(spark, _own_folder(spark), "scope") as folder:
+    with folders.temporary_folder(spark, application_folder(spark), "scope") as folder:
         token = _scope.set(folder)
         try:
             yield
