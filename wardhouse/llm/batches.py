@@ -1,6 +1,7 @@
 """Running vectorised Python over Arrow batches, in slices of bounded size."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 import wardhouse
 from wardhouse.sources import folders
-from wardhouse.sources.scratch import scratch_path
+from wardhouse.sources.scratch import application_folder
 
 SLICE_BYTES = 1 << 20
 # What a row counts for at least, so that a slice of tiny texts is bounded too.
@@ -33,7 +34,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_path(spark, 'library')}.zip"
+    # An executor that replaces a lost one fetches the archive then, so it must outlast any scratch scope.
+    path = f"{application_folder(spark)}/library-{uuid.uuid4().hex}.zip"
     folders.create_small_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
