@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_extra_columns
-from wardhouse.llm.cuckoo import CuckooFilter, FilterFullError
+from wardhouse.llm.cuckoo import CuckooFilter, FilterFullError, FilterShards
 from wardhouse.llm.line_dedup import LineIndex, LineRules, drop_repeated_lines
 
 COMMON = "This line is on every page"
@@ -39,12 +39,13 @@ def random_rows(seed, doc_ids, distinct_lines):
 
 def test_a_filter_misses_nothing_and_forgets_what_is_deleted():
     held, deleted, absent = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 7000))
-    cuckoo = CuckooFilter.with_room_for(7000)
-    cuckoo.insert(np.r_[held, deleted])
+    cuckoo = CuckooFilter.of(held)
+    cuckoo.insert(deleted)
     cuckoo.delete(deleted)
-    stored = CuckooFilter(bytes(cuckoo))
-    assert stored.contains(held).all()
-    assert stored.contains(np.r_[deleted, absent]).mean() < 0.001
+    stored = FilterShards([bytes(CuckooFilter.of(absent[:9])), None, bytes(cuckoo)])
+    assert stored.contains(np.repeat([0, 2], [9, 7000]), np.r_[absent[:9], held]).all()
+    assert not stored.contains(1, held).any()
+    assert stored.contains(2, np.r_[deleted, absent]).mean() < 0.001
     with pytest.raises(FilterFullError):
         cuckoo.insert(np.r_[deleted, absent])
 

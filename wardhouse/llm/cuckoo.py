@@ -1,11 +1,19 @@
-"""A cuckoo filter, after Fan et al., "Cuckoo Filter: Practically Better Than Bloom" (2014)."""
+"""Cuckoo filters, after Fan et al., "Cuckoo Filter: Practically Better Than Bloom" (2014).
+
+A filter holds 64-bit hashes as 16-bit fingerprints, each in one of two buckets. It never misses a
+key that it holds, takes at most one absent key in 8,000 for present, and can delete keys again.
+"""
 
 import random
+from collections.abc import Sequence
 
 import numpy as np
 
+from wardhouse.llm.words import bounds_of
+
 _SLOTS = 4
 _FINGERPRINT = np.dtype("<u2")
+_BUCKET_BYTES = _SLOTS * _FINGERPRINT.itemsize
 _MOST_EVICTIONS = 500
 
 
@@ -13,61 +21,82 @@ class FilterFullError(Exception):
     """An insertion found no room. The filter has lost a key and must be rebuilt larger."""
 
 
-class CuckooFilter:
-    """A set of 64-bit hashes as 16-bit fingerprints, each in one of two buckets.
+def _fingerprints(hashes: np.ndarray) -> np.ndarray:
+    """Zero marks a free slot and is no fingerprint."""
+    return (hashes >> 40) % 0xFFFF + 1
+
 
-    It never misses a key that it holds, and takes about one absent key in 8,000 for present.
-    """
+def _other_bucket(bucket, fingerprint, n_buckets):
+    """Either of a fingerprint's buckets gives the other, as their number is a power of two."""
+    return (bucket ^ (fingerprint * 0x5BD1E995 >> 7 | 1)) % n_buckets
+
+
+class CuckooFilter:
+    """One filter, opened for changes."""
 
     def __init__(self, content: bytes):
-        self._buckets = np.frombuffer(content, _FINGERPRINT).reshape(-1, _SLOTS)
+        self._buckets = np.frombuffer(bytearray(content), _FINGERPRINT).reshape(-1, _SLOTS)
 
     @classmethod
-    def with_room_for(cls, keys: int) -> "CuckooFilter":
-        """An empty filter that so many keys fill at most half."""
-        buckets = 1 << max(3, (2 * keys // _SLOTS).bit_length())
-        return cls(bytearray(buckets * _SLOTS * _FINGERPRINT.itemsize))
+    def of(cls, hashes: np.ndarray) -> "CuckooFilter":
+        """A filter of distinct keys, which fill it at most half."""
+        n_buckets = 1 << max(3, (2 * len(hashes) // _SLOTS).bit_length())
+        while True:
+            cuckoo = cls(bytes(n_buckets * _BUCKET_BYTES))
+            try:
+                cuckoo.insert(hashes)
+            except FilterFullError:
+                n_buckets *= 2
+            else:
+                return cuckoo
 
     def __bytes__(self) -> bytes:
         return self._buckets.tobytes()
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's first bucket and its fingerprint. Zero marks a free slot and is no fingerprint."""
-        return hashes % len(self._buckets), (hashes >> 40) % 0xFFFF + 1
-
-    def _other(self, bucket, fingerprint):
-        return (bucket ^ (fingerprint * 0x5BD1E995 >> 7 | 1)) % len(self._buckets)
+    def _entries(self, hashes: np.ndarray):
+        return zip((hashes % len(self._buckets)).tolist(), _fingerprints(hashes).tolist())
 
     def _swap(self, bucket: int, fingerprint: int, old: int, new: int) -> bool:
         """Replace one value in either of a fingerprint's buckets, if it is there."""
-        for slots in (self._buckets[bucket], self._buckets[self._other(bucket, fingerprint)]):
+        for slots in (self._buckets[bucket], self._buckets[_other_bucket(bucket, fingerprint, len(self._buckets))]):
             values = slots.tolist()
             if old in values:
                 slots[values.index(old)] = new
                 return True
         return False
 
-    def contains(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each of the keys may be present."""
-        buckets, fingerprints = self._places(hashes)
-        slots = np.hstack([self._buckets[buckets], self._buckets[self._other(buckets, fingerprints)]])
-        return (slots == fingerprints[:, None]).any(axis=1)
-
     def insert(self, hashes: np.ndarray) -> None:
-        """Add keys that are not yet present. The filter's content must be writable."""
+        """Add keys that are not yet present."""
         choices = random.Random(0)
-        for bucket, fingerprint in zip(*(part.tolist() for part in self._places(hashes))):
+        for bucket, fingerprint in self._entries(hashes):
             for _ in range(_MOST_EVICTIONS):
                 if self._swap(bucket, fingerprint, 0, fingerprint):
                     break
                 slot = choices.randrange(_SLOTS)
                 self._buckets[bucket, slot], fingerprint = fingerprint, int(self._buckets[bucket, slot])
-                bucket = self._other(bucket, fingerprint)
+                bucket = _other_bucket(bucket, fingerprint, len(self._buckets))
             else:
                 raise FilterFullError
 
     def delete(self, hashes: np.ndarray) -> None:
         """Remove keys that are known to be present; any other might take a look-alike's fingerprint with it."""
-        for bucket, fingerprint in zip(*(part.tolist() for part in self._places(hashes))):
+        for bucket, fingerprint in self._entries(hashes):
             if not self._swap(bucket, fingerprint, fingerprint, 0):
                 raise KeyError("The filter does not hold a key that was to be deleted")
+
+
+class FilterShards:
+    """The contents of several filters side by side, for looking up keys of any of them in one go."""
+
+    def __init__(self, contents: Sequence[bytes | None]):
+        contents = [content or bytes(_BUCKET_BYTES) for content in contents]
+        self._buckets = np.frombuffer(b"".join(contents), _FINGERPRINT).reshape(-1, _SLOTS)
+        self._bounds = bounds_of([len(content) // _BUCKET_BYTES for content in contents])
+
+    def contains(self, shards: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
+        """Whether each key may be present in its shard."""
+        firsts, n_buckets = self._bounds[shards], self._bounds[shards + 1] - self._bounds[shards]
+        buckets, fingerprints = hashes % n_buckets, _fingerprints(hashes)
+        others = _other_bucket(buckets, fingerprints, n_buckets)
+        slots = np.hstack([self._buckets[firsts + buckets], self._buckets[firsts + others]])
+        return (slots == fingerprints[:, None]).any(axis=1)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import batched, ship_library, unused_name, whole_text
-from wardhouse.llm.cuckoo import CuckooFilter, FilterFullError
+from wardhouse.llm.cuckoo import CuckooFilter, FilterFullError, FilterShards
 from wardhouse.llm.words import expand
 from wardhouse.operators.execution import SHUFFLE_PARTITIONS
 from wardhouse.sources.scratch import materialize, materialize_measured
@@ -60,9 +60,7 @@ def _keyed_lines(rules: LineRules, filters: Broadcast | None, texts: pa.Array) -
     digests = b"".join(map(xxhash.xxh3_128_digest, keys.take(chosen).cast(pa.binary()).to_pylist()))
     high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
     if filters:
-        shards, passed = high % rules.shards, np.zeros(len(chosen), bool)
-        for shard in filters.value.keys() & set(shards.tolist()):
-            passed[shards == shard] = CuckooFilter(filters.value[shard]).contains(low[shards == shard])
+        passed = filters.value.contains(high % rules.shards, low)
         chosen, high, low = chosen[passed], high[passed], low[passed]
     found = pa.StructArray.from_arrays([numbers[chosen].astype(np.int32), high, low], fields=list(_KEYED_LINE))
     return pa.ListArray.from_arrays(np.searchsorted(holders[chosen], np.arange(len(texts) + 1)), found)
@@ -71,24 +69,22 @@ def _keyed_lines(rules: LineRules, filters: Broadcast | None, texts: pa.Array) -
 def _update_filter(shard: tuple, crossings: pa.Table, stored: pa.Table) -> pa.Table:
     """One shard's filter after its keys have left and entered; null if it has run out of room."""
     hashes, enters = crossings["low"].to_numpy(), crossings["enters"].to_numpy()
-    if len(stored):
-        cuckoo = CuckooFilter(bytearray(stored["buckets"][0].as_py()))
-    else:
-        cuckoo = CuckooFilter.with_room_for(len(hashes))
     try:
-        cuckoo.delete(hashes[~enters])
-        cuckoo.insert(hashes[enters])
+        if len(stored):
+            cuckoo = CuckooFilter(stored["buckets"][0].as_py())
+            cuckoo.delete(hashes[~enters])
+            cuckoo.insert(hashes[enters])
+        else:
+            cuckoo = CuckooFilter.of(hashes)
         buckets = bytes(cuckoo)
     except FilterFullError:
-        if not len(stored):
-            raise
         buckets = None
     return pa.table({"shard": [shard[0].as_py()], "buckets": pa.array([buckets], pa.binary())})
 
 
 def _probe_filter(keys: pa.Table, stored: pa.Table) -> pa.Table:
-    cuckoo = CuckooFilter(stored["buckets"][0].as_py()) if len(stored) else CuckooFilter.with_room_for(0)
-    return keys.select(_KEY).filter(cuckoo.contains(keys["low"].to_numpy()))
+    only_shard = FilterShards(stored["buckets"].to_pylist() or [None])
+    return keys.select(_KEY).filter(only_shard.contains(0, keys["low"].to_numpy()))
 
 
 def _row_identity() -> Column:
@@ -185,7 +181,8 @@ class LineIndex:
     def _suspect_lines(self, docs: DataFrame, broadcast_bytes: int) -> DataFrame:
         """The lines that pass the filters. Filters too large to broadcast have the distinct keys sent to them."""
         if self.filter_bytes <= broadcast_bytes:
-            return self._lines(docs, docs.sparkSession.sparkContext.broadcast(dict(self.filters.collect())))
+            contents = list(map(dict(self.filters.collect()).get, range(self.rules.shards)))
+            return self._lines(docs, docs.sparkSession.sparkContext.broadcast(FilterShards(contents)))
         lines = materialize(self._lines(docs))
         keys = self._by_shard(lines.select(*_KEY).distinct(), self.filters)
         return lines.join(materialize(keys.applyInArrow(_probe_filter, "high long, low long")), _KEY, "left_semi")
