@@ -271,17 +271,29 @@ def score(
 
 
 def stream(
-    spark: SparkSession, job: Literal[*STREAMS], folder: str, checkpoint: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    job: Literal[*STREAMS],
+    folder: str,
+    checkpoint: str,
+    target: str,
+    interval: str | None = None,
+    buckets: int = Feed.buckets,
 ) -> None:
     """Run a streaming job on the raw Parquet files that land in FOLDER: once, or at an interval."""
-    STREAMS[job](spark, Feed(folder, checkpoint, interval=interval), target).awaitTermination()
+    STREAMS[job](spark, Feed(folder, checkpoint, interval=interval, buckets=buckets), target).awaitTermination()
 
 
 def stream_zip_code_costs(
-    spark: SparkSession, lake: str, folder: str, checkpoint: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    lake: str,
+    folder: str,
+    checkpoint: str,
+    target: str,
+    interval: str | None = None,
+    buckets: int = Feed.buckets,
 ) -> None:
     """Keep the cost totals per ZIP code current, using the lake's facility dimension."""
-    feed = Feed(folder, checkpoint, interval=interval)
+    feed = Feed(folder, checkpoint, interval=interval, buckets=buckets)
     monitors.stream_zip_code_costs(spark, feed, target, Lake(spark, lake).facilities).awaitTermination()
 
 

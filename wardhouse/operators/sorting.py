@@ -21,16 +21,16 @@ def _with_place(numbered: DataFrame, cuts: list[Row]) -> DataFrame:
     its places, so that a frequent number fills several partitions.
     """
     cuts = [(-math.inf, 1, 0), *sorted(cuts)]
-    numbers, firsts, frequencies = (F.lit(list(column))[F.col("_cut").cast("int")] for column in zip(*cuts))
     splits = [number for number, _, _ in cuts if number < math.inf] + [math.inf]
     if len(splits) > 2:
         numbered = Bucketizer(splits=splits, inputCol="_number", outputCol="_cut").transform(numbered)
     else:
         numbered = numbered.withColumn("_cut", F.lit(0))
-    is_last_cut = F.col("_number") == cuts[-1][0]
-    offset = F.when(F.col("_number") == numbers, F.pmod("_lot", frequencies)).otherwise(frequencies)
-    numbered = numbered.withColumn("_cut", F.when(is_last_cut, len(cuts) - 1).otherwise(F.col("_cut")))
-    return numbered.withColumn("_place", firsts - 1 + offset)
+    # Infinity, which stands for the missing numbers, can be a cut but cannot open a bucket.
+    cut = F.when(F.col("_number") == cuts[-1][0], len(cuts) - 1).otherwise(F.col("_cut")).cast("int")
+    number, first_place, frequency = (F.lit(list(column))[cut] for column in zip(*cuts))
+    offset = F.when(F.col("_number") == number, F.pmod("_lot", frequency)).otherwise(frequency)
+    return numbered.withColumn("_place", first_place - 1 + offset)
 
 
 def sort_and_rank(rows: DataFrame, number: Column, rank: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
