@@ -23,11 +23,12 @@ from wardhouse.llm.batches import ship_library, slices, whole_text
 from wardhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from wardhouse.llm.tokeniser import Tokeniser, load_tokeniser
 from wardhouse.llm.vocabularies import broadcast_vocabulary
-from wardhouse.llm.words import LOOKUP_BYTES, bounds_of
+from wardhouse.llm.words import bounds_of
 from wardhouse.sources import folders
 
 SEGMENT_IDS = 64 * BLOCK_IDS
 BLOCKS_AT_ONCE = 2048
+TEXT_BYTES_AT_ONCE = 16 << 20
 
 _SEGMENTS = pa.schema(
     {
@@ -64,7 +65,7 @@ def _runs(items: Iterable, size: Callable[[object], int], enough: int) -> Iterat
 
 def _documents(batches: Iterable[pa.RecordBatch], tokenise: Tokeniser, end_id: int) -> Iterator[tuple]:
     for batch in batches:
-        for rows in slices(batch["text"], LOOKUP_BYTES):
+        for rows in slices(batch["text"], TEXT_BYTES_AT_ONCE):
             ids, bounds = tokenise(batch["text"][rows])
             ends = bounds[1:] + np.arange(1, len(bounds))
             yield from zip(batch["doc_id"][rows].to_pylist(), np.split(np.insert(ids, bounds[1:], end_id), ends[:-1]))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CACHED_WORDS = 2_000_000
 # Each lookup passes over the whole cache once, so it pays to look up much text at a time.
-LOOKUP_BYTES = 16 << 20
+LOOKUP_BYTES = 4 << 20
 _NEW_WORDS_AT_ONCE = 1 << 18
 
 
