@@ -17,7 +17,7 @@ from wardhouse.sources.scratch import materialize, materialize_measured, scratch
 from wardhouse.sources.tables import Table, is_finished
 
 LEDGER_FOLDER = "_ledger"
-BATCHES_PER_RANGE = 256
+BATCHES_PER_RANGE = 2048
 SHELVES = 1024
 
 _LEDGER = Table(

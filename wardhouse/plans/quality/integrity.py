@@ -1,5 +1,7 @@
 """Audits of the keys on which the star is joined."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wardhouse.operators.profiling import commonest_value
 from wardhouse.plans.schemas import APR_MDC_CODE, MEDICAL_FACILITY
 from wardhouse.plans.star.convert import mdc_labels
 from wardhouse.plans.star.dimensions import drg_dimension, facility_dimension, mdc_dimension
+from wardhouse.session import run_together
 from wardhouse.sources.published import PublishedTable
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import Table
@@ -46,9 +49,10 @@ def reconcile_star(facts: DataFrame, facilities: DataFrame, drg_codes: DataFrame
     groups = facts.groupBy(*[dimension.fact_key for dimension in dimensions.values()]).agg(
         F.expr("count(*) AS facts"), F.sum(cents("total_charges")).alias("cents")
     )
-    for name, dimension in dimensions.items():
-        listings = materialize(dimension.per_key().select(dimension.fact_key, F.col("listings").alias(name)))
-        groups = groups.join(listings, dimension.fact_key, "left").fillna({name: 0})
+    lookups = [each.per_key().selectExpr(each.fact_key, f"listings AS {name}") for name, each in dimensions.items()]
+    for lookup in run_together(facts.sparkSession, [partial(materialize, lookup) for lookup in lookups]):
+        key, name = lookup.columns
+        groups = groups.join(lookup, key, "left").fillna({name: 0})
 
     match_counts = {"none": "1", **{name: name for name in dimensions}, "all": " * ".join(dimensions)}
     effects = [
