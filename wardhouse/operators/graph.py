@@ -35,9 +35,8 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     return pointers.where("done").selectExpr("node", "ancestor AS root", "hops")
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_measured(ordered.distinct(), F.count("*"))
+def _ordered(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,14 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops are ignored. In each pass every node hooks onto its smallest lower neighbour and the
     resulting trees shrink to single nodes, so every two passes at least halve the graph.
     """
-    edges, remaining = _distinct_edges(edges)
+    edges, remaining = materialize_measured(_ordered(edges), F.count("*"))
     contractions = []
     while remaining:
         ends = edges.selectExpr("stack(2, b, a, a, NULL) AS (node, lower_neighbour)")
         roots = follow_parents(ends.groupBy("node").agg(F.min("lower_neighbour").alias("parent"))).drop("hops")
         contractions.append(roots)
-        contracted = edges.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-        edges, remaining = _distinct_edges(contracted.selectExpr("root_a AS a", "root_b AS b"))
+        # Dropping the edges to a node's own root first keeps the centre of a star out of the second join.
+        leaving = edges.join(roots.toDF("b", "root_b"), "b").where("a <> root_b")
+        contracted = leaving.join(roots.toDF("a", "root_a"), "a").selectExpr("root_a AS a", "root_b AS b")
+        edges, remaining = materialize_measured(_ordered(contracted).distinct(), F.count("*"))
 
     labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for roots in reversed(contractions):
