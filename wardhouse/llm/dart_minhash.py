@@ -17,10 +17,13 @@ import xxhash
 
 from wardhouse.llm.words import bounds_of, expand, split_words
 
-_ELEMENTS_AT_ONCE = 1 << 17
+# Few enough for their darts to stay in the processor's cache.
+_ELEMENTS_AT_ONCE = 1 << 12
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# The distribution function of the number of darts in a cell of area one, which is Poisson.
-_DARTS_PER_CELL = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+# The number of darts in a cell of area one is Poisson. This is its quantile for each 16-bit number.
+_DARTS_PER_CELL = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
+).astype(np.int8)
 
 
 class WeightedSets(NamedTuple):
@@ -37,18 +40,19 @@ def derive(seeds: np.ndarray, numbers) -> np.ndarray:
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> shift
         mixed *= factor
-    return mixed ^ mixed >> 31
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def _uniform(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 11) * 2.0**-53
+    return (hashes >> 11).view(np.int64) * 2.0**-53
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> WeightedSets:
     """Each text's runs of lower-cased words as hashes, weighted by their counts. A shorter text is one shingle."""
     words, word_bounds = split_words(texts)
     encoded = words.dictionary_encode()
-    spellings = pc.utf8_lower(encoded.dictionary).cast(pa.binary()).to_pylist()
+    spellings = pc.utf8_lower(encoded.dictionary).cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[encoded.indices.to_numpy()]
     padded = np.insert(hashes, np.repeat(word_bounds[1:], shingle_words), 0)
     rolled = np.zeros(len(padded) - shingle_words + 1, np.uint64)
@@ -64,42 +68,47 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> WeightedSets:
     return WeightedSets(np.repeat(np.arange(len(texts)), counts)[runs[:-1]], shingles[runs[:-1]], np.diff(runs))
 
 
-def _darts(sets: WeightedSets, rank_limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The set, hash and rank of every dart that hits a set below its rank limit.
+def _darts(sets: WeightedSets, reached: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The set, hash and rank of the darts in the cells that begin between each set's two ranks.
 
-    The weight axis is cut into regions that double in width, and each region into cells of area one.
+    The weight axis is cut into regions that double in width, and each region into cells of area
+    one. A dart that lands beyond the element's weight misses, and has an infinite rank.
     """
     entries, levels = expand(np.ceil(np.log2(np.maximum(sets.weights, 1))).astype(np.int64) + 1)
-    widths = np.exp2(np.maximum(levels - 1, 0))
+    widths = (1 << np.maximum(levels - 1, 0)).astype(float)
     hit_share = sets.weights[entries] / widths - (levels > 0)
     owners = sets.owners[entries]
-    cells_below_limit = rank_limits[owners] * widths
+    first_rows, end_rows = (np.ceil(ranks[owners] * widths).astype(np.int64) for ranks in (reached, limits))
 
-    regions, rows = expand(np.ceil(cells_below_limit).astype(np.int64))
+    regions, rows = expand(end_rows - first_rows)
+    rows += first_rows[regions]
     cell_hashes = derive(derive(sets.elements[entries], levels)[regions], rows)
-    cells, numbers = expand(np.searchsorted(_DARTS_PER_CELL, _uniform(cell_hashes)))
+    cells, numbers = expand(_DARTS_PER_CELL[(cell_hashes >> 48).view(np.int64)])
     darts, regions = derive(cell_hashes[cells], numbers), regions[cells]
-    heights = rows[cells] + _uniform(darts)
+    ranks = (rows[cells] + _uniform(darts)) / widths[regions]
 
-    early = np.flatnonzero(heights < cells_below_limit[regions])
-    darts, regions, heights = derive(darts[early], 0), regions[early], heights[early]
-    hit = _uniform(darts) < hit_share[regions]
-    return owners[regions][hit], darts[hit], (heights / widths[regions])[hit]
+    may_miss = np.flatnonzero((hit_share < 1)[regions])
+    ranks[may_miss[_uniform(derive(darts[may_miss], 0)) >= hit_share[regions[may_miss]]]] = np.inf
+    return owners[regions], darts, ranks
 
 
 def signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
-    """One row of 64-bit values per set. Every set needs an element, and weights must be positive."""
-    totals = np.bincount(sets.owners, sets.weights)
-    rank_limits = coordinates * (math.log(coordinates) + 2) / totals
-    earliest = np.full((len(totals), coordinates), np.inf)
+    """One row of 64-bit values per set. Every set needs an element, and weights must be positive.
+
+    A set's rank limit rises until every coordinate has a dart below it. No dart is thrown twice.
+    """
+    one_dart_each = coordinates / np.bincount(sets.owners, sets.weights)
+    reached, limits = np.zeros_like(one_dart_each), one_dart_each * (math.log(coordinates) + 1)
+    earliest = np.full((len(limits), coordinates), np.inf)
     while len(sets.owners):
         for first in range(0, len(sets.owners), _ELEMENTS_AT_ONCE):
             some = WeightedSets(*(part[first : first + _ELEMENTS_AT_ONCE] for part in sets))
-            owners, darts, ranks = _darts(some, rank_limits)
-            places = owners * coordinates + ((darts & 0xFFFFFF) * coordinates >> 24).astype(np.int64)
+            owners, darts, ranks = _darts(some, reached, limits)
+            places = owners * coordinates + ((darts & 0xFFFFFF) * coordinates >> 24).view(np.int64)
             np.minimum.at(earliest.reshape(-1), places, ranks)
-        unfilled = np.isinf(earliest).any(axis=1)[sets.owners]
-        sets, rank_limits = WeightedSets(*(part[unfilled] for part in sets)), 2 * rank_limits
+        unsettled = (earliest.max(axis=1) >= limits)[sets.owners]
+        sets = WeightedSets(*(part[unsettled] for part in sets))
+        reached, limits = limits, limits + 2 * one_dart_each
     return earliest.view(np.uint64)
 
 

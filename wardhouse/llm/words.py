@@ -21,8 +21,10 @@ def bounds_of(lengths) -> np.ndarray:
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Repeat each index by its count, and number the repeats of each from zero."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - bounds_of(counts)[owners]
+    bounds = bounds_of(counts)
+    # Counting the runs that have ended is faster than ``np.repeat`` when they are short and uneven.
+    owners = np.cumsum(np.bincount(bounds[1:])[:-1])
+    return owners, np.arange(len(owners)) - bounds[owners]
 
 
 def sums_between(values, bounds: np.ndarray) -> np.ndarray:
