@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_extra_columns, words
-from wardhouse.llm import near_duplicates, queries
+from wardhouse.llm import dart_minhash, near_duplicates, queries
 from wardhouse.llm.dart_minhash import WeightedSets, signatures
 from wardhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 
@@ -56,6 +56,24 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(scale):
         assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
 
 
+def test_signatures_hold_the_earliest_of_all_darts():
+    rng = np.random.default_rng(6)
+    owners = np.repeat(np.arange(41), [*rng.integers(1, 60, 40), 10_000])
+    sets = WeightedSets(owners, rng.integers(0, 2**64, len(owners), np.uint64), rng.uniform(0.2, 9, len(owners)))
+    far_beyond_need = 64 * 40 / np.bincount(owners, sets.weights)
+    holders, darts, ranks = dart_minhash._darts(sets, np.zeros(41), far_beyond_need)
+    earliest = np.full((41, 64), np.inf)
+    np.minimum.at(earliest, (holders, (darts & 0xFFFFFF) * 64 >> 24), ranks)
+    assert np.array_equal(signatures(sets, 64), earliest.view(np.uint64))
+
+
+def test_merging_components_lists_each_node_once(spark):
+    components = [(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)]
+    links = spark.createDataFrame([(2, 6), (6, 2), (6, 7), (8, 9)], "a long, b long")
+    merged = near_duplicates._merged(spark.createDataFrame(components, "node long, component long"), links)
+    assert_same_rows(merged.collect(), [(1, 1), (2, 1), (5, 1), (6, 1), (7, 1), (8, 8), (9, 8)])
+
+
 def test_classes_equal_all_pairs(spark):
     exactly_at_the_threshold = [prose(7, 44), prose(7, 54), prose(8, 43), prose(8, 54)]
     told_apart_by_weight = ["a b c d e " * 10, "a b c d e " * 11, "a b c d e " * 30]

@@ -134,9 +134,12 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = nodes.join(members, "node", "left_semi").select("node", F.struct("digest", "doc_id").alias("row"))
+    """``node, share, text`` for each member. Only if whole rows repeat are the texts shuffled to make them distinct."""
+    wanted = nodes.join(members, "node", "left_semi").select("node", "share", F.struct("digest", "doc_id").alias("row"))
+    wanted = materialize(wanted)
     rows = docs.select(F.struct(text_digest().alias("digest"), "doc_id").alias("row"), whole_text().alias("text"))
-    return materialize(rows.join(_lookup(materialize(wanted)), "row").select("node", "text").distinct())
+    texts = materialize(rows.join(_lookup(wanted), "row").drop("row"))
+    return texts if texts.count() == wanted.count() else materialize(texts.distinct())
 
 
 def _links_within(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,17 +172,25 @@ def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(reaching.where(F.col("reach") >= threshold * F.col("weight")))
 
 
-def _undecided(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+def _open_units(prefixes: DataFrame) -> DataFrame:
+    """The units at which two classes might be linked, with the ``lightest`` weight and ``furthest`` reach there."""
+    bounds = prefixes.groupBy("unit").agg(
+        F.min("weight").alias("lightest"),
+        F.max("reach").alias("furthest"),
+        F.expr("min(component) <> max(component) AS mixed"),
+    )
+    return bounds.where("mixed AND lightest <= furthest").drop("mixed")
+
+
+def _undecided(prefixes: DataFrame, bounds: DataFrame) -> DataFrame:
     """New neighbourhoods, of the texts that are within reach at a unit at which another class is too.
 
-    The ``hub`` comes from the largest class there, and members of other classes are strays.
+    The ``hub`` comes from the class that has most texts there, and members of other classes are strays.
     """
-    prefixes = _prefixes(crowd, similarity)
-    bounds = prefixes.groupBy("unit").agg(F.min("weight").alias("lightest"), F.max("reach").alias("furthest"))
-    within_reach = prefixes.join(materialize(bounds), "unit").where("lightest <= reach AND weight <= furthest")
-    within_reach = materialize(within_reach)
-    contested = within_reach.groupBy("unit").agg(
-        F.expr("max(struct(class_size, component, node)) AS hub"), F.expr("min(component) <> max(component) AS mixed")
+    within_reach = materialize(prefixes.join(bounds, "unit").where("lightest <= reach AND weight <= furthest"))
+    classes = within_reach.groupBy("unit", "component").agg(F.count("*").alias("n_texts"), F.max("node").alias("node"))
+    contested = classes.groupBy("unit").agg(
+        F.expr("max(struct(n_texts, component, node)) AS hub"), F.expr("count(*) > 1 AS mixed")
     )
     members = within_reach.join(materialize(contested.where("mixed")), "unit")
     return members.selectExpr("hub.node AS hub", "node", "share", "component <> hub.component AS is_stray").distinct()
@@ -200,10 +211,9 @@ def _second_seats(members: DataFrame) -> DataFrame:
 
 
 def _crowd(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct members with their ``text``, their ``component`` so far and its ``class_size``."""
-    sizes = materialize(components.groupBy("component").agg(F.count("*").alias("class_size")))
-    classed = members.select("node", "share").distinct().join(components.join(sizes, "component"), "node", "left")
-    return classed.withColumn("component", F.coalesce("component", "node")).fillna(1).join(texts, "node")
+    """The distinct members with their ``text`` and their ``component`` so far."""
+    classed = texts.join(members, "node", "left_semi").join(components, "node", "left")
+    return classed.withColumn("component", F.coalesce("component", "node"))
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -213,7 +223,9 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
         links = labelled.withColumn(end, F.coalesce("component", end)).drop("component")
     merges = connected_components(links)
     moved = components.join(merges.toDF("component", "merged"), "component", "left")
-    return moved.selectExpr("node", "nvl(merged, component) AS component").unionByName(merges).distinct()
+    # The node that names a merged component is among the merges already.
+    moved = moved.where("merged IS NULL OR node <> component")
+    return moved.selectExpr("node", "nvl(merged, component) AS component").unionByName(merges)
 
 
 def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,8 +238,11 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     if not n_crowds:
         return components
     components = materialize(components)
-    crowd = _crowd(members.join(crowds, "hub", "left_semi"), components, texts)
-    seats = _second_seats(materialize(_undecided(crowd, similarity)))
+    prefixes = _prefixes(_crowd(members.join(crowds, "hub", "left_semi"), components, texts), similarity)
+    bounds = materialize(_open_units(prefixes))
+    if bounds.isEmpty():
+        return components
+    seats = _second_seats(materialize(_undecided(prefixes, bounds)))
     return _merged(components, _links_within(seats, texts, similarity))
 
 
