@@ -45,6 +45,11 @@ def test_a_top_k_report_does_not_sort_everything(plan, name):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_facts_are_added_up_before_their_keys_are_looked_up(plan):
+    tree = plan("orphan_keys")
+    assert tree.index("Join") < tree.index("HashAggregate")
+
+
 def test_a_hot_facility_is_cut_to_its_top_rows_before_the_shuffle(plan):
     assert re.search(r"dense_rank\(.*\), 3, Partial", plan("costliest_discharges_per_facility"))
 

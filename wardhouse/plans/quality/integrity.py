@@ -27,12 +27,15 @@ def orphan_keys(facts: DataFrame, facilities: DataFrame, drg_codes: DataFrame) -
     """The facility ids and DRG codes, null included, that their dimension lacks, with the charges at stake."""
     key = ["key_column", "key_value"]
     known = facilities.selectExpr("'facility_id'", "id").union(drg_codes.selectExpr("'apr_drg_code'", "code"))
+    # Spark may move an anti join below the aggregation, where it shuffles every fact. An outer join stays above.
     return (
         facts.select("facility_id", "apr_drg_code", cents("total_charges").alias("cents"))
         .unpivot("cents", ["facility_id", "apr_drg_code"], *key)
         .groupBy(*key)
         .agg(F.expr("count(*) AS discharge_count"), F.expr("sum(cents) / 100 AS total_charges"))
-        .join(known.toDF(*key).distinct(), key, "left_anti")
+        .join(known.toDF(*key).distinct().withColumn("listed", F.lit(True)), key, "left")
+        .where("listed IS NULL")
+        .drop("listed")
     )
 
 
