@@ -11,6 +11,9 @@ from wardhouse.sources import folders
 _SUCCESS_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 
 class UnfinishedTableError(RuntimeError):
     """A table is being written, or its writer failed."""
@@ -22,6 +25,17 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return folders.is_file(spark, path) or any(folders.exists(spark, marker) for marker in markers)
 
 
+def keep_partition_files_open(spark: SparkSession) -> None:
+    """Have a task write to its partition folders side by side, unless the session has its own setting.
+
+    By default a task first sorts all its rows by folder, in memory or on disk. Now it sorts only
+    what is left once it has met ``OPEN_FILES`` folders. The setting stays on the session: a stream
+    reads it at every increment, and taking it back would break a write that another thread has planned.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their SQL types, and the columns that name its folders."""
@@ -87,6 +101,8 @@ class Table:
         writer.parquet(path, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.partition_by:
+            keep_partition_files_open(rows.sparkSession)
         writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
