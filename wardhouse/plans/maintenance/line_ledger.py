@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.operators.ranking import drop_copies
+from wardhouse.plans.schemas import LINE_KEY
 from wardhouse.sources import folders
 from wardhouse.sources.scratch import materialize, materialize_measured, scratch_scope
 from wardhouse.sources.tables import Table, is_finished
@@ -19,6 +21,7 @@ from wardhouse.sources.tables import Table, is_finished
 LEDGER_FOLDER = "_ledger"
 BATCHES_PER_RANGE = 2048
 SHELVES = 1024
+MAX_BROADCAST_BATCHES = 500_000
 
 _LEDGER = Table(
     "ledger",
@@ -34,6 +37,22 @@ def _bitmaps(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(F.bit_or("bit").alias("lines"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, shuffling only the batches that hold a line twice.
+
+    A pass over the keys finds them: such a batch has a block with more rows than bits. If they are
+    too many to broadcast, all lines are shuffled.
+    """
+    blocks = lines.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK)
+    crowded = blocks.agg(F.expr("count(*) > nvl(bit_count(bit_or(bit)), 0) AS crowded")).where("crowded")
+    resent, batches = materialize_measured(crowded.selectExpr("batch_id AS resent_id").distinct(), F.count("*"))
+    if batches > MAX_BROADCAST_BATCHES:
+        return drop_copies(lines, list(LINE_KEY))
+    # Unlike a join, a filter moves below the conversions, so no line is converted for both branches.
+    is_resent = F.broadcast(resent).where(F.col("resent_id").eqNullSafe(F.col("batch_id").outer())).exists()
+    return lines.where(~is_resent).unionByName(drop_copies(lines.where(is_resent), list(LINE_KEY)))
+
+
 def _record(bitmaps: DataFrame, ledger: str, confirmed: bool) -> None:
     entries = bitmaps.selectExpr("*", f"{confirmed} AS confirmed", f"{_SHELF} AS shelf")
     _LEDGER.append(entries.hint("rebalance", "shelf"), ledger)

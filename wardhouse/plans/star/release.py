@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.operators.ranking import drop_copies
 from wardhouse.plans import schemas
 from wardhouse.plans.code_books.reconcile import newest_entries
 from wardhouse.plans.facilities.changes import apply_changes, as_unchanged
+from wardhouse.plans.maintenance.line_ledger import distinct_lines
 from wardhouse.plans.quality.gates import screen_batches
 from wardhouse.plans.quality.integrity import commonest_mdc_labels
 from wardhouse.plans.star.convert import to_discharges, to_facilities, to_facility_changes
@@ -35,7 +35,7 @@ def release_loads(read_raw: Callable[[Table], DataFrame], root: str) -> dict[Tab
 
     def facts() -> DataFrame:
         _, passed = screen_batches(read_raw(schemas.RAW_DISCHARGES), root)
-        return drop_copies(to_discharges(passed, keep=list(schemas.LINE_KEY)), list(schemas.LINE_KEY))
+        return to_discharges(distinct_lines(passed))
 
     def facilities() -> DataFrame:
         register = as_unchanged(to_facilities(read_raw(schemas.RAW_FACILITIES)))
