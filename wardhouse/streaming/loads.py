@@ -10,11 +10,13 @@ from wardhouse.plans.maintenance.incremental import append_new_lines
 from wardhouse.plans.schemas import DISCHARGE_LINES, FACILITY_CHANGES, LINE_KEY, RAW_DISCHARGES
 from wardhouse.plans.star.convert import to_discharges, to_facility_changes
 from wardhouse.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
+from wardhouse.sources.tables import keep_partition_files_open
 from wardhouse.streaming.feed import Feed
 
 
 def stream_discharge_load(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
     """Append every landing row to the ``DISCHARGE_LINES`` table at ``target``, exactly once."""
+    keep_partition_files_open(spark)
     lines = to_discharges(feed.read(spark, RAW_DISCHARGES), keep=list(LINE_KEY))
     writer = lines.writeStream.format("parquet").partitionBy(*DISCHARGE_LINES.partition_by)
     return feed.start(spark, writer.option("path", target))
