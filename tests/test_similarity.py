@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.task_metrics import tasks_of
 from wardhouse.operators import similarity
 from wardhouse.operators.similarity import closest_within_two_edits
 
@@ -63,6 +64,16 @@ def test_ordinary_names_cost_far_less_than_their_pairs(match_and_count):
     assert work_for(4000) < 2 * 4 * work_for(1000)
 
 
+def test_candidates_that_are_near_no_query_are_shuffled_only_a_few_times(spark, tmp_path, many_partitions):
+    rng = random.Random(2)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(1000)]
+    queries = spark.createDataFrame([(names[0],), (f"#{names[1][1:-1]}#",)], "text string")
+    candidates, found = spark.createDataFrame(enumerate(names), "id long, text string"), []
+    tasks = tasks_of(spark, tmp_path, lambda: found.extend(closest_within_two_edits(queries, candidates).collect()))
+    assert sorted(row[1:] for row in found) == [(0, 0), (1, 2)]
+    assert sum(task.rows_shuffled for task in tasks) < 40 * len(names)
+
+
 def test_closest_match_equals_the_best_of_all_pairs(spark, many_partitions, either_way):
     # Made-up texts over tiny alphabets, so that runs, ties and near misses abound.
     rng = random.Random(8)

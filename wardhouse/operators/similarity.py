@@ -9,6 +9,9 @@ from the front, and the last where they part from the back. So a text needs patt
 Long texts that share their wording have many forks from both ends, and crossing those would cost
 more than comparing the texts. Any two texts part at exactly one fork from the front, so each such
 fork chooses whichever is less work: its patterns, or the pairs that part there.
+
+Most prefixes, cuts and patterns of the candidates are shared by no query. Bloom filters drop those
+ahead of each shuffle; what they let through in error falls out in the exact joins that follow.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +22,18 @@ from wardhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK = 64
 CHARACTERS_PER_TASK = 10_000
+MAX_FILTER_WORDS = 1 << 20
+
+
+def _probably_among(rows: DataFrame, known: DataFrame, column: str, count: int) -> DataFrame:
+    """All rows whose hash in ``column`` is among the ``count`` known ones, and some others, without shuffling them.
+
+    A hash sets three bits of one long. There are 16 bits per hash, up to ``MAX_FILTER_WORDS`` longs.
+    """
+    word = F.expr(f"pmod(shiftright({column}, 18), {min(count // 4 + 1, MAX_FILTER_WORDS)}) AS word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = known.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))
+    return rows.select("*", word).join(F.broadcast(words), "word").where(f"({bits}) & ~bits = 0").drop("word", "bits")
 
 
 def _prefixes(texts: DataFrame) -> DataFrame:
@@ -46,23 +61,25 @@ def _prefixes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _forked_prefixes(texts: DataFrame) -> DataFrame:
+def _forked_prefixes(texts: DataFrame, query_prefixes: int) -> DataFrame:
     """The prefixes after which a query and a candidate part, with the range of what follows on each side."""
     extremes = [
         F.expr(f"{bound}(if(side = '{side}', next, NULL)) AS {side}_{bound}")
         for side in ("candidate", "query")
         for bound in ("min", "max")
     ]
-    ranges = _prefixes(texts).groupBy("prefix").agg(*extremes)
+    shared = _probably_among(_prefixes(texts), _prefixes(texts.where("side = 'query'")), "prefix", query_prefixes)
+    ranges = shared.groupBy("prefix").agg(*extremes)
     return ranges.where("candidate_min <> query_max OR candidate_max <> query_min")
 
 
-def _heads(texts: DataFrame) -> DataFrame:
+def _heads(texts: DataFrame, query_prefixes: int) -> DataFrame:
     """One row per text and fork from the front, with the character ``next`` and all the text's ``tails``."""
     parts_from = {side: f"next <> {side}_min OR next <> {side}_max" for side in ("candidate", "query")}
+    forked, count = materialize_measured(_forked_prefixes(texts, query_prefixes), F.count("*"))
     forks = (
-        _prefixes(texts)
-        .join(materialize(_forked_prefixes(texts)), "prefix")
+        _probably_among(_prefixes(texts), forked, "prefix", count)
+        .join(forked, "prefix")
         .where(f"if(side = 'query', {parts_from['candidate']}, {parts_from['query']})")
         .groupBy("text_no", "side")
         .agg(
@@ -111,7 +128,7 @@ def _pattern(edits: str, *pieces: str) -> list[str]:
 
 
 def _patterns(texts: DataFrame, cuts: DataFrame, owner: str) -> DataFrame:
-    """The patterns that each text fits, whole and at its cuts, as their ``edits`` and a 128-bit hash.
+    """The patterns that each text fits at its cuts, as their ``edits`` and a 128-bit hash.
 
     A gap is the number of characters that a wildcard takes, or null where there is no wildcard.
     """
@@ -125,17 +142,17 @@ def _patterns(texts: DataFrame, cuts: DataFrame, owner: str) -> DataFrame:
     )
     head, tail = "left(text, head_length)", "right(text, kept)"
     middle = "substring(text, head_length + first_gap + 1, room - kept)"
-    edited = with_wildcards.selectExpr(owner, "ends", *_pattern("nvl2(last_gap, 2, 1)", head, middle, tail))
-    return edited.union(texts.selectExpr(owner, "NULL", *_pattern("0", "text")))
+    return with_wildcards.selectExpr(owner, "ends", *_pattern("nvl2(last_gap, 2, 1)", head, middle, tail))
 
 
 def _matches_by_pattern(queries: DataFrame, candidates: DataFrame, heads: DataFrame, tasks: float) -> DataFrame:
-    wanted = materialize(_patterns(queries, _cuts(heads.where("side = 'query'")), "text_no"))
+    wanted = _patterns(queries, _cuts(heads.where("side = 'query'")), "text_no")
+    wanted, count = materialize_measured(wanted, F.count("*"))
     # Hashing a pattern reads the whole text, so a candidate skips the cuts that no query shares.
-    shared_cuts = _cuts(heads.where("side = 'candidate'")).join(wanted, "ends", "left_semi")
+    shared_cuts = _probably_among(_cuts(heads.where("side = 'candidate'")), wanted, "ends", count)
     offered = _patterns(candidates, spread(shared_cuts, "text_no", tasks=tasks), "id")
     pattern = ["hash", "second_hash", "edits"]
-    lowest = offered.join(wanted, pattern, "left_semi").groupBy(*pattern).agg(F.min("id").alias("id"))
+    lowest = _probably_among(offered, wanted, "hash", count).groupBy(*pattern).agg(F.min("id").alias("id"))
     return lowest.join(wanted, pattern).select("text_no", "id", "edits")
 
 
@@ -170,19 +187,29 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
     """For each distinct ``text`` of the queries, the ``id`` and ``edit_distance`` of the closest candidate.
 
     Candidates have ``id`` and ``text``. An edit inserts, deletes or replaces one code point. Ties
-    go to the lowest id, and texts with no candidate within two edits are left out.
+    go to the lowest id, and texts with no candidate within two edits are left out. A text that is
+    itself a candidate has its answer at once and is not searched for.
     """
     texts = (
         queries.selectExpr("text", "'query' AS side")
         .unionByName(candidates.selectExpr("text", "'candidate' AS side", "id"), allowMissingColumns=True)
-        .groupBy("text", "side")
-        .agg(F.min("id").alias("id"))
+        .groupBy("text")
+        .agg(
+            F.min("id").alias("id"),
+            F.expr("any(side = 'query') AS asked"),
+            F.expr("if(any(side = 'candidate'), 'candidate', 'query') AS side"),
+        )
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    texts, tasks = materialize_measured(texts, F.expr(f"nvl(sum(length(text)), 0) / {CHARACTERS_PER_TASK}"))
+    sizes = F.struct(
+        F.expr(f"nvl(sum(length(text)), 0) / {CHARACTERS_PER_TASK}"),
+        F.expr("nvl(sum(2 * (length(text) + 1) * int(side = 'query')), 0)"),
+    )
+    texts, (tasks, query_prefixes) = materialize_measured(texts, sizes)
+    equal = texts.where("asked AND side = 'candidate'").selectExpr("text", "id", "0 AS edit_distance")
     texts = spread(texts, "text_no", tasks=tasks)
     queries, candidates = texts.where("side = 'query'"), texts.where("side = 'candidate'")
-    heads = _heads(texts)
+    heads = _heads(texts, query_prefixes)
     branches = _compared_branches(heads)
     pairs = spread(_pairs(heads, branches), "text_no", "candidate_no", tasks=tasks)
     return (
@@ -192,4 +219,5 @@ def closest_within_two_edits(queries: DataFrame, candidates: DataFrame) -> DataF
         .agg(F.expr("min(struct(edits, id)) AS best"))
         .join(queries.select("text_no", "text"), "text_no")
         .selectExpr("text", "best.id", "best.edits AS edit_distance")
+        .unionByName(equal)
     )
