@@ -11,6 +11,7 @@ from wardhouse.sources.tables import Table
 
 NUMBERS = Table("numbers", {"id": "bigint", "folder": "bigint"}, ("folder",))
 FACT_WRITERS = [
+    "maintenance.queries:repartition_discharges",
     "star.queries:check_discharge_table",
 ]
 
