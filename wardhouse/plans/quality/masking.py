@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.ranking import drop_copies
-from wardhouse.plans.schemas import DISCHARGE, LINE_KEY
+from wardhouse.plans.maintenance.line_ledger import distinct_lines
+from wardhouse.plans.schemas import DISCHARGE
 from wardhouse.sources.scratch import materialize, materialize_measured, scratch_scope
 from wardhouse.sources.tables import Table
 
@@ -33,6 +33,8 @@ def _levels(lines: DataFrame, min_lines: int) -> DataFrame:
     """Each combination of traits with its ``count`` and ``mask_level``, worked out on the counts alone."""
     cells = lines.groupBy(*TRAITS).count().withColumn("mask_level", F.when(F.col("count") >= min_lines, 0))
     waiting = F.sum(F.when(F.col("mask_level").isNull(), F.col("count")))
+    # Every window's groups lie within those of the last one, so a single shuffle serves them all.
+    cells = cells.repartition(*TRAITS[WITHHELD - 2 :])
     for level in range(1, WITHHELD - 1):
         is_enough = waiting.over(Window.partitionBy(*TRAITS[level:])) >= min_lines
         cells = cells.withColumn("mask_level", F.coalesce("mask_level", F.when(is_enough, level)))
@@ -52,14 +54,14 @@ def publish_masked_extract(lines: DataFrame, target: str, min_lines: int = MIN_G
     are stored in an order that depends only on what they show.
     """
     traits = F.struct(*TRAITS).alias("traits")
+    same_traits = [F.col(name).eqNullSafe(F.col("traits")[name]) for name in TRAITS]
     totals = F.array(*(F.expr(f"nvl(sum(if(mask_level = {level}, count, 0)), 0)") for level in range(WITHHELD + 1)))
     with scratch_scope(lines.sparkSession):
-        distinct = materialize(drop_copies(lines, list(LINE_KEY)).select(*DISCHARGE.columns))
+        distinct = materialize(distinct_lines(lines).select(*DISCHARGE.columns))
         levels = _levels(distinct, min_lines).select(traits, "count", "mask_level")
         levels, (*released, withheld) = materialize_measured(levels, totals)
         masked = (
-            distinct.select("*", traits)
-            .join(levels.where(F.col("mask_level") < WITHHELD), "traits")
+            distinct.join(levels.where(F.col("mask_level") < WITHHELD), same_traits)
             .withColumns({name: F.when(F.col("mask_level") <= place, F.col(name)) for place, name in enumerate(TRAITS)})
             .select(*MASKED_DISCHARGE.columns)
         )
