@@ -13,6 +13,7 @@ NUMBERS = Table("numbers", {"id": "bigint", "folder": "bigint"}, ("folder",))
 FACT_WRITERS = [
     "maintenance.queries:repartition_discharges",
     "star.queries:check_discharge_table",
+    "star.queries:check_code_widths",
 ]
 
 
