@@ -14,6 +14,7 @@ FACT_WRITERS = [
     "maintenance.queries:repartition_discharges",
     "star.queries:check_discharge_table",
     "star.queries:check_code_widths",
+    "star.queries:check_amounts",
 ]
 
 
