@@ -15,6 +15,7 @@ FACT_WRITERS = [
     "star.queries:check_discharge_table",
     "star.queries:check_code_widths",
     "star.queries:check_amounts",
+    "quality.queries:quarantine_discharges",
 ]
 
 
