@@ -16,6 +16,7 @@ FACT_WRITERS = [
     "star.queries:check_code_widths",
     "star.queries:check_amounts",
     "quality.queries:quarantine_discharges",
+    "star.queries:check_all_tables",
 ]
 
 
