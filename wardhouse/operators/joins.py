@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.ordered import running_totals, with_periods
+from wardhouse.sources.scratch import materialize
+
+FACTS_PER_LOT = 100_000
 
 
 class Dimension(NamedTuple):
-    """A dimension, the two sides of its key, and the columns it lends as ``{new name: its column}``."""
+    """A dimension, the two sides of its key, and the columns it lends as ``{new name: its column}``.
+
+    A ``large`` dimension is one that may outgrow a broadcast.
+    """
 
     rows: DataFrame
     key: str
     fact_key: str
     labels: Mapping[str, str]
+    large: bool = False
 
     def per_key(self) -> DataFrame:
         """One row per key, named as in the facts: each label's smallest value, and the ``listings``.
@@ -32,13 +39,30 @@ class Dimension(NamedTuple):
         return facts.join(self.per_key().select(self.fact_key, *labels), self.fact_key, how)
 
 
+def _join_in_lots(facts: DataFrame, lent: DataFrame, key: str) -> DataFrame:
+    """Deal a frequent key's facts into lots of about ``FACTS_PER_LOT``, each with a copy of the key's rows.
+
+    The lookup of such keys has at most one row for that many facts. A fact's lot follows from its
+    values, so a retried task deals alike.
+    """
+    counts = facts.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {FACTS_PER_LOT})) AS _lots"))
+    frequent = F.broadcast(materialize(counts.where("_lots > 1")))
+    lots = F.coalesce("_lots", F.lit(1))
+    dealt = facts.join(frequent, key, "left").withColumn("_lot", F.pmod(F.hash(*facts.columns), lots))
+    copied = lent.join(frequent, key, "left").withColumn("_lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    return dealt.drop("_lots").join(materialize(copied.drop("_lots")), [key, "_lot"]).drop("_lot")
+
+
 def join_dimension(facts: DataFrame, dimension: Dimension) -> DataFrame:
     """Inner join: facts with a null or unknown key drop out, and a key listed twice doubles its facts.
 
-    Spark broadcasts the dimension if its size allows, and otherwise splits hot keys adaptively.
+    Spark broadcasts the dimension if its size allows, and otherwise splits hot keys adaptively. It
+    does so only from hundreds of megabytes on, so those of a ``large`` dimension are split beforehand.
     """
     columns = {dimension.fact_key: dimension.key, **dimension.labels}
     lent = dimension.rows.select(*[F.col(column).alias(name) for name, column in columns.items()])
+    if dimension.large:
+        return _join_in_lots(facts, lent, dimension.fact_key)
     return facts.join(lent, dimension.fact_key)
 
 

@@ -11,7 +11,7 @@ MDC_LABELS = {"mdc_description": "description"}
 
 def facility_dimension(facilities: DataFrame) -> Dimension:
     """Joins on ``facility_id``. Ids are text, so ``007`` is not ``7``."""
-    return Dimension(facilities, "id", "facility_id", FACILITY_LABELS)
+    return Dimension(facilities, "id", "facility_id", FACILITY_LABELS, large=True)
 
 
 def drg_dimension(drg_codes: DataFrame) -> Dimension:
