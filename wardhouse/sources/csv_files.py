@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.execution import compute_once, first_of_each_task
+from wardhouse.sources.csv_parts import cut_large_files
 from wardhouse.sources.scratch import materialize, scratch_path
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -35,10 +36,18 @@ def scan_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """Read a file, folder or pattern whose files share one header. Options go to Spark's reader.
 
     A file with another layout fails the read instead of filling the wrong columns; such folders
-    are for ``scan_mixed_csv``. Pass ``multiLine=True`` if quoted fields hold line breaks, at the
-    price that a large file is no longer split among tasks.
+    are for ``scan_mixed_csv``. Pass ``multiLine=True`` if quoted fields hold line breaks. A large
+    file is then first cut into parts, see ``csv_parts``, unless further options change the dialect.
     """
-    return spark.read.options(**{**DIALECT, "header": True, "enforceSchema": False, **options}).csv(path)
+    settings = {**DIALECT, "header": True, "enforceSchema": False, **options}
+    rows = spark.read.options(**settings).csv(path)
+    if {"lineSep": "\n", **options} != {"lineSep": "\n", "multiLine": True}:
+        return rows
+    files, parts = cut_large_files(spark, path)
+    if not files:
+        return rows
+    cut = spark.read.options(**settings, recursiveFileLookup=True).csv(parts, schema=rows.schema)
+    return rows.where(~F.col("_metadata.file_path").isin(files)).union(cut)
 
 
 def _is_filled(line: Column) -> Column:
