@@ -18,6 +18,7 @@ from wardhouse.streaming import loads, monitors
 from wardhouse.streaming.feed import Feed
 
 RECENT, LONG_AGO = datetime(2014, 6, 1, 23, 59), datetime(2010, 1, 1)
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 FIRST = [
     discharge(9, 1, exported_at=RECENT, apr_drg_code="9"),
@@ -156,3 +157,17 @@ def test_scratch_space_does_not_grow_from_one_increment_to_the_next(spark, deliv
     deliver(loads.stream_drop_resent, FIRST)
     deliver(loads.stream_drop_resent, SECOND)
     assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("chosen", [None, HEAP_STORE])
+def test_drg_counts_are_kept_off_the_heap_unless_the_session_says_otherwise(spark, tmp_path, chosen):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        session.conf.set(setting, chosen)
+    write_rows(schemas.RAW_DISCHARGES, FIRST, tmp_path / "landing" / "0.parquet")
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"), state_partitions=2)
+    query = monitors.stream_prevalent_drg(session, feed, str(tmp_path / "table"))
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert ("rocksdbPutCount" in state["customMetrics"]) == (chosen is None)
+    assert session.conf.get(setting, None) == chosen

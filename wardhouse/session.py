@@ -6,15 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split a hot join key over several tasks even when that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the register and is never expired, so it belongs off the heap.
+# Streaming state grows with the register and is never expired, so it belongs off the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+RECOMMENDED_SETTINGS = {
+    # Split a hot join key over several tasks even when that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STATE_ON_DISK,
+}
 
 
 def build_session(app_name: str = "wardhouse", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,5 +1,6 @@
 """Where a stream's input lands and how it is consumed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,23 @@ class Feed:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_increment, maxFileAge=_MAX_FILE_AGE)
         return reader.schema(table.schema).parquet(self.folder)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a job, or resume it where its checkpoint says that it stopped."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Start a job, or resume it where its checkpoint says that it stopped.
+
+        ``defaults`` are settings for this job alone, which apply unless the session has its own.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream copies the session's settings as it starts.
         usual_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
+        added = {key: value for key, value in (defaults or {}).items() if spark.conf.get(key, None) is None}
+        for key, value in added.items():
+            spark.conf.set(key, value)
         try:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         finally:
             spark.conf.set(SHUFFLE_PARTITIONS, usual_partitions)
+            for key in added:
+                spark.conf.unset(key)

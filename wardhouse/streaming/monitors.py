@@ -12,6 +12,7 @@ from wardhouse.plans.reports.headline import facility_costs, site_costs, zip_cod
 from wardhouse.plans.schemas import RAW_DISCHARGES
 from wardhouse.plans.star import rules
 from wardhouse.plans.star.convert import to_discharges
+from wardhouse.session import STATE_ON_DISK
 from wardhouse.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from wardhouse.sources.published import PublishedTable
 from wardhouse.sources.tables import Table
@@ -115,6 +116,7 @@ def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> Stream
 
     Counts only grow, so the new leader is the old one or a code whose count has just changed.
     Only those counts leave the state store, and merging them a second time changes nothing.
+    There is one for each facility and code, too many for a task to keep its share on the heap.
     """
     pair = ["facility_id", "apr_drg_code"]
     counts = (
@@ -142,4 +144,4 @@ def stream_prevalent_drg(spark: SparkSession, feed: Feed, target: str) -> Stream
         contenders = changed.selectExpr("*", "discharge_count AS facility_discharges")
         prevalent_drgs(target, feed.buckets).merge(contenders, leaders)
 
-    return feed.start(spark, counts.writeStream.outputMode("update").foreachBatch(merge))
+    return feed.start(spark, counts.writeStream.outputMode("update").foreachBatch(merge), STATE_ON_DISK)
