@@ -6,8 +6,8 @@ from tests.comparison import assert_same_rows
 from tests.lakes import discharge, write_lake
 from tests.task_metrics import tasks_of
 from wardhouse.plans.lake import Lake
-from wardhouse.plans.maintenance import line_ledger
-from wardhouse.plans.schemas import DISCHARGE
+from wardhouse.plans.maintenance import incremental, line_ledger
+from wardhouse.plans.schemas import DISCHARGE, DISCHARGE_LINES, RAW_DISCHARGES
 from wardhouse.plans.star.release import release_loads
 
 
@@ -27,3 +27,14 @@ def test_a_release_shuffles_only_the_batches_with_resent_lines(spark, tmp_path):
     tasks = tasks_of(spark, tmp_path, lambda: load(target))
     assert DISCHARGE.read(spark, target).count() == len(rows)
     assert sum(task.rows_shuffled for task in tasks) < len(rows) / 5
+
+
+def test_an_append_shuffles_only_the_batches_with_resent_lines(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    rows, target = [discharge(batch_id, 1) for batch_id in range(5000)], str(tmp_path / "facts")
+    raw = Lake(spark, write_lake(tmp_path / "lake", raw_discharges=rows + rows[5:50])).read(RAW_DISCHARGES)
+    incremental.append_new_lines(raw.where("batch_id BETWEEN 1 AND 10"), DISCHARGE_LINES, target)
+    tasks = tasks_of(spark, tmp_path, lambda: incremental.append_new_lines(raw, DISCHARGE_LINES, target))
+    assert sorted(line.batch_id for line in DISCHARGE_LINES.read(spark, target).collect()) == list(range(5000))
+    # Batch 0 and batches 50 and up go from their file to the table within one task.
+    assert (5045, 4951) in [(task.rows_read, task.rows_written) for task in tasks]

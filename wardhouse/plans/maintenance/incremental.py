@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.money import sum_money
-from wardhouse.operators.ranking import drop_copies
-from wardhouse.plans.maintenance.line_ledger import claim_new_lines
+from wardhouse.plans.maintenance.line_ledger import claim_new_lines, distinct_lines
 from wardhouse.plans.schemas import DISCHARGE, LINE_KEY
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources import folders
@@ -27,7 +26,7 @@ def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     with claim_new_lines(raw, table, path) as new:
         if new is not None:
             lines = to_discharges(new, keep=[name for name in table.columns if name not in DISCHARGE.columns])
-            table.append(drop_copies(lines, list(LINE_KEY)), path)
+            table.append(distinct_lines(lines), path)
         elif not folders.exists(raw.sparkSession, path):
             table.append(table.empty(raw.sparkSession), path)
 

@@ -81,18 +81,24 @@ def claim_new_lines(raw: DataFrame, table: Table, path: str) -> Iterator[DataFra
             .groupBy(*_BLOCK)
             .agg(F.expr("bit_or(if(confirmed, lines, 0)) AS held"), F.expr("bit_or(lines) AS announced"))
         )
-        unconfirmed = sent.join(known, _BLOCK, "left").withColumn("lines", F.expr("lines & ~nvl(held, 0)"))
-        summary = F.expr("struct(min(batch_id), max(batch_id), any(lines & announced <> 0))")
-        unconfirmed, (first, last, in_doubt) = materialize_measured(unconfirmed.where("lines <> 0"), summary)
+        compared = sent.join(known, _BLOCK, "left").withColumns(
+            {"lines": F.expr("lines & ~nvl(held, 0)"), "held": F.expr("lines & nvl(held, 0)")}
+        )
+        open_batch = "if(lines <> 0, batch_id, NULL)"
+        summary = F.expr(f"struct(min({open_batch}), max({open_batch}), any(lines & announced <> 0))")
+        compared, (first, last, in_doubt) = materialize_measured(compared, summary)
         if first is None:
             yield None
             return
 
-        lacking, in_span = unconfirmed.select(*_BLOCK, "lines"), F.col("batch_id").between(first, last)
+        unconfirmed, in_span = compared.where("lines <> 0"), F.col("batch_id").between(first, last)
+        held = compared.where(in_span).select(*_BLOCK, "held")
         if in_doubt:
-            stored = _bitmaps(table.read(spark, path).where(in_span)).toDF(*_BLOCK, "held")
-            lacking = lacking.join(stored, _BLOCK, "left").selectExpr(*_BLOCK, "lines & ~nvl(held, 0) AS lines")
-            lacking = materialize(lacking)
+            stored = _bitmaps(table.read(spark, path).where(in_span))
+            held = held.join(stored, _BLOCK, "left").selectExpr(*_BLOCK, "held | nvl(lines, 0) AS held")
+        # Most lines are new. Those that are not usually fit a broadcast, which spares the raw rows a shuffle.
+        held = materialize(held.where("held <> 0"))
         _record(unconfirmed, ledger, confirmed=False)
-        yield raw.where(in_span).selectExpr("*", *_BLOCK_AND_BIT).join(lacking, _BLOCK).where("bit & lines <> 0")
+        marked = raw.where(in_span).selectExpr("*", *_BLOCK_AND_BIT).join(held, _BLOCK, "left")
+        yield marked.where("bit & nvl(held, 0) = 0")
         _record(unconfirmed, ledger, confirmed=True)
