@@ -65,3 +65,10 @@ def test_the_facts_of_one_large_export_are_written_by_many_tasks(spark, tmp_path
     tasks = tasks_of(spark, tmp_path, lambda: loads.build_discharge(spark, export, target, multiLine=True))
     assert [fact.race for fact in schemas.DISCHARGE.read(spark, target).collect()] == ["a\nb"] * ROWS
     assert max(task.rows_read for task in tasks) < ROWS / 2
+
+
+def test_the_mdc_codes_of_one_large_export_are_gathered_by_many_tasks(spark, tmp_path, export):
+    target = str(tmp_path / "codes")
+    tasks = tasks_of(spark, tmp_path, lambda: loads.build_mdc_codes(spark, export, target, multiLine=True))
+    assert schemas.APR_MDC_CODE.read(spark, target).count() == 1
+    assert max(task.rows_read for task in tasks) < ROWS / 2
