@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows
 from tests.lakes import discharge
 from tests.task_metrics import tasks_of
 from wardhouse.plans import schemas
-from wardhouse.plans.star import loads
+from wardhouse.plans.star import loads, refresh
 from wardhouse.sources import csv_parts
 from wardhouse.sources.csv_files import DIALECT, column_name, scan_csv
 
@@ -37,6 +37,13 @@ def export(tmp_path):
     return str(tmp_path / "export.csv")
 
 
+@pytest.fixture
+def raw_files(tmp_path, export):
+    (tmp_path / "register.csv").write_bytes(as_csv([schemas.REGISTER_HEADERS, ["1"]]))
+    (tmp_path / "book.json").write_text('{"DRG":{"0":7},"Long Description":{"0":"a"},"MDC":{"0":1},"Type":{"0":"M"}}')
+    return refresh.RawFiles(export, str(tmp_path / "register.csv"), str(tmp_path / "book.json"), {"multiLine": True})
+
+
 @pytest.mark.parametrize("ending, options", [("\n", {}), ("\r\n", {}), ("\n", {"lineSep": "\n"})])
 def test_parts_hold_the_rows_of_the_whole_files(spark, tmp_path, ending, options):
     pairs = [(one, other) for one in FIELDS for other in FIELDS]
@@ -72,3 +79,10 @@ def test_the_mdc_codes_of_one_large_export_are_gathered_by_many_tasks(spark, tmp
     tasks = tasks_of(spark, tmp_path, lambda: loads.build_mdc_codes(spark, export, target, multiLine=True))
     assert schemas.APR_MDC_CODE.read(spark, target).count() == 1
     assert max(task.rows_read for task in tasks) < ROWS / 2
+
+
+def test_a_refresh_gives_no_task_a_whole_large_export(spark, tmp_path, raw_files):
+    root = str(tmp_path / "star")
+    tasks = tasks_of(spark, tmp_path, lambda: refresh.refresh_star(spark, raw_files, root))
+    assert schemas.DISCHARGE.read(spark, schemas.DISCHARGE.under(root)).count() == ROWS
+    assert max(task.rows_read for task in tasks) < ROWS / 2
