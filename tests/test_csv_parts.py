@@ -86,3 +86,12 @@ def test_a_refresh_gives_no_task_a_whole_large_export(spark, tmp_path, raw_files
     tasks = tasks_of(spark, tmp_path, lambda: refresh.refresh_star(spark, raw_files, root))
     assert schemas.DISCHARGE.read(spark, schemas.DISCHARGE.under(root)).count() == ROWS
     assert max(task.rows_read for task in tasks) < ROWS / 2
+
+
+def test_a_resumed_refresh_gives_no_task_a_whole_large_export(spark, tmp_path, raw_files):
+    root, every_load = str(tmp_path / "star"), refresh.star_loads(spark, raw_files)
+    finished = {table: every_load[table] for table in (schemas.MEDICAL_FACILITY, schemas.APR_DRG_CODE)}
+    refresh.run_loads(spark, finished, root, "daily")
+    tasks = tasks_of(spark, tmp_path, lambda: refresh.refresh_star(spark, raw_files, root, "daily"))
+    assert schemas.DISCHARGE.read(spark, schemas.DISCHARGE.under(root)).count() == ROWS
+    assert max(task.rows_read for task in tasks) < ROWS / 2
