@@ -4,9 +4,12 @@ from pkgutil import resolve_name
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.lakes import discharge, write_lake
 from tests.task_metrics import tasks_of
-from wardhouse.plans.schemas import SEVERITY
+from wardhouse.plans.lake import Lake
+from wardhouse.plans.maintenance import layout
+from wardhouse.plans.schemas import DISCHARGE, SEVERITY
 from wardhouse.sources.tables import Table
 
 NUMBERS = Table("numbers", {"id": "bigint", "folder": "bigint"}, ("folder",))
@@ -29,6 +32,24 @@ def test_facts_are_written_without_being_held_in_memory(spark, tmp_path, name):
     assert {task.peak_memory for task in tasks if task.rows_written >= 100} == {0}
 
 
+@pytest.mark.parametrize("years", [1, 80])
+def test_a_rewrite_gives_each_task_about_one_file_and_sorts_no_facts(spark, tmp_path, configure, years):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [discharge(1, line_no, discharge_year=str(1940 + line_no % years)) for line_no in range(2000)]
+    source = Lake(spark, write_lake(tmp_path / "lake", raw_discharges=rows)).stored_path(DISCHARGE)
+    target, limit = str(tmp_path / "fine"), 200
+    tasks = tasks_of(spark, tmp_path, lambda: layout.repartition_discharges(spark, source, target, limit))
+    assert_same_rows(layout.FINE_DISCHARGE.read(spark, target).collect(), DISCHARGE.read(spark, source).collect())
+    assert max(task.rows_written for task in tasks) < 2 * limit
+    assert sum(task.rows_written for task in tasks if task.peak_memory == 0) == len(rows)
+    assert sum(task.rows_shuffled for task in tasks) < 2 * len(rows)
+
+
+def test_a_table_without_rows_is_rewritten_into_no_files(spark, tmp_path, empty_lake):
+    source = Lake(spark, empty_lake).stored_path(DISCHARGE)
+    assert layout.repartition_discharges(spark, source, str(tmp_path / "fine")).collect() == []
+
+
 def test_a_task_may_meet_more_folders_than_it_keeps_open(spark, tmp_path):
     rows = spark.newSession().range(0, 500, 1, 1).selectExpr("id", "nullif(id % 50, 7) AS folder")
     assert sorted(NUMBERS.replace(rows, str(tmp_path)).collect()) == rows.collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.plans.schemas import DISCHARGE, SEVERITY
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize_measured
 from wardhouse.sources.tables import Table
 
 FINE_DISCHARGE = Table(DISCHARGE.name, DISCHARGE.columns, ("discharge_year", SEVERITY))
@@ -18,9 +18,10 @@ def repartition_discharges(
 ) -> DataFrame:
     """Copy the fact table to ``target``, partitioned by year and severity, and describe the files written.
 
-    A partition that needs m files is dealt out to m tasks, so a large one is written in parallel
-    and a small one is not scattered. A task that gets more than the limit starts another file,
-    which leaves between m and 2m.
+    A partition that needs m files is dealt out to m tasks of its own, so a large one is written in
+    parallel and a small one is not scattered. However large the table, a task thus reads about one
+    file's rows, sorts nothing and buffers one open file. A task that gets more than the limit
+    starts another file, which leaves between m and 2m.
     """
     if file_row_limit < 1:
         raise ValueError("file_row_limit must be positive")
@@ -31,8 +32,16 @@ def repartition_discharges(
     facts = DISCHARGE.read(spark, source).select(
         "*", F.struct(*keys).alias("part"), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("lot")
     )
-    needs = materialize(facts.groupBy("part").agg(F.expr(f"ceil(count(*) / {file_row_limit}) AS files")))
-    dealt = facts.join(needs, "part").repartition(*keys, F.expr("pmod(lot, files)"))
+    needs = facts.groupBy("part").agg(F.expr(f"ceil(count(*) / {file_row_limit}) AS files"))
+    shares, tasks = materialize_measured(
+        needs.selectExpr("*", "sum(files) OVER (ORDER BY part) - files AS first_task"), F.sum("files")
+    )
+    # The shares are one row per folder. Joined by a shuffle, each folder's facts would be sorted by one task.
+    dealt = (
+        facts.join(F.broadcast(shares), "part")
+        .select(*DISCHARGE.columns, F.expr("int(first_task + pmod(lot, files)) AS task"))
+        .repartitionById(tasks or 1, "task")
+    )
     stored = FINE_DISCHARGE.replace(dealt, target, maxRecordsPerFile=file_row_limit)
     return (
         stored.groupBy(*keys, "_metadata.file_path")
