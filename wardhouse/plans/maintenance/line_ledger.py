@@ -8,8 +8,9 @@ afterwards. Lines that were announced but never confirmed are the only ones look
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.ranking import drop_copies
@@ -33,23 +34,41 @@ _BLOCK_AND_BIT = ("shiftright(line_no, 6) AS block", "shiftleft(1L, int(line_no
 _SHELF = f"int(pmod(batch_id DIV {BATCHES_PER_RANGE}, {SHELVES}))"
 
 
+class Resent(NamedTuple):
+    """The ``batch_id`` of every batch that may hold a line twice, and a bound on their number."""
+
+    batches: DataFrame
+    at_most: int
+
+
 def _bitmaps(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(F.bit_or("bit").alias("lines"))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def line_blocks(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate the rows by block of a batch. A ``crowded`` block has more rows than bits, so it holds a line twice."""
+    crowded = F.expr("count(*) > nvl(bit_count(bit_or(bit)), 0) AS crowded")
+    return rows.selectExpr("*", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(crowded, *measures)
+
+
+def _find_resent(lines: DataFrame) -> Resent:
+    batches = line_blocks(lines.select(*LINE_KEY)).where("crowded").select("batch_id").distinct()
+    return Resent(*materialize_measured(batches, F.count("*")))
+
+
+def distinct_lines(lines: DataFrame, resent: Resent | None = None) -> DataFrame:
     """Each line once, shuffling only the batches that hold a line twice.
 
-    A pass over the keys finds them: such a batch has a block with more rows than bits. If they are
-    too many to broadcast, all lines are shuffled.
+    A pass over the keys finds them, unless the caller knows them as ``resent`` from a pass of its
+    own. If they are too many to broadcast, all lines are shuffled.
     """
-    blocks = lines.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK)
-    crowded = blocks.agg(F.expr("count(*) > nvl(bit_count(bit_or(bit)), 0) AS crowded")).where("crowded")
-    resent, batches = materialize_measured(crowded.selectExpr("batch_id AS resent_id").distinct(), F.count("*"))
-    if batches > MAX_BROADCAST_BATCHES:
+    batches, at_most = resent or _find_resent(lines)
+    if at_most > MAX_BROADCAST_BATCHES:
         return drop_copies(lines, list(LINE_KEY))
+    # The alias hides the lookup's own ``batch_id``, which would otherwise shadow that of the lines.
+    ids = F.broadcast(batches.selectExpr("batch_id AS resent_id").alias("resent"))
     # Unlike a join, a filter moves below the conversions, so no line is converted for both branches.
-    is_resent = F.broadcast(resent).where(F.col("resent_id").eqNullSafe(F.col("batch_id").outer())).exists()
+    is_resent = ids.where(F.col("resent_id").eqNullSafe(F.col("batch_id").outer())).exists()
     return lines.where(~is_resent).unionByName(drop_copies(lines.where(is_resent), list(LINE_KEY)))
 
 

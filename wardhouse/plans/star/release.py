@@ -9,7 +9,7 @@ from wardhouse.plans import schemas
 from wardhouse.plans.code_books.reconcile import newest_entries
 from wardhouse.plans.facilities.changes import apply_changes, as_unchanged
 from wardhouse.plans.maintenance.line_ledger import distinct_lines
-from wardhouse.plans.quality.gates import screen_batches
+from wardhouse.plans.quality.gates import screen_batches, verdicts_and_resent
 from wardhouse.plans.quality.integrity import commonest_mdc_labels
 from wardhouse.plans.star.convert import to_discharges, to_facilities, to_facility_changes
 from wardhouse.plans.star.refresh import Load
@@ -34,8 +34,10 @@ def release_loads(read_raw: Callable[[Table], DataFrame], root: str) -> dict[Tab
     """
 
     def facts() -> DataFrame:
-        _, passed = screen_batches(read_raw(schemas.RAW_DISCHARGES), root)
-        return to_discharges(distinct_lines(passed))
+        raw = read_raw(schemas.RAW_DISCHARGES)
+        verdicts, resent = verdicts_and_resent(raw)
+        _, passed = screen_batches(raw, root, verdicts)
+        return to_discharges(distinct_lines(passed, resent))
 
     def facilities() -> DataFrame:
         register = as_unchanged(to_facilities(read_raw(schemas.RAW_FACILITIES)))
