@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.lakes import change, data_files, discharge, frame, write_rows
+from tests.task_metrics import tasks_of
 from wardhouse.plans import schemas
 from wardhouse.plans.star.convert import to_discharges
 from wardhouse.sources.published import PublishedTable
@@ -64,6 +65,25 @@ def test_resent_lines_pass_once(spark, deliver):
     assert_same_rows(loads.batch_receipts(stored).collect(), [(1, 3, 3, 300.0), (9, 3, 3, 200.0)])
 
 
+def test_repeats_within_an_increment_are_found_in_the_pass_for_the_ledger(spark, tmp_path, deliver):
+    rows = [discharge(batch_id, line_no) for batch_id in range(20) for line_no in range(100)]
+    sent = rows + rows[:50]
+    tasks = tasks_of(spark, tmp_path, lambda: deliver(loads.stream_drop_resent, sent))
+    assert schemas.DISCHARGE_LINES.read(spark, str(tmp_path / "table")).count() == len(rows)
+    # One pass takes the keys, and one each the batches with and without repeats.
+    assert sum(task.rows_read for task in tasks) // len(sent) == 3
+
+
+def test_repeats_of_new_and_of_stored_lines_are_dropped_as_are_lines_without_a_key(spark, deliver):
+    # Made up for the test: missing keys, an empty delivery, and blocks that mix stored and new lines.
+    keyless = [(None, 1), (None, None), (1, None), (4, None)] * 2
+    first, second = [(1, 1), (2, 1), (3, 1), (3, 1)], [(1, 1), (1, 1), (1, 2), (2, 1), (2, 2), (2, 2), (3, 64)]
+    for keys in (first + keyless, [], second + [(3, 1)] * 2 + keyless):
+        target = deliver(loads.stream_drop_resent, [discharge(*key) for key in keys], replay=False)
+    stored = schemas.DISCHARGE_LINES.read(spark, target).select(*schemas.LINE_KEY)
+    assert_same_rows(stored.collect(), [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 64)])
+
+
 def test_late_changes_neither_overwrite_nor_revive(spark, deliver):
     run = partial(deliver, loads.stream_facility_changes, table=schemas.FACILITY_CHANGES)
     run([change(1, 50, "a"), change(2, 50, "b", "delete"), change(3, 50, "c", "delete"), change(4, 50, "d")])

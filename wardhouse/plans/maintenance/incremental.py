@@ -25,8 +25,8 @@ def append_new_lines(raw: DataFrame, table: Table, path: str) -> None:
     """
     with claim_new_lines(raw, table, path) as new:
         if new is not None:
-            lines = to_discharges(new, keep=[name for name in table.columns if name not in DISCHARGE.columns])
-            table.append(distinct_lines(lines), path)
+            lines = to_discharges(new.rows, keep=[name for name in table.columns if name not in DISCHARGE.columns])
+            table.append(distinct_lines(lines, new.resent), path)
         elif not folders.exists(raw.sparkSession, path):
             table.append(table.empty(raw.sparkSession), path)
 

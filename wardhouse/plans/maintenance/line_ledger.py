@@ -41,8 +41,11 @@ class Resent(NamedTuple):
     at_most: int
 
 
-def _bitmaps(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("batch_id", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(F.bit_or("bit").alias("lines"))
+class NewLines(NamedTuple):
+    """The raw rows whose line a table lacks, and the batches among them that may hold a line twice."""
+
+    rows: DataFrame
+    resent: Resent
 
 
 def line_blocks(rows: DataFrame, *measures: Column) -> DataFrame:
@@ -51,9 +54,12 @@ def line_blocks(rows: DataFrame, *measures: Column) -> DataFrame:
     return rows.selectExpr("*", *_BLOCK_AND_BIT).groupBy(*_BLOCK).agg(crowded, *measures)
 
 
-def _find_resent(lines: DataFrame) -> Resent:
-    batches = line_blocks(lines.select(*LINE_KEY)).where("crowded").select("batch_id").distinct()
-    return Resent(*materialize_measured(batches, F.count("*")))
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    return line_blocks(rows.select(*LINE_KEY), F.bit_or("bit").alias("lines"))
+
+
+def _find_resent(bitmaps: DataFrame) -> Resent:
+    return Resent(*materialize_measured(bitmaps.where("crowded").select("batch_id").distinct(), F.count("*")))
 
 
 def distinct_lines(lines: DataFrame, resent: Resent | None = None) -> DataFrame:
@@ -62,7 +68,7 @@ def distinct_lines(lines: DataFrame, resent: Resent | None = None) -> DataFrame:
     A pass over the keys finds them, unless the caller knows them as ``resent`` from a pass of its
     own. If they are too many to broadcast, all lines are shuffled.
     """
-    batches, at_most = resent or _find_resent(lines)
+    batches, at_most = resent or _find_resent(_bitmaps(lines))
     if at_most > MAX_BROADCAST_BATCHES:
         return drop_copies(lines, list(LINE_KEY))
     # The alias hides the lookup's own ``batch_id``, which would otherwise shadow that of the lines.
@@ -88,8 +94,11 @@ def _entries(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 
 @contextmanager
-def claim_new_lines(raw: DataFrame, table: Table, path: str) -> Iterator[DataFrame | None]:
-    """Give the raw rows whose line the table lacks, or ``None``; they count as stored once the block has ended well."""
+def claim_new_lines(raw: DataFrame, table: Table, path: str) -> Iterator[NewLines | None]:
+    """Give the lines that the table lacks, or ``None``; they count as stored once the block has ended well.
+
+    One pass over ``raw`` shows both which lines are new and which batches repeat a line.
+    """
     spark, ledger = raw.sparkSession, f"{path}/{LEDGER_FOLDER}"
     with scratch_scope(spark):
         sent, shelves = materialize_measured(_bitmaps(raw), F.expr(f"collect_set({_SHELF})"))
@@ -119,5 +128,5 @@ def claim_new_lines(raw: DataFrame, table: Table, path: str) -> Iterator[DataFra
         held = materialize(held.where("held <> 0"))
         _record(unconfirmed, ledger, confirmed=False)
         marked = raw.where(in_span).selectExpr("*", *_BLOCK_AND_BIT).join(held, _BLOCK, "left")
-        yield marked.where("bit & nvl(held, 0) = 0")
+        yield NewLines(marked.where("bit & nvl(held, 0) = 0"), _find_resent(unconfirmed))
         _record(unconfirmed, ledger, confirmed=True)
