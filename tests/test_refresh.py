@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 
 from tests import lakes
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.task_metrics import tasks_of
 from wardhouse.plans import schemas
 from wardhouse.plans.lake import Lake
 from wardhouse.plans.reports.queries import most_prevalent_drg_per_facility, top_drg_by_charges, top_zip_codes_by_cost
@@ -57,6 +58,33 @@ def test_a_restart_redoes_only_the_unfinished_loads(spark, tmp_path, odd_files,
     assert refresh.refresh_star(spark, odd_files, root, "2014-01-01T07:00").written == []
 
 
+@pytest.mark.parametrize("label_count, passes", [(30, 1), (2000, 2)])
+def test_a_restart_parses_the_export_once_unless_labels_abound(spark, tmp_path, odd_files, label_count, passes):
+    labels = [f"Label {number}" for number in range(label_count)]
+    rows = [lakes.discharge(apr_mdc_description=labels[number % label_count]) for number in range(2000)]
+    raw = replace(odd_files, discharges=lakes.write_csv(tmp_path / "export.csv", schemas.DISCHARGE_HEADERS, rows))
+    root, every_load = str(tmp_path / "star"), refresh.star_loads(spark, raw)
+    finished = {table: every_load[table] for table in (schemas.MEDICAL_FACILITY, schemas.APR_DRG_CODE)}
+    refresh.run_loads(spark, finished, root, "daily")
+
+    tasks = tasks_of(spark, tmp_path, lambda: refresh.refresh_star(spark, raw, root, "daily"))
+    assert sum(task.rows_read for task in tasks) // len(rows) == passes
+    assert Lake(spark, root).discharges.count() == len(rows)
+    assert_same_rows(Lake(spark, root).mdc_codes.collect(), [("05", label) for label in labels])
+
+
+@pytest.mark.parametrize("failing", [schemas.DISCHARGE, schemas.APR_MDC_CODE], ids=lambda table: table.name)
+def test_the_two_loads_of_the_export_finish_and_resume_apart(spark, tmp_path, odd_files, odd_lake, failing):
+    def fail(_):
+        raise OSError("connection lost")
+
+    root = str(tmp_path)
+    with pytest.raises(OSError):
+        refresh.run_loads(spark, refresh.star_loads(spark, odd_files) | {failing: fail}, root, "daily")
+    assert refresh.refresh_star(spark, odd_files, root, "daily").written == [failing.name]
+    assert_star_is_complete(spark, root, odd_lake)
+
+
 def test_reports_refuse_a_star_whose_refresh_or_load_failed(spark, tmp_path, odd_files, odd_lake):
     root, mixed = str(tmp_path / "star"), f"{tmp_path}/*.csv"
     refresh.refresh_star(spark, odd_files, root)

resume_refresh: parse the discharge export once

Symptom: A refresh, resumed or not, read the whole discharge CSV twice, for the facts and again for the MDC table.
Evidence: On 4 million discharges the second parse read 611 MB to produce 31 rows.
Fix: The fact load notes the MDC codes and labels in a counter of fixed size, and the MDC load follows it and builds its table from them. Unless they account for every row, or when it resumes alone, the MDC load parses the export as before, so the table stays exact. refresh_star shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 1371 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 8.20 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6894 -> 7424 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 86.37 -> 49.41 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1547 -> 1476 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 8.26 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,8 +4,11 @@
 and returns it as read back, so running one twice gives the same table.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.operators.observed import DistinctValues
 from wardhouse.plans.schemas import APR_DRG_CODE, APR_MDC_CODE, DISCHARGE, DISCHARGE_HEADERS, MEDICAL_FACILITY
 from wardhouse.plans.star.convert import to_discharges, to_drg_codes, to_facilities, to_mdc_codes
 from wardhouse.sources.csv_files import rename_headers, scan_csv
@@ -25,15 +28,22 @@ def _compacted(facts: DataFrame) -> DataFrame:
 
 
 def build_discharge(
-    spark: SparkSession, source: str, target: str, compact: bool = False, **csv_options: object
+    spark: SparkSession,
+    source: str,
+    target: str,
+    compact: bool = False,
+    labels: DistinctValues | None = None,
+    **csv_options: object,
 ) -> DataFrame:
     """Load the discharge export into the fact table, partitioned by severity.
 
     Nothing is shuffled, and each input split writes one file per severity. ``compact`` trades a
-    shuffle for fewer and larger files.
+    shuffle for fewer and larger files. ``labels`` are noted on the way for ``build_mdc_codes``.
     """
-    facts = to_discharges(rename_headers(scan_csv(spark, source, **csv_options)))
-    return DISCHARGE.replace(_compacted(facts) if compact else facts, target)
+    raw = rename_headers(scan_csv(spark, source, **csv_options))
+    with labels.watch(raw) if labels else nullcontext(raw) as rows:
+        facts = to_discharges(rows)
+        return DISCHARGE.replace(_compacted(facts) if compact else facts, target)
 
 
 def build_facility(spark: SparkSession, source: str, target: str, **csv_options: object) -> DataFrame:
@@ -50,9 +60,16 @@ def build_drg_codes(spark: SparkSession, source: str, target: str) -> DataFrame:
     return stored
 
 
-def build_mdc_codes(spark: SparkSession, source: str, target: str, **csv_options: object) -> DataFrame:
-    """Extract the MDC dimension from the discharge export."""
-    raw = rename_headers(scan_csv(spark, source, **csv_options))
+def build_mdc_codes(
+    spark: SparkSession, source: str, target: str, labels: DistinctValues | None = None, **csv_options: object
+) -> DataFrame:
+    """Extract the MDC dimension from the discharge export.
+
+    The export is not read again if ``build_discharge`` has just noted all its codes and ``labels``.
+    """
+    raw = labels.take() if labels else None
+    if raw is None:
+        raw = rename_headers(scan_csv(spark, source, **csv_options))
     return APR_MDC_CODE.replace(to_mdc_codes(raw), target)
 
 

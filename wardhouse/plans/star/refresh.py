@@ -11,6 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.checks import Rule, run_checks
+from wardhouse.operators.observed import DistinctValues
 from wardhouse.plans.schemas import APR_DRG_CODE, APR_MDC_CODE, DISCHARGE, MEDICAL_FACILITY, STAR_TABLES
 from wardhouse.plans.star.loads import build_discharge, build_drg_codes, build_facility, build_mdc_codes
 from wardhouse.plans.star.rules import STAR_SUITE
@@ -47,12 +48,13 @@ class Refresh(NamedTuple):
 
 
 def star_loads(spark: SparkSession, raw: RawFiles) -> dict[Table, Load]:
-    """The four loads of a run. None depends on another."""
+    """The four loads of a run. Each can run alone, but after the facts the MDC load need not parse the export again."""
+    labels = DistinctValues("apr_mdc_code", "apr_mdc_description")
     return {
-        DISCHARGE: partial(build_discharge, spark, raw.discharges, **raw.csv_options),
+        DISCHARGE: partial(build_discharge, spark, raw.discharges, labels=labels, **raw.csv_options),
         MEDICAL_FACILITY: partial(build_facility, spark, raw.facilities, **raw.csv_options),
         APR_DRG_CODE: partial(build_drg_codes, spark, raw.code_book),
-        APR_MDC_CODE: partial(build_mdc_codes, spark, raw.discharges, **raw.csv_options),
+        APR_MDC_CODE: partial(build_mdc_codes, spark, raw.discharges, labels=labels, **raw.csv_options),
     }
 
 
@@ -68,7 +70,9 @@ def is_refreshing(spark: SparkSession, root: str) -> bool:
 
 
 def run_loads(spark: SparkSession, loads: Mapping[Table, Load], root: str, run_id: str) -> list[str]:
-    """Run, side by side, the loads that this run has not finished, and name the tables written.
+    """Run the loads that this run has not finished, and name the tables written.
+
+    They run side by side, except that the MDC load follows the others, however they have ended.
 
     A finished load leaves a marker inside its table's folder. Whatever replaces the table takes the
     marker with it, so a marker never vouches for another run's files or for half a table. A load
@@ -91,7 +95,11 @@ def run_loads(spark: SparkSession, loads: Mapping[Table, Load], root: str, run_i
     if not is_open:
         number += 1
         folders.create_marker(spark, f"{root}/{_JOURNAL}/{number}.begun")
-    run_together(spark, [partial(complete, table) for table in unfinished])
+    try:
+        run_together(spark, [partial(complete, table) for table in unfinished if table is not APR_MDC_CODE])
+    finally:
+        if APR_MDC_CODE in unfinished:
+            complete(APR_MDC_CODE)
     folders.create_marker(spark, f"{root}/{_JOURNAL}/{number}.ended")
     return [table.name for table in unfinished]
 
